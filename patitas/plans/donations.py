@@ -19,12 +19,15 @@ from patitas.operators.dedup import latest_per_key
 from patitas.operators.lookups import lookup
 from patitas.plans.marts import UNKNOWN_USER_KEY
 
-ZERO = F.lit(0).cast("decimal(20,2)")
+
+def zero() -> F.Column:
+    """0.00 as decimal(20,2), the type of widened money sums."""
+    return F.lit(0).cast("decimal(20,2)")
 
 
 def money_sum(c: str) -> F.Column:
     """Sum of a decimal(10,2) column widened to (20,2); 0.00 when all NULL."""
-    return F.coalesce(F.sum(c).cast("decimal(20,2)"), ZERO)
+    return F.coalesce(F.sum(c).cast("decimal(20,2)"), zero())
 
 
 def current_donations(staged_with_load: DataFrame, users: DataFrame) -> DataFrame:
@@ -233,8 +236,8 @@ def monthly_kpis(current_moves: DataFrame, visits: DataFrame, current_gifts: Dat
     return out.select(
         "month",
         *[F.coalesce(c, z).alias(c) for c in ("intakes", "adoptions", "other_exits", "transfers", "visits")],
-        F.coalesce("visit_cost", ZERO).alias("visit_cost"),
+        F.coalesce("visit_cost", zero()).alias("visit_cost"),
         F.coalesce("donations", z).alias("donations"),
         F.coalesce("donors", z).alias("donors"),
-        F.coalesce("amount", ZERO).alias("amount"),
+        F.coalesce("amount", zero()).alias("amount"),
     )
