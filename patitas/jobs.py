@@ -24,6 +24,7 @@ from patitas.operators.store import VersionedTable
 from patitas.plans import donations as gifts
 from patitas.plans import history, marts, staging
 from patitas.plans import movements as moves
+from patitas.plans.facts import DONATION_MARK, MOVEMENT_MARK, maintain_fact, movement_prefer
 from patitas.plans.warehouse import Warehouse
 from patitas.session import job_dir
 from patitas.sources.raw import RAW_COLUMNS, RAW_TABLES, Tables
@@ -142,52 +143,17 @@ def fact_donations_initial(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _wh(spark, tables_dir).fact_donations_initial
 
 
-MOVEMENT_MARK = HighWaterMark("fecha_evento")
-DONATION_MARK = HighWaterMark("fecha_key")
-
-
-def _movement_prefer():
-    return [F.col("fecha_evento").desc_nulls_last()]
-
-
-def maintain_fact(
-    store: VersionedTable, runs: DataFrame, key: str, mark: HighWaterMark, prefer=(), max_runs_per_commit: int | None = None
-) -> DataFrame:
-    """Apply every run newer than the store's last applied one, then read it.
-
-    Pending runs are applied in commits of up to ``max_runs_per_commit`` runs
-    (all at once by default). Each commit publishes the whole new target
-    atomically and records the last run it applied, so a job stopped at any
-    point resumes at the first unapplied run and never applies one twice.
-    """
-    while True:
-        applied = store.meta.get("applied_through")
-        pending = runs if applied is None else runs.filter(F.col("_run") > F.lit(applied).cast(runs.schema["_run"].dataType))
-        stamps = pending.select("_run").distinct().orderBy("_run")
-        if max_runs_per_commit:
-            stamps = stamps.limit(max_runs_per_commit)
-        bounds = stamps.agg(F.min("_run"), F.max("_run")).first()
-        if bounds[1] is None:
-            break
-        batch = pending.filter(F.col("_run") <= F.lit(bounds[1].isoformat(sep=" ")).cast(runs.schema["_run"].dataType))
-        new_target = catch_up(store.read(), batch, key, mark, "_run", prefer)
-        store.overwrite(new_target, {"applied_through": bounds[1].isoformat(sep=" ")})
-        if not max_runs_per_commit:
-            break
-    return store.read()
-
-
 def fact_movements_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Movements fact maintained load by load with a strict event-time mark."""
     store = VersionedTable(spark, job_dir(spark, "fact_movements_incremental", tables_dir))
-    return maintain_fact(store, _wh(spark, tables_dir).movement_runs(), "movimiento_key", MOVEMENT_MARK, _movement_prefer())
+    return maintain_fact(store, _wh(spark, tables_dir).movement_runs(), "movimiento_key", MOVEMENT_MARK, movement_prefer())
 
 
 def fact_movements_lookback(spark: SparkSession, tables_dir: str, lookback: str = "7 days") -> DataFrame:
     """Movements fact with a lookback on the mark, so late rows still load."""
     store = VersionedTable(spark, job_dir(spark, "fact_movements_lookback", tables_dir))
     mark = HighWaterMark("fecha_evento", lookback=lookback)
-    return maintain_fact(store, _wh(spark, tables_dir).movement_runs(), "movimiento_key", mark, _movement_prefer())
+    return maintain_fact(store, _wh(spark, tables_dir).movement_runs(), "movimiento_key", mark, movement_prefer())
 
 
 def fact_donations_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -582,3 +548,63 @@ def raw_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     t = Tables(spark, tables_dir)
     return profile_columns({name: t.raw(name) for name in RAW_TABLES})
+
+
+# -- whole build and checks -----------------------------------------------------
+BUILD_NOW = dt.datetime(2026, 7, 1, 12, 0, 0)
+
+
+def warehouse_nightly_build(spark: SparkSession, tables_dir: str, now: dt.datetime = BUILD_NOW) -> DataFrame:
+    """Run the nightly build into the job's folder; rows of every table written."""
+    from patitas.plans.build import NightlyBuild
+
+    return NightlyBuild(spark, tables_dir, job_dir(spark, "warehouse", tables_dir), AS_OF).run(now)
+
+
+def data_quality_report(spark: SparkSession, tables_dir: str, now: dt.datetime = BUILD_NOW) -> DataFrame:
+    """Every declared check after a build: failures found and status."""
+    from patitas.plans.build import NightlyBuild
+
+    build = NightlyBuild(spark, tables_dir, job_dir(spark, "warehouse", tables_dir), AS_OF)
+    build.run(now)
+    return build.table("reports", "data_quality").read()
+
+
+# -- streams ----------------------------------------------------------------------
+def stream_load_volume_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and distinct ids per raw source and load, counted as loads stream in."""
+    from patitas.streaming import jobs as streams
+
+    return streams.load_volume_audit(spark, Tables(spark, tables_dir), job_dir(spark, "stream_load_volume_audit", tables_dir))
+
+
+def stream_donations_to_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Donations fact upserted continuously from the donation stream."""
+    from patitas.streaming import jobs as streams
+
+    wh = _wh(spark, tables_dir)
+    return streams.donations_to_fact(spark, wh.tables, wh.dim_users, job_dir(spark, "stream_donations_to_fact", tables_dir))
+
+
+def stream_movements_to_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movements fact upserted continuously from the movement stream."""
+    from patitas.streaming import jobs as streams
+
+    wh = _wh(spark, tables_dir)
+    return streams.movements_to_fact(
+        spark, wh.tables, wh.dim_animals, wh.dim_users, wh.dim_sites, job_dir(spark, "stream_movements_to_fact", tables_dir)
+    )
+
+
+def stream_site_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Animals present per site, kept live from the movement stream."""
+    from patitas.streaming import jobs as streams
+
+    return streams.site_occupancy(spark, Tables(spark, tables_dir), job_dir(spark, "stream_site_occupancy", tables_dir))
+
+
+def stream_hourly_donation_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly event-time donation totals per campaign from the donation stream."""
+    from patitas.streaming import jobs as streams
+
+    return streams.hourly_donation_windows(spark, Tables(spark, tables_dir), job_dir(spark, "stream_hourly_donation_windows", tables_dir))

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from patitas import jobs
+from patitas.plans import facts
 from patitas.operators.incremental import HighWaterMark, SchemaMismatch, catch_up, schema_differences
 from patitas.operators.store import VersionedTable
 from patitas.plans.warehouse import Warehouse
@@ -23,22 +23,22 @@ def _multiset(rows):
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_movements_catch_up_matches_run_by_run(spark, data_root, folder):
     runs = Warehouse(spark, os.path.join(data_root, folder)).movement_runs()
-    got = catch_up(None, runs, "movimiento_key", jobs.MOVEMENT_MARK, "_run", jobs._movement_prefer())
+    got = catch_up(None, runs, "movimiento_key", facts.MOVEMENT_MARK, "_run", facts.movement_prefer())
     want = sequential_fact([r.asDict() for r in runs.collect()], "movimiento_key", "fecha_evento")
     assert _multiset(r.asDict() for r in got.collect()) == _multiset(want)
 
 
 def test_donations_catch_up_matches_run_by_run(spark, data_root):
     runs = Warehouse(spark, os.path.join(data_root, "sf0.001")).donation_runs()
-    got = catch_up(None, runs, "donation_key", jobs.DONATION_MARK, "_run")
+    got = catch_up(None, runs, "donation_key", facts.DONATION_MARK, "_run")
     want = sequential_fact([r.asDict() for r in runs.collect()], "donation_key", "fecha_key")
     assert _multiset(r.asDict() for r in got.collect()) == _multiset(want)
 
 
 def test_lookback_keeps_every_strict_key(spark, data_root):
     runs = Warehouse(spark, os.path.join(data_root, "sf0.001")).movement_runs()
-    strict = catch_up(None, runs, "movimiento_key", jobs.MOVEMENT_MARK, "_run", jobs._movement_prefer())
-    loose = catch_up(None, runs, "movimiento_key", HighWaterMark("fecha_evento", lookback="7 days"), "_run", jobs._movement_prefer())
+    strict = catch_up(None, runs, "movimiento_key", facts.MOVEMENT_MARK, "_run", facts.movement_prefer())
+    loose = catch_up(None, runs, "movimiento_key", HighWaterMark("fecha_evento", lookback="7 days"), "_run", facts.movement_prefer())
     assert strict.select("movimiento_key").exceptAll(loose.select("movimiento_key")).distinct().isEmpty()
     want = sequential_fact([r.asDict() for r in runs.collect()], "movimiento_key", "fecha_evento", lookback=dt.timedelta(days=7))
     assert _multiset(r.asDict() for r in loose.collect()) == _multiset(want)
@@ -46,13 +46,13 @@ def test_lookback_keeps_every_strict_key(spark, data_root):
 
 def test_commits_in_steps_equal_one_commit(spark, data_root, scratch):
     runs = Warehouse(spark, os.path.join(data_root, "sf0.001")).movement_runs()
-    one = jobs.maintain_fact(VersionedTable(spark, os.path.join(scratch, "a")), runs, "movimiento_key", jobs.MOVEMENT_MARK, jobs._movement_prefer())
+    one = facts.maintain_fact(VersionedTable(spark, os.path.join(scratch, "a")), runs, "movimiento_key", facts.MOVEMENT_MARK, facts.movement_prefer())
     store = VersionedTable(spark, os.path.join(scratch, "b"))
-    steps = jobs.maintain_fact(store, runs, "movimiento_key", jobs.MOVEMENT_MARK, jobs._movement_prefer(), max_runs_per_commit=250)
+    steps = facts.maintain_fact(store, runs, "movimiento_key", facts.MOVEMENT_MARK, facts.movement_prefer(), max_runs_per_commit=250)
     assert store.manifest()["version"] > 1
     assert one.exceptAll(steps).isEmpty() and steps.exceptAll(one).isEmpty()
     version = store.manifest()["version"]
-    jobs.maintain_fact(store, runs, "movimiento_key", jobs.MOVEMENT_MARK, jobs._movement_prefer())
+    facts.maintain_fact(store, runs, "movimiento_key", facts.MOVEMENT_MARK, facts.movement_prefer())
     assert store.manifest()["version"] == version
 
 
