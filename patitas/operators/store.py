@@ -90,8 +90,14 @@ class VersionedTable:
         names = m["parts"] if parts is None else parts
         if not names:
             return self.spark.createDataFrame([], schema)
-        paths = [f"{self.root}/data/{p}" for p in names]
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*[self._part_path(p) for p in names])
+
+    def _part_path(self, part: str) -> str:
+        """Parts are folders under ``data/``, or absolute paths of parts
+        written beside another table (e.g. rejected rows of the same parse)."""
+        if part.startswith("/") or "://" in part:
+            return part
+        return f"{self.root}/data/{part}"
 
     def parts(self) -> list[str]:
         m = self.manifest()
@@ -103,6 +109,12 @@ class VersionedTable:
         df.write.mode("errorifexists").parquet(f"{self.root}/data/{name}")
         return name
 
+    def list_files(self, folder: str) -> list[tuple[str, bool]]:
+        """(name, is_file) of the entries directly inside ``folder``."""
+        path = self._Path(folder)
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return [(st.getPath().getName(), st.isFile()) for st in fs.listStatus(path)]
+
     def write_split(self, df: DataFrame, flag: str) -> dict[bool, str]:
         """Write ``df`` once, split by the boolean column ``flag``.
 
