@@ -38,7 +38,10 @@ def work_dir(spark: SparkSession) -> str:
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
+        # Set on the context (e.g. by tests): the folder above the context's
+        # own per-application subfolder is stable across restarts.
+        current = spark.sparkContext.getCheckpointDir()
+        path = current.rstrip("/").rsplit("/", 1)[0] if current else None
     if path:
         return path.rstrip("/")
     master = spark.sparkContext.master
@@ -46,13 +49,30 @@ def work_dir(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running stateful jobs")
     path = tempfile.mkdtemp(prefix="patitas-work-")
     spark.sparkContext.setCheckpointDir(path)
-    spark.conf.set("spark.checkpoint.dir", path)
     return path
 
 
+def _code_tag() -> str:
+    """Hash of this library's source, so state written by another version of
+    the code is never mistaken for this version's."""
+    import hashlib
+
+    root = os.path.dirname(os.path.abspath(__file__))
+    h = hashlib.sha1()
+    for folder, _, files in sorted(os.walk(root)):
+        for name in sorted(files):
+            if name.endswith(".py"):
+                with open(os.path.join(folder, name), "rb") as f:
+                    h.update(name.encode() + f.read())
+    return h.hexdigest()[:10]
+
+
+CODE_TAG = _code_tag()
+
+
 def job_dir(spark: SparkSession, job: str, *scope: str) -> str:
     """Folder for one job's state, separate per input folder it reads."""
     import hashlib
 
     tag = hashlib.sha1("|".join(scope).encode()).hexdigest()[:12] if scope else "default"
-    return os.path.join(work_dir(spark), "patitas", f"{job}-{tag}")
+    return os.path.join(work_dir(spark), f"patitas-{CODE_TAG}", f"{job}-{tag}")
