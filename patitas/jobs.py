@@ -608,3 +608,35 @@ def stream_hourly_donation_windows(spark: SparkSession, tables_dir: str) -> Data
     from patitas.streaming import jobs as streams
 
     return streams.hourly_donation_windows(spark, Tables(spark, tables_dir), job_dir(spark, "stream_hourly_donation_windows", tables_dir))
+
+
+# -- predictive reports -----------------------------------------------------------
+LAPSE_CUTOFF = dt.date(2025, 7, 1)
+
+
+def adoption_time_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted days to adoption for animals now in shelters."""
+    from patitas.plans import models
+
+    wh = _wh(spark, tables_dir)
+    out, _ = models.adoption_time(wh.stays, wh.dim_animals, job_dir(spark, "adoption_time_model", tables_dir))
+    return out
+
+
+def stagnation_risk_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Risk that recently admitted animals stay longer than 90 days."""
+    from patitas.plans import models
+
+    wh = _wh(spark, tables_dir)
+    out, _ = models.stagnation_risk(wh.stays, wh.dim_animals, AS_OF, job_dir(spark, "stagnation_risk_scoring", tables_dir))
+    return out
+
+
+def donor_lapse_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that a known donor stops giving after the cutoff."""
+    from patitas.plans import models
+
+    wh = _wh(spark, tables_dir)
+    out, _ = models.donor_lapse(wh.current_donations, wh.dim_users, LAPSE_CUTOFF, PERIOD_END,
+                                job_dir(spark, "donor_lapse_model", tables_dir))
+    return out
