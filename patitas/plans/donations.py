@@ -38,7 +38,10 @@ def current_donations(staged_with_load: DataFrame, users: DataFrame) -> DataFram
         ["donation_key"],
         [F.col("loaded_at").desc(), F.col("donation_at").desc_nulls_last(), *[F.col(c).asc_nulls_first() for c in cols]],
     )
-    keyed = lookup(newest, users, "user_id", "natural_user_id", {"usuario_key": "dim_usuario_key"},
+    # A person id may hold several dimension rows (one per postal-code match),
+    # all with the same key; one row per id keeps one row per donation.
+    user_keys = users.select("natural_user_id", "dim_usuario_key").distinct()
+    keyed = lookup(newest, user_keys, "user_id", "natural_user_id", {"usuario_key": "dim_usuario_key"},
                    unknown={"usuario_key": UNKNOWN_USER_KEY})
     return keyed.select(
         "donation_key", "transaction_id", "user_id", "usuario_key", "campaign_id",

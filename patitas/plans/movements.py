@@ -21,7 +21,7 @@ INTAKE, TRANSFER, EXIT = "ENTRADA", "TRASLADO", "SALIDA"
 
 def is_adoption(tipo, metodo) -> F.Column:
     """An exit whose method, lower-cased without accents, is ``adopcion``."""
-    return (tipo == EXIT) & F.coalesce(F.lower(text.strip_accents(metodo)) == "adopcion", F.lit(False))
+    return F.coalesce((tipo == EXIT) & (F.lower(text.strip_accents(metodo)) == "adopcion"), F.lit(False))
 
 
 def current_movements(staged_with_load: DataFrame) -> DataFrame:

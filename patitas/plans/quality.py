@@ -57,7 +57,7 @@ def profile_columns(tables: dict[str, DataFrame], lg_config_k: int = 12) -> Data
             v = F.col(c).cast("string")
             aggs += [
                 F.count_if(v.isNull()).alias(f"n{i}"),
-                F.count_if(F.trim(v) == "").alias(f"b{i}"),
+                F.count_if(v.rlike(r"^\s*$")).alias(f"b{i}"),
                 F.min(F.length(v)).alias(f"lo{i}"),
                 F.max(F.length(v)).alias(f"hi{i}"),
                 F.hll_sketch_estimate(F.hll_sketch_agg(v, lg_config_k)).alias(f"d{i}"),
