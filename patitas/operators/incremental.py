@@ -95,64 +95,40 @@ class HighWaterMark:
         return self.target_col or self.event_col
 
 
-def catch_up(
-    target: DataFrame | None,
-    runs: DataFrame,
-    key: str,
-    mark: HighWaterMark,
-    run_col: str,
-    prefer: Sequence = (),
-) -> DataFrame:
-    """The target after applying every run in ``runs`` in ``run_col`` order.
+def kept_rows(later: DataFrame, base_mark, mark: HighWaterMark, run_col: str) -> DataFrame:
+    """Rows of ``later`` runs that pass the mark in force before their run.
 
-    ``runs`` holds the target's columns plus ``run_col`` (e.g. the load stamp).
-    ``prefer`` orders a run's different rows for one key (first wins); all
-    columns break remaining ties, so the result is deterministic.
+    The mark before a run is the greatest of ``base_mark`` and the event
+    maxima of the earlier runs. The runs table has one row per load (one per
+    night), so broadcasting it is bounded by the calendar, not the data.
     """
-    cols = [c for c in runs.columns if c != run_col]
-    if target is not None:
-        guard_schema(target.schema, runs.drop(run_col).schema)
-        target = target.select(*cols)
-    empty_target = target is None or target.isEmpty()
-
-    if empty_target:
-        first_run = runs.agg(F.min(run_col)).first()[0]
-        if first_run is None:
-            return target if target is not None else runs.drop(run_col)
-        first = _typed_literal(first_run, runs.schema[run_col].dataType)
-        base = runs.filter(F.col(run_col) == first).drop(run_col)
-        later = runs.filter(F.col(run_col) > first)
-        base_mark_value = base.agg(F.max(mark.event_col)).first()[0]
-    else:
-        base = target
-        later = runs
-        base_mark_value = target.agg(F.max(mark.stored_col)).first()[0]
-    if base_mark_value is None:
-        # A stored target without any event value has a NULL mark, which no
-        # row passes, so no later run changes it.
-        return base
-
-    # One row per run: its event maximum, then the mark in force before it.
-    # The runs table has one row per load (one per night), so broadcasting it
-    # is bounded by the calendar, not by the data volume.
     per_run = later.groupBy(run_col).agg(F.max(mark.event_col).alias("_run_max"))
     before = Window.orderBy(run_col).rowsBetween(Window.unboundedPreceding, -1)
     per_run = per_run.select(
         run_col,
-        F.greatest(_typed_literal(base_mark_value, runs.schema[mark.event_col].dataType), F.max("_run_max").over(before)).alias("_mark"),
+        F.greatest(_typed_literal(base_mark, later.schema[mark.event_col].dataType), F.max("_run_max").over(before)).alias("_mark"),
     )
     threshold = F.col("_mark")
     if mark.lookback:
         threshold = threshold - F.expr(f"INTERVAL {mark.lookback}")
-    kept = later.join(F.broadcast(per_run), run_col).filter(F.col(mark.event_col) > threshold).drop("_mark")
+    return later.join(F.broadcast(per_run), run_col).filter(F.col(mark.event_col) > threshold).drop("_mark")
+
 
-    # Per key, the preferred row of the latest run that kept it.
+def latest_winners(kept: DataFrame, key: str, run_col: str, prefer: Sequence = ()) -> DataFrame:
+    """Per key, the preferred row of the latest run that kept it."""
+    cols = [c for c in kept.columns if c != run_col]
     order = [F.col(run_col).desc(), *prefer, *[F.col(c).asc_nulls_first() for c in cols]]
-    winners = (
+    return (
         kept.withColumn("_rank", F.row_number().over(Window.partitionBy(key).orderBy(*order)))
         .filter("_rank = 1")
         .drop("_rank", run_col)
     )
+
+
+def upsert(base: DataFrame, winners: DataFrame, key: str) -> DataFrame:
+    """``base`` with every row of a winner's key replaced by the winner (as
+    many copies as the key had) and new keys inserted once."""
+    cols = base.columns
     stored_copies = base.groupBy(key).agg(F.count(F.lit(1)).alias("_copies"))
     replaced = (
         winners.join(stored_copies, key, "left")
@@ -161,3 +137,47 @@ def catch_up(
     )
     untouched = base.join(winners.select(key), key, "left_anti")
     return untouched.unionByName(replaced)
+
+
+def split_first_run(runs: DataFrame, mark: HighWaterMark, run_col: str):
+    """(rows of the first run, later runs, the first run's mark) for an empty target."""
+    first_run = runs.agg(F.min(run_col)).first()[0]
+    if first_run is None:
+        return None, None, None
+    first = _typed_literal(first_run, runs.schema[run_col].dataType)
+    base = runs.filter(F.col(run_col) == first).drop(run_col)
+    later = runs.filter(F.col(run_col) > first)
+    return base, later, base.agg(F.max(mark.event_col)).first()[0]
+
+
+def catch_up(
+    target: DataFrame | None,
+    runs: DataFrame,
+    key: str,
+    mark: HighWaterMark,
+    run_col: str,
+    prefer: Sequence = (),
+) -> DataFrame:
+    """The target after applying every run in ``runs`` in ``run_col`` order.
+
+    ``runs`` holds the target's columns plus ``run_col`` (e.g. the load stamp).
+    ``prefer`` orders a run's different rows for one key (first wins); all
+    columns break remaining ties, so the result is deterministic.
+    """
+    cols = [c for c in runs.columns if c != run_col]
+    if target is not None:
+        guard_schema(target.schema, runs.drop(run_col).schema)
+        target = target.select(*cols)
+    if target is None or target.isEmpty():
+        base, later, base_mark = split_first_run(runs, mark, run_col)
+        if base is None:
+            return target if target is not None else runs.drop(run_col)
+    else:
+        base, later = target, runs
+        base_mark = target.agg(F.max(mark.stored_col)).first()[0]
+    if base_mark is None:
+        # A stored target without any event value has a NULL mark, which no
+        # row passes, so no later run changes it.
+        return base
+    winners = latest_winners(kept_rows(later, base_mark, mark, run_col), key, run_col, prefer)
+    return upsert(base, winners, key)

@@ -115,6 +115,28 @@ class VersionedTable:
         fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return [(st.getPath().getName(), st.isFile()) for st in fs.listStatus(path)]
 
+    def write_part_partitioned(self, df: DataFrame, column: str) -> str:
+        """Write ``df`` once into a new folder split by ``column``'s values."""
+        name = uuid.uuid4().hex
+        df.write.mode("errorifexists").partitionBy(column).parquet(f"{self.root}/data/{name}")
+        return name
+
+    def partition_values(self, name: str, column: str) -> list[str]:
+        """Values of ``column`` written under part ``name``."""
+        folder = self._Path(f"{self.root}/data/{name}")
+        if not self._fs.exists(folder):
+            return []
+        prefix = column + "="
+        return sorted(
+            st.getPath().getName()[len(prefix):]
+            for st in self._fs.listStatus(folder)
+            if st.isDirectory() and st.getPath().getName().startswith(prefix)
+        )
+
+    def read_paths(self, parts: list[str], schema: StructType) -> DataFrame:
+        """Read named parts with an explicit schema (before they are committed)."""
+        return self.spark.read.schema(schema).parquet(*[self._part_path(p) for p in parts])
+
     def write_split(self, df: DataFrame, flag: str) -> dict[bool, str]:
         """Write ``df`` once, split by the boolean column ``flag``.
 

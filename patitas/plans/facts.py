@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patitas.operators.incremental import HighWaterMark, catch_up
+from patitas.operators.incremental import HighWaterMark, guard_schema, kept_rows, latest_winners, split_first_run, upsert
 from patitas.operators.store import VersionedTable
 
 MOVEMENT_MARK = HighWaterMark("fecha_evento")
@@ -17,28 +17,100 @@ def movement_prefer():
     return [F.col("fecha_evento").desc_nulls_last()]
 
 
+def _month_of(mark: HighWaterMark):
+    """Partition label of a row: the month of its event value ('none' if NULL)."""
+    return F.coalesce(F.date_format(F.to_date(F.col(mark.event_col)), "yyyy-MM"), F.lit("none"))
+
+
+def _write_months(store: VersionedTable, rows: DataFrame, mark: HighWaterMark) -> tuple[dict, dict]:
+    """Write ``rows`` split by month; returns {month: part} and {month: max event}."""
+    name = store.write_part_partitioned(rows.withColumn("_month", _month_of(mark)), "_month")
+    parts = {m: f"{name}/_month={m}" for m in store.partition_values(name, "_month")}
+    if not parts:
+        return {}, {}
+    written = store.read_paths(list(parts.values()), rows.schema)
+    maxima = {
+        r["_m"]: (None if r["_x"] is None else r["_x"].isoformat(sep=" ") if hasattr(r["_x"], "hour") else r["_x"].isoformat())
+        for r in written.groupBy(_month_of(mark).alias("_m")).agg(F.max(mark.event_col).alias("_x")).collect()
+    }
+    return parts, maxima
+
+
+def _commit_batch(store: VersionedTable, batch: DataFrame, key: str, mark: HighWaterMark, prefer, last_run) -> None:
+    """Apply one batch of runs, rewriting only the months it touches."""
+    meta = store.meta
+    months: dict = dict(meta.get("months", {}))
+    maxima: dict = dict(meta.get("month_max", {}))
+    cols = [c for c in batch.columns if c != "_run"]
+    schema = store.schema()
+    if schema is not None:
+        guard_schema(schema, batch.drop("_run").schema)
+    if not months:
+        base, later, base_mark = split_first_run(batch, mark, "_run")
+        if base_mark is None:
+            new_rows = base
+        else:
+            new_rows = upsert(base, latest_winners(kept_rows(later, base_mark, mark, "_run"), key, "_run", prefer), key)
+        touched = set()
+    else:
+        marks = [v for v in maxima.values() if v is not None]
+        if not marks:
+            # A stored target without any event value has a NULL mark, which
+            # no row passes: the runs change nothing.
+            store.commit(list(months.values()), schema, {**meta, "applied_through": last_run})
+            return
+        base_mark = max(marks)
+        winners = latest_winners(kept_rows(batch, base_mark, mark, "_run"), key, "_run", prefer)
+        stored = store.read()
+        # Months to rewrite: those of the winners and those where a replaced
+        # key is stored now (a two-column scan, and at most one row per month
+        # reaches the driver).
+        winner_months = winners.select(_month_of(mark).alias("_m"))
+        holder_months = stored.join(winners.select(key), key, "left_semi").select(_month_of(mark).alias("_m"))
+        touched = {r["_m"] for r in winner_months.unionByName(holder_months).distinct().collect()}
+        base = store.read([months[m] for m in sorted(touched) if m in months]) if touched else None
+        if base is None:
+            new_rows = None
+        else:
+            new_rows = upsert(base.select(*cols), winners, key)
+    kept_months = {m: p for m, p in months.items() if m not in touched}
+    kept_max = {m: v for m, v in maxima.items() if m not in touched}
+    if new_rows is not None:
+        new_parts, new_max = _write_months(store, new_rows.select(*cols), mark)
+        kept_months.update(new_parts)
+        kept_max.update(new_max)
+    out_schema = schema if schema is not None else batch.drop("_run").schema
+    store.commit(list(kept_months.values()), out_schema,
+                 {"applied_through": last_run, "months": kept_months, "month_max": kept_max})
+
+
 def maintain_fact(
     store: VersionedTable, runs: DataFrame, key: str, mark: HighWaterMark, prefer=(), max_runs_per_commit: int | None = None
 ) -> DataFrame:
     """Apply every run newer than the store's last applied one, then read it.
 
-    Pending runs are applied in commits of up to ``max_runs_per_commit`` runs
-    (all at once by default). Each commit publishes the whole new target
-    atomically and records the last run it applied, so a job stopped at any
-    point resumes at the first unapplied run and never applies one twice.
+    ``runs`` holds the fact columns plus ``_run`` (the load stamp). Pending
+    runs are applied in commits of up to ``max_runs_per_commit`` runs (all at
+    once by default). The fact is stored one part per event month; a commit
+    rewrites only the months that receive rows or lose replaced ones, and
+    publishes the new month list atomically with the last run it applied. A
+    job stopped at any point resumes at the first unapplied run and never
+    applies one twice.
     """
+    run_type = runs.schema["_run"].dataType
     while True:
         applied = store.meta.get("applied_through")
-        pending = runs if applied is None else runs.filter(F.col("_run") > F.lit(applied).cast(runs.schema["_run"].dataType))
+        pending = runs if applied is None else runs.filter(F.col("_run") > F.lit(applied).cast(run_type))
         stamps = pending.select("_run").distinct().orderBy("_run")
         if max_runs_per_commit:
             stamps = stamps.limit(max_runs_per_commit)
-        bounds = stamps.agg(F.min("_run"), F.max("_run")).first()
-        if bounds[1] is None:
+        last = stamps.agg(F.max("_run")).first()[0]
+        if last is None:
             break
-        batch = pending.filter(F.col("_run") <= F.lit(bounds[1].isoformat(sep=" ")).cast(runs.schema["_run"].dataType))
-        new_target = catch_up(store.read(), batch, key, mark, "_run", prefer)
-        store.overwrite(new_target, {"applied_through": bounds[1].isoformat(sep=" ")})
+        last_text = last.isoformat(sep=" ")
+        batch = pending.filter(F.col("_run") <= F.lit(last_text).cast(run_type))
+        _commit_batch(store, batch, key, mark, prefer, last_text)
         if not max_runs_per_commit:
             break
-    return store.read()
+    out = store.read()
+    return out if out is not None else runs.drop("_run").limit(0)

@@ -65,3 +65,14 @@ def test_schema_guard(spark):
     bad = spark.createDataFrame([("k", dt.datetime(2024, 1, 2), "x", 1)], "k string, t timestamp_ntz, extra string, _run int")
     with pytest.raises(SchemaMismatch):
         catch_up(base, bad, "k", HighWaterMark("t"), "_run")
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_month_partitioned_commits_match_run_by_run(spark, data_root, scratch, folder):
+    """Commits of 100 runs each, rewriting only touched months, give the literal result."""
+    runs = Warehouse(spark, os.path.join(data_root, folder)).movement_runs()
+    store = VersionedTable(spark, os.path.join(scratch, "m"))
+    got = facts.maintain_fact(store, runs, "movimiento_key", facts.MOVEMENT_MARK, facts.movement_prefer(), 100)
+    want = sequential_fact([r.asDict() for r in runs.collect()], "movimiento_key", "fecha_evento")
+    assert _multiset(r.asDict() for r in got.collect()) == _multiset(want)
+    assert len(store.meta["months"]) > 12
