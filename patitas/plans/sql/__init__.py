@@ -18,5 +18,11 @@ def load(name: str) -> str:
     return re.sub(r"\{\{(\w+)\}\}", lambda m: load(m.group(1)), text)
 
 
+# Building blocks included by reports, not reports themselves.
+FRAGMENTS = {"animal_biology_base"}
+
+
 def available() -> dict[str, str]:
-    return {f[:-4]: load(f[:-4]) for f in sorted(os.listdir(HERE)) if f.endswith(".sql")}
+    return {
+        f[:-4]: load(f[:-4]) for f in sorted(os.listdir(HERE)) if f.endswith(".sql") and f[:-4] not in FRAGMENTS
+    }
