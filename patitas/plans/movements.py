@@ -202,7 +202,7 @@ def daily_presence(current: DataFrame, first_day: dt.date, last_day: dt.date) ->
     states = per_day.select(
         "animal_id", "sede_id", "tipo_evento", "day",
         F.lead("day").over(w).alias("_next"),
-    ).filter(F.col("tipo_evento") != EXIT)
+    ).filter(~F.col("tipo_evento").eqNullSafe(EXIT))
     start = F.greatest(F.col("day"), F.lit(first_day))
     end = F.least(F.coalesce(F.date_sub("_next", 1), F.lit(last_day)), F.lit(last_day))
     spans = states.select("sede_id", "animal_id", start.alias("_from"), end.alias("_to")).filter(F.col("_from") <= F.col("_to"))

@@ -19,7 +19,7 @@ def load(name: str) -> str:
 
 
 # Building blocks included by reports, not reports themselves.
-FRAGMENTS = {"animal_biology_base"}
+FRAGMENTS = {"animal_biology_base", "users_history"}
 
 
 def available() -> dict[str, str]:

@@ -46,14 +46,14 @@ def run_to_end(stream: DataFrame, sink: Changelog, checkpoint: str, prepare=lamb
 
 
 # -- load volume audit ------------------------------------------------------------
-def load_volume_audit(spark: SparkSession, tables: Tables, state_dir: str) -> DataFrame:
+def load_volume_audit(spark: SparkSession, tables: Tables, state_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Rows and distinct ids each load brought to each raw source.
 
     Micro-batches are pre-aggregated to (source, load, id, rows) before they
     are stored; reading sums the counts, so batches may split a load anyhow.
     """
     streams = [
-        stream_table(spark, tables, name).select(
+        stream_table(spark, tables, name, max_files_per_trigger).select(
             F.lit(name).alias("source"),
             F.col(LOADED_AT).alias("loaded_at"),
             F.col(RAW_COLUMNS[name][0]).cast("string").alias("id"),
@@ -79,20 +79,20 @@ def _staged_donations(batch: DataFrame) -> DataFrame:
     return staging.stage_donations(batch, extra=[LOADED_AT]).withColumnRenamed(LOADED_AT, "loaded_at")
 
 
-def _donation_versions(spark: SparkSession, tables: Tables, state_dir: str) -> Changelog:
+def _donation_versions(spark: SparkSession, tables: Tables, state_dir: str, max_files_per_trigger=None) -> Changelog:
     def resolve(df: DataFrame) -> DataFrame:
         cols = [c for c in df.columns if c != "loaded_at"]
         order = [F.col("loaded_at").desc(), F.col("donation_at").desc_nulls_last(), *[F.col(c).asc_nulls_first() for c in cols]]
         return newest_per_key(["donation_key"], order)(df)
 
     sink = Changelog(VersionedTable(spark, state_dir + "/donations"), resolve)
-    run_to_end(stream_table(spark, tables, "donations"), sink, state_dir + "/checkpoint", prepare=_staged_donations)
+    run_to_end(stream_table(spark, tables, "donations", max_files_per_trigger), sink, state_dir + "/checkpoint", prepare=_staged_donations)
     return sink
 
 
-def donations_to_fact(spark: SparkSession, tables: Tables, users: DataFrame, state_dir: str) -> DataFrame:
+def donations_to_fact(spark: SparkSession, tables: Tables, users: DataFrame, state_dir: str, max_files_per_trigger=None) -> DataFrame:
     """Donations fact upserted from the stream; the newest load of a gift wins."""
-    sink = _donation_versions(spark, tables, state_dir)
+    sink = _donation_versions(spark, tables, state_dir, max_files_per_trigger)
     current = gifts.current_donations(sink.table.read(), users)
     return current.select(
         "donation_key", "transaction_id", "usuario_key", "campana_key",
@@ -101,9 +101,9 @@ def donations_to_fact(spark: SparkSession, tables: Tables, users: DataFrame, sta
     )
 
 
-def hourly_donation_windows(spark: SparkSession, tables: Tables, state_dir: str) -> DataFrame:
+def hourly_donation_windows(spark: SparkSession, tables: Tables, state_dir: str, max_files_per_trigger=None) -> DataFrame:
     """Hourly event-time totals per campaign over the current donations."""
-    sink = _donation_versions(spark, tables, state_dir)
+    sink = _donation_versions(spark, tables, state_dir, max_files_per_trigger)
     current = sink.current().filter(F.col("donation_at").isNotNull())
     return current.groupBy(F.window("donation_at", "1 hour").start.alias("window_start"), "campaign_id").agg(
         F.count(F.lit(1)).alias("donations"), gifts.money_sum("donation_amount").alias("amount")
@@ -123,7 +123,7 @@ def _movement_order(cols):
 
 
 def movements_to_fact(spark: SparkSession, tables: Tables, animals: DataFrame, users: DataFrame, sites: DataFrame,
-                      state_dir: str) -> DataFrame:
+                      state_dir: str, max_files_per_trigger=None) -> DataFrame:
     """Movements fact upserted from the stream, keyed per batch against the
     dimensions; the newest load of a movement wins, one row per key."""
 
@@ -134,11 +134,11 @@ def movements_to_fact(spark: SparkSession, tables: Tables, animals: DataFrame, u
         return newest_per_key(["movimiento_key"], _movement_order(df.columns))(df)
 
     sink = Changelog(VersionedTable(spark, state_dir + "/movements"), resolve)
-    run_to_end(stream_table(spark, tables, "movimientos"), sink, state_dir + "/checkpoint", prepare=prepare)
+    run_to_end(stream_table(spark, tables, "movimientos", max_files_per_trigger), sink, state_dir + "/checkpoint", prepare=prepare)
     return sink.current().select(*marts.MOVEMENT_FACT_COLUMNS)
 
 
-def site_occupancy(spark: SparkSession, tables: Tables, state_dir: str) -> DataFrame:
+def site_occupancy(spark: SparkSession, tables: Tables, state_dir: str, max_files_per_trigger=None) -> DataFrame:
     """Live count of animals present per site from the movement stream.
 
     The stored state holds every movement's versions; an animal's status is
@@ -149,7 +149,7 @@ def site_occupancy(spark: SparkSession, tables: Tables, state_dir: str) -> DataF
         return newest_per_key(["movimiento_key"], _movement_order(df.columns))(df)
 
     sink = Changelog(VersionedTable(spark, state_dir + "/movements"), resolve)
-    run_to_end(stream_table(spark, tables, "movimientos"), sink, state_dir + "/checkpoint", prepare=_staged_movements)
+    run_to_end(stream_table(spark, tables, "movimientos", max_files_per_trigger), sink, state_dir + "/checkpoint", prepare=_staged_movements)
     current = moves.current_movements(sink.current())
     present = moves.animal_status(current).filter(F.col("status") == "in_shelter")
     return present.groupBy(F.col("current_sede_id").alias("sede_id")).agg(F.count(F.lit(1)).alias("animals_present"))
