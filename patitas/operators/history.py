@@ -88,7 +88,8 @@ def current_versions(history: DataFrame) -> DataFrame:
 
 def versions_at(history: DataFrame, instant) -> DataFrame:
     """Versions valid at ``instant``: half-open [valid_from, valid_to)."""
-    t = F.lit(instant)
+    text = instant.isoformat(sep=" ") if hasattr(instant, "isoformat") else str(instant)
+    t = F.lit(text).cast("timestamp_ntz")
     return history.filter((F.col(VALID_FROM) <= t) & (F.col(VALID_TO).isNull() | (F.col(VALID_TO) > t)))
 
 

@@ -118,7 +118,9 @@ class VersionedTable:
     def write_part_partitioned(self, df: DataFrame, column: str) -> str:
         """Write ``df`` once into a new folder split by ``column``'s values."""
         name = uuid.uuid4().hex
-        df.write.mode("errorifexists").partitionBy(column).parquet(f"{self.root}/data/{name}")
+        # Rebalancing on the partition column lets AQE give each value a few
+        # evenly sized files: large values are split, small ones packed.
+        df.hint("rebalance", column).write.mode("errorifexists").partitionBy(column).parquet(f"{self.root}/data/{name}")
         return name
 
     def partition_values(self, name: str, column: str) -> list[str]:

@@ -31,8 +31,9 @@ def freshness(sources: dict[str, DataFrame], now: dt.datetime) -> DataFrame:
         df.agg(F.max(LOADED_AT).alias("max_loaded_at")).select(F.lit(name).alias("source"), "max_loaded_at")
         for name, df in sources.items()
     ]
-    age = (F.unix_micros(now_lit.cast("timestamp")) - F.unix_micros(F.col("max_loaded_at").cast("timestamp")))
-    age_seconds = F.floor(age / F.lit(1_000_000)).cast("bigint")
+    # Zone-less difference: no session time zone (or its daylight saving
+    # shifts) enters the age.
+    age_seconds = F.timestamp_diff("SECOND", F.col("max_loaded_at"), now_lit).cast("bigint")
     out = _union(parts).withColumn("age_seconds", age_seconds)
     status = (
         F.when(F.col("age_seconds").isNull() | (F.col("age_seconds") > ERROR_AFTER_SECONDS), F.lit("error"))
