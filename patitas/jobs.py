@@ -135,6 +135,21 @@ def dim_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _wh(spark, tables_dir).dim_campaigns
 
 
+def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calendar dimension covering every day from the earliest to the latest
+    event date of movements, visits and donations."""
+    wh = _wh(spark, tables_dir)
+    days = (
+        wh.stage_movements.select(F.to_date("fecha_evento").alias("d"))
+        .unionByName(wh.stage_visits.select(F.to_date("fecha_visita").alias("d")))
+        .unionByName(wh.stage_donations.select(F.col("donation_date").alias("d")))
+    )
+    first, last = days.agg(F.min("d"), F.max("d")).first()
+    if first is None:
+        return marts.dim_date(spark, dt.date(2000, 1, 1), dt.date(2000, 1, 1))
+    return marts.dim_date(spark, first, last + dt.timedelta(days=1))
+
+
 def fact_movements_initial(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _wh(spark, tables_dir).fact_movements_initial
 

@@ -35,7 +35,8 @@ REPORT_SCHEMA = T.StructType([
 
 
 def read_csv_by_header(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Text columns ``columns`` bound by header name, plus the corrupt record.
+    """Text columns ``columns`` bound by header name, plus a carried load stamp
+    (NULL when the file has none) and the corrupt record.
 
     A CSV read with a schema binds by position, so the schema is built from
     the file's own header first.
@@ -50,7 +51,9 @@ def read_csv_by_header(spark: SparkSession, path: str, columns: list[str]) -> Da
         (F.col(f"_c{position[c.lower()]}") if c.lower() in position else F.lit(None).cast("string")).alias(c)
         for c in columns
     ]
-    return df.select(*picked, F.col(_CORRUPT))
+    stamp = LOADED_AT.lower()
+    carried = (F.col(f"_c{position[stamp]}") if stamp in position else F.lit(None)).cast("string").alias(LOADED_AT)
+    return df.select(*picked, carried, F.col(_CORRUPT))
 
 
 def ingest_csv_folder(
@@ -73,7 +76,8 @@ def ingest_csv_folder(
             parsed = read_csv_by_header(spark, f"{folder}/{name}", columns)
             rows = parsed.select(
                 *columns,
-                stamp.alias(LOADED_AT),
+                # An export may carry its own load stamp; only missing ones are filled.
+                F.coalesce(F.col(LOADED_AT).try_cast("timestamp_ntz"), stamp).alias(LOADED_AT),
                 F.lit(name).alias("file_name"),
                 F.col(_CORRUPT).alias("record"),
                 F.col(_CORRUPT).isNull().alias("_accepted"),
