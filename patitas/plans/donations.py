@@ -104,7 +104,11 @@ def campaign_running_totals(current: DataFrame, campaigns: DataFrame) -> DataFra
     daily = current.filter(F.col("campaign_id").isNotNull()).groupBy("campaign_id", "campana_key", F.col("donation_date").alias("day")).agg(
         F.count(F.lit(1)).alias("daily_donations"), money_sum("donation_amount").alias("daily_amount")
     )
-    w = Window.partitionBy("campaign_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Gifts without a date sort after every real day, so they never enter a
+    # real day's running total.
+    w = Window.partitionBy("campaign_id").orderBy(F.col("day").asc_nulls_last()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
     budgets = campaigns.select(F.col("dim_campana_key").alias("campana_key"), "campaign_budget")
     out = daily.withColumn("cumulative_amount", F.sum("daily_amount").over(w).cast("decimal(20,2)")).join(
         budgets, "campana_key", "left"
