@@ -216,14 +216,19 @@ def check_unique_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
         ("fact_movements_initial", wh.fact_movements_initial, "movimiento_key"),
         ("fact_donations_initial", wh.fact_donations_initial, "donation_key"),
     ]
-    parts = [
-        checks.repeated_values(df, col).select(F.lit(t).alias("table_name"), F.lit(col).alias("column_name"), "value", "occurrences")
-        for t, df, col in declared
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    # All declared columns are stacked into (table, column, value) rows and
+    # counted by one aggregation: one shuffle, combined map-side, instead of
+    # one per column.
+    values = None
+    for t, df, col in declared:
+        part = df.select(F.lit(t).alias("table_name"), F.lit(col).alias("column_name"), F.col(col).cast("string").alias("value"))
+        values = part if values is None else values.unionByName(part)
+    return (
+        values.filter(F.col("value").isNotNull())
+        .groupBy("table_name", "column_name", "value")
+        .agg(F.count(F.lit(1)).alias("occurrences"))
+        .filter(F.col("occurrences") > 1)
+    )
 
 
 def check_fact_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:

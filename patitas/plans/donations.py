@@ -17,6 +17,7 @@ from patitas.functions.dates import month_start
 from patitas.functions.keys import surrogate_key
 from patitas.operators.dedup import latest_per_key
 from patitas.operators.lookups import lookup
+from patitas.operators.sketches import approx_distinct
 from patitas.plans.marts import UNKNOWN_USER_KEY
 
 
@@ -183,7 +184,7 @@ def unique_donors_by_campaign_month(current: DataFrame, lg_config_k: int = 12) -
     """
     return current.groupBy("campaign_id", month_start(F.col("donation_date")).alias("month")).agg(
         F.count(F.lit(1)).alias("donations"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.col("user_id"), lg_config_k)).alias("approx_donors"),
+        approx_distinct(F.col("user_id"), lg_config_k).alias("approx_donors"),
     )
 
 

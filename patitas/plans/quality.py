@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patitas.operators.sketches import approx_distinct
 from patitas.sources.raw import LOADED_AT
 
 WARN_AFTER_SECONDS = 24 * 3600
@@ -48,7 +49,7 @@ def profile_columns(tables: dict[str, DataFrame], lg_config_k: int = 12) -> Data
 
     Each table is scanned once: every column's statistics are aggregates of
     one ``agg`` (partial aggregation, no shuffle of rows), with a mergeable
-    HLL sketch for the distinct count.
+    sketch for the distinct count.
     """
     parts = []
     for name, df in tables.items():
@@ -61,7 +62,7 @@ def profile_columns(tables: dict[str, DataFrame], lg_config_k: int = 12) -> Data
                 F.count_if(v.rlike(r"^\s*$")).alias(f"b{i}"),
                 F.min(F.length(v)).alias(f"lo{i}"),
                 F.max(F.length(v)).alias(f"hi{i}"),
-                F.hll_sketch_estimate(F.hll_sketch_agg(v, lg_config_k)).alias(f"d{i}"),
+                approx_distinct(v, lg_config_k).alias(f"d{i}"),
             ]
         wide = df.agg(*aggs)
         stacked = F.explode(
