@@ -7,8 +7,10 @@ checks. Every table is a ``VersionedTable`` in a folder per layer::
     <base>/reference/<seed>   <base>/history/<name>
     <base>/silver/<name>      <base>/gold/<name>      <base>/reports/<name>
 
-Each table is published only after its write completes. Silver tables are
-written before any gold table, so a strict-cast failure in staging stops the
+Each table is published only after its write completes. The two event tables
+of silver (movements, donations) only append the loads they have not seen;
+the others are rebuilt from the histories. Silver tables are written before
+any gold table, so a strict-cast failure in staging stops the
 build before a dimension or fact changes. A rerun with no new load changes no
 table: the build records the newest stamp of every raw source and returns the
 stored tables untouched when they have not moved.
@@ -59,6 +61,22 @@ class NightlyBuild:
         t.overwrite(df)
         return t.read()
 
+    def _append_new_loads(self, name: str, raw: DataFrame, stage) -> DataFrame:
+        """Stage only loads newer than the last stored one and append them.
+
+        Staging these tables is row by row, so earlier loads never change and
+        the table grows by one part per build instead of being rewritten.
+        """
+        t = self.table("silver", name)
+        applied = t.meta.get("applied_through")
+        new = raw if applied is None else raw.filter(F.col(LOADED_AT) > F.lit(applied).cast("timestamp_ntz"))
+        newest = new.agg(F.max(LOADED_AT)).first()[0]
+        if newest is not None:
+            staged = stage(new)
+            parts = t.parts() + [t.write_part(staged)]
+            t.commit(parts, staged.schema, {"applied_through": newest.isoformat(sep=" ")})
+        return t.read()
+
     def _fingerprint(self) -> dict:
         parts = [self.raw.raw(n).agg(F.max(LOADED_AT).alias("m"), F.count(F.lit(1)).alias("n")).select(F.lit(n).alias("t"), "m", "n")
                  for n in RAW_TABLES]
@@ -100,12 +118,16 @@ class NightlyBuild:
             "stage_users": staging.stage_users(hist["snapshot_adopters"].filter(F.col("valid_to").isNull()), self.as_of),
             "stage_animals": staging.stage_animals(hist["snapshot_animales"].filter(F.col("valid_to").isNull()), breeds, rules, self.as_of),
             "stage_visits": staging.stage_visits(open_visits),
-            "stage_donations": staging.stage_donations(sources["donations"], extra=[LOADED_AT]),
-            "stage_movements": staging.stage_movements(sources["movimientos"], extra=[LOADED_AT]),
             "stage_sites": staging.stage_sites(sources["sedes"]),
             "stage_postal_codes": staging.stage_postal_codes(zips),
         }
         stored_silver = {n: self._publish("silver", n, df) for n, df in silver.items()}
+        stored_silver["stage_donations"] = self._append_new_loads(
+            "stage_donations", sources["donations"], lambda df: staging.stage_donations(df, extra=[LOADED_AT])
+        )
+        stored_silver["stage_movements"] = self._append_new_loads(
+            "stage_movements", sources["movimientos"], lambda df: staging.stage_movements(df, extra=[LOADED_AT])
+        )
 
         gold = {
             "dim_users": marts.dim_users(stored_silver["stage_users"], stored_silver["stage_postal_codes"]),

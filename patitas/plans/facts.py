@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -98,19 +99,22 @@ def maintain_fact(
     applies one twice.
     """
     run_type = runs.schema["_run"].dataType
-    while True:
-        applied = store.meta.get("applied_through")
-        pending = runs if applied is None else runs.filter(F.col("_run") > F.lit(applied).cast(run_type))
-        stamps = pending.select("_run").distinct().orderBy("_run")
-        if max_runs_per_commit:
-            stamps = stamps.limit(max_runs_per_commit)
-        last = stamps.agg(F.max("_run")).first()[0]
-        if last is None:
-            break
-        last_text = last.isoformat(sep=" ")
-        batch = pending.filter(F.col("_run") <= F.lit(last_text).cast(run_type))
-        _commit_batch(store, batch, key, mark, prefer, last_text)
-        if not max_runs_per_commit:
-            break
+    applied = store.meta.get("applied_through")
+    pending = runs if applied is None else runs.filter(F.col("_run") > F.lit(applied).cast(run_type))
+    # One stamp per load (one per night): a calendar-bounded list, read once.
+    stamps = sorted(r[0] for r in pending.select("_run").distinct().collect() if r[0] is not None)
+    step = max_runs_per_commit or len(stamps) or 1
+    for i in range(0, len(stamps), step):
+        first, last = stamps[i].isoformat(sep=" "), stamps[min(i + step, len(stamps)) - 1].isoformat(sep=" ")
+        # The batch feeds several steps (first-run split, marks, winners, the
+        # write); keeping it once avoids recomputing its lineage (staging and
+        # dimension lookups) for each. Lost blocks are recomputed, not lost.
+        batch = runs.filter(
+            (F.col("_run") >= F.lit(first).cast(run_type)) & (F.col("_run") <= F.lit(last).cast(run_type))
+        ).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            _commit_batch(store, batch, key, mark, prefer, last)
+        finally:
+            batch.unpersist()
     out = store.read()
     return out if out is not None else runs.drop("_run").limit(0)
