@@ -463,7 +463,7 @@ def adoptions_by_province_month(spark: SparkSession, tables_dir: str) -> DataFra
 
 def monthly_network_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = _wh(spark, tables_dir)
-    return gifts.monthly_kpis(wh.current_movements, wh.stage_visits, wh.current_donations, PERIOD_START, dt.date(2026, 6, 1))
+    return gifts.monthly_kpis(wh.current_movements, wh.stage_visits, wh.donation_versions, PERIOD_START, dt.date(2026, 6, 1))
 
 
 def biological_rule_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -516,7 +516,7 @@ def current_donations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def campaign_roi(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Money raised per campaign against its budget."""
     wh = _wh(spark, tables_dir)
-    return gifts.campaign_roi(wh.current_donations, wh.dim_campaigns)
+    return gifts.campaign_roi(wh.donation_versions, wh.dim_campaigns)
 
 
 def top_loyal_donors(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
@@ -530,7 +530,7 @@ def donations_by_province(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def campaign_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = _wh(spark, tables_dir)
-    return gifts.campaign_running_totals(wh.current_donations, wh.dim_campaigns)
+    return gifts.campaign_running_totals(wh.donation_versions, wh.dim_campaigns)
 
 
 def donor_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -542,15 +542,15 @@ def donor_lifetime_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def payment_method_mix_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gifts.payment_method_mix(_wh(spark, tables_dir).current_donations)
+    return gifts.payment_method_mix(_wh(spark, tables_dir).donation_versions)
 
 
 def approx_unique_donors_by_campaign_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gifts.unique_donors_by_campaign_month(_wh(spark, tables_dir).current_donations)
+    return gifts.unique_donors_by_campaign_month(_wh(spark, tables_dir).donation_versions)
 
 
 def campaign_daily_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gifts.campaign_daily_anomalies(_wh(spark, tables_dir).current_donations)
+    return gifts.campaign_daily_anomalies(_wh(spark, tables_dir).donation_versions)
 
 
 # -- sources --------------------------------------------------------------------

@@ -31,22 +31,28 @@ def money_sum(c: str) -> F.Column:
     return F.coalesce(F.sum(c).cast("decimal(20,2)"), zero())
 
 
-def current_donations(staged_with_load: DataFrame, users: DataFrame) -> DataFrame:
-    """One current version per donation with donor and campaign keys."""
+def current_versions(staged_with_load: DataFrame) -> DataFrame:
+    """One current version per donation (newest load, then newest event),
+    with its hashed campaign key; reports that need no donor key start here."""
     cols = [c for c in staged_with_load.columns if c != "loaded_at"]
     newest = latest_per_key(
         staged_with_load,
         ["donation_key"],
         [F.col("loaded_at").desc(), F.col("donation_at").desc_nulls_last(), *[F.col(c).asc_nulls_first() for c in cols]],
     )
+    return newest.withColumn("campana_key", surrogate_key(F.col("campaign_id")))
+
+
+def current_donations(staged_with_load: DataFrame, users: DataFrame) -> DataFrame:
+    """One current version per donation with donor and campaign keys."""
+    newest = current_versions(staged_with_load)
     # A person id may hold several dimension rows (one per postal-code match),
     # all with the same key; one row per id keeps one row per donation.
     user_keys = users.select("natural_user_id", "dim_usuario_key").distinct()
     keyed = lookup(newest, user_keys, "user_id", "natural_user_id", {"usuario_key": "dim_usuario_key"},
                    unknown={"usuario_key": UNKNOWN_USER_KEY})
     return keyed.select(
-        "donation_key", "transaction_id", "user_id", "usuario_key", "campaign_id",
-        surrogate_key(F.col("campaign_id")).alias("campana_key"),
+        "donation_key", "transaction_id", "user_id", "usuario_key", "campaign_id", "campana_key",
         "donation_at", "donation_date", "donation_amount", "payment_method", "loaded_at",
     )
 

@@ -49,7 +49,8 @@ def profile_columns(tables: dict[str, DataFrame], lg_config_k: int = 12) -> Data
 
     Each table is scanned once: every column's statistics are aggregates of
     one ``agg`` (partial aggregation, no shuffle of rows), with a mergeable
-    sketch for the distinct count.
+    HLL sketch per column for the distinct count (one compact binary buffer
+    per column, whatever the number of columns).
     """
     parts = []
     for name, df in tables.items():

@@ -142,6 +142,11 @@ class Warehouse:
     def stays(self) -> DataFrame:
         return moves.stay_episodes(self.current_movements)
 
+    @cached_property
+    def donation_versions(self) -> DataFrame:
+        """Current donations without the donor lookup (for campaign and money reports)."""
+        return gifts.current_versions(self.staged_donations_with_load())
+
     @cached_property
     def current_donations(self) -> DataFrame:
         return gifts.current_donations(self.staged_donations_with_load(), self.dim_users)
