@@ -1,4 +1,7 @@
-"""Cleansing expressions on hand-picked values, odd ones included."""
+"""Cleansing expressions on hand-picked values, odd ones included.
+
+Names, e-mails, phones and postal codes below are made up for the test.
+"""
 
 import datetime as dt
 from decimal import Decimal
