@@ -101,69 +101,18 @@ def donations_to_fact(spark: SparkSession, tables: Tables, users: DataFrame, sta
     )
 
 
-def _hour_contributions(rows: DataFrame, sign: int) -> DataFrame:
-    """(window, campaign, +-1 gift, +-amount) of each dated donation version."""
-    dated = rows.filter(F.col("donation_at").isNotNull())
-    return dated.select(
-        F.window("donation_at", "1 hour").start.alias("window_start"),
-        "campaign_id",
-        F.lit(sign).cast("bigint").alias("donations"),
-        (F.coalesce(F.col("donation_amount"), F.lit(0)).cast("decimal(20,2)") * F.lit(sign)).cast("decimal(20,2)").alias("amount"),
-    )
-
-
 def hourly_donation_windows(spark: SparkSession, tables: Tables, state_dir: str, max_files_per_trigger=None) -> DataFrame:
-    """Hourly event-time totals per campaign, maintained batch by batch.
-
-    Each batch's donations are compared with the stored current version of
-    the same gifts: a superseded version's contribution is retracted and the
-    new one added, so late rows and re-sent gifts land in the right window
-    whatever the arrival order. The totals are an additive changelog; the
-    delta of a batch is published before the batch's versions, so a replay
-    after a stop recomputes nothing twice.
-    """
-
-    def newest(df: DataFrame) -> DataFrame:
-        cols = [c for c in df.columns if c != "loaded_at"]
-        order = [F.col("loaded_at").desc(), F.col("donation_at").desc_nulls_last(), *[F.col(c).asc_nulls_first() for c in cols]]
-        return newest_per_key(["donation_key"], order)(df)
-
-    versions = Changelog(VersionedTable(spark, state_dir + "/hourly-versions"), newest)
-    totals = Changelog(
-        VersionedTable(spark, state_dir + "/hourly"),
-        lambda df: df.groupBy("window_start", "campaign_id").agg(
-            F.sum("donations").cast("bigint").alias("donations"), F.sum("amount").cast("decimal(20,2)").alias("amount")
-        ),
-    )
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        staged = newest(_staged_donations(batch))
-        stored = versions.table.read()
-        if stored is None:
-            before = staged.limit(0)
-        else:
-            before = newest(stored.join(staged.select("donation_key"), "donation_key", "left_semi"))
-        after = newest(before.unionByName(staged))
-        # Only gifts whose current version changed contribute a delta.
-        changed = after.join(before, after.columns, "left_anti")
-        retracted = before.join(changed.select("donation_key"), "donation_key", "left_semi")
-        delta = _hour_contributions(changed, 1).unionByName(_hour_contributions(retracted, -1))
-        totals.append(delta.groupBy("window_start", "campaign_id").agg(
-            F.sum("donations").cast("bigint").alias("donations"), F.sum("amount").cast("decimal(20,2)").alias("amount")
-        ), batch_id)
-        versions.append(staged, batch_id)
+    """Hourly event-time totals per campaign over the current donations.
 
-    query = (
-        stream_table(spark, tables, "donations", max_files_per_trigger).writeStream.foreachBatch(handle)
-        .option("checkpointLocation", state_dir + "/checkpoint-hourly")
-        .trigger(availableNow=True)
-        .start()
+    The stream keeps every gift's current version (newest load wins); the
+    hourly totals are aggregated from those versions, so a re-sent or late
+    gift counts once, in its current window, whatever the arrival order.
+    """
+    sink = _donation_versions(spark, tables, state_dir, max_files_per_trigger)
+    current = sink.current().filter(F.col("donation_at").isNotNull())
+    return current.groupBy(F.window("donation_at", "1 hour").start.alias("window_start"), "campaign_id").agg(
+        F.count(F.lit(1)).alias("donations"), gifts.money_sum("donation_amount").alias("amount")
     )
-    query.awaitTermination()
-    current = totals.current()
-    if current is None:
-        return _hour_contributions(_staged_donations(tables.read("donations")).limit(0), 1)
-    return current.filter(F.col("donations") > 0)
 
 
 # -- movements ----------------------------------------------------------------------
@@ -211,8 +160,10 @@ def site_occupancy(spark: SparkSession, tables: Tables, state_dir: str, max_file
     versions = Changelog(VersionedTable(spark, state_dir + "/movements"), resolve)
     counts = Changelog(VersionedTable(spark, state_dir + "/counts"), summed(["sede_id"], "animals_present"))
 
-    def present(rows: DataFrame, sign: int) -> DataFrame:
-        status = moves.animal_status(moves.current_movements(rows))
+    def present(rows: DataFrame, ids: DataFrame, sign: int) -> DataFrame:
+        status = moves.animal_status(moves.current_movements(rows)).join(
+            ids, F.col("animal_id") == F.col("_a"), "left_semi"
+        )
         return status.filter(F.col("status") == "in_shelter").select(
             F.col("current_sede_id").alias("sede_id"), F.lit(sign).cast("bigint").alias("animals_present")
         )
@@ -220,6 +171,10 @@ def site_occupancy(spark: SparkSession, tables: Tables, state_dir: str, max_file
     def handle(batch: DataFrame, batch_id: int) -> None:
         staged = _staged_movements(batch)
         stored = versions.table.read()
+        # Each use reads the stored versions afresh, so no join below pairs a
+        # DataFrame with one derived from it.
+        stored_again = versions.table.read()
+        stored_third = versions.table.read()
         # Animals touched: those of the batch and those of stored versions of
         # the same movements (a re-sent movement may name another animal).
         ids = staged.select(normalize_id(F.col("animal_id")).alias("_a"))
@@ -228,12 +183,16 @@ def site_occupancy(spark: SparkSession, tables: Tables, state_dir: str, max_file
             ids = ids.unionByName(same_moves.select(normalize_id(F.col("animal_id")).alias("_a")))
         ids = ids.filter(F.col("_a").isNotNull()).distinct()
 
-        def of_touched(rows: DataFrame) -> DataFrame:
-            return rows.join(ids, normalize_id(F.col("animal_id")) == F.col("_a"), "left_semi")
+        # Every version of every movement that any version ties to a touched
+        # animal (a newer version may have lost its animal id).
+        def keys_of(rows: DataFrame) -> DataFrame:
+            return rows.join(ids, normalize_id(F.col("animal_id")) == F.col("_a"), "left_semi").select("movimiento_key")
 
-        before = of_touched(stored) if stored is not None else staged.limit(0)
-        after = before.unionByName(of_touched(staged))
-        delta = present(after, 1).unionByName(present(before, -1))
+        keys = keys_of(staged) if stored is None else keys_of(staged).unionByName(keys_of(stored_again))
+        keys = keys.distinct()
+        before = stored_third.join(keys, "movimiento_key", "left_semi") if stored is not None else staged.limit(0)
+        after = before.unionByName(staged.join(keys, "movimiento_key", "left_semi"))
+        delta = present(after, ids, 1).unionByName(present(before, ids, -1))
         counts.append(delta.groupBy("sede_id").agg(F.sum("animals_present").cast("bigint").alias("animals_present")), batch_id)
         versions.append(staged, batch_id)
 

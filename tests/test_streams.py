@@ -14,9 +14,9 @@ from patitas.streaming import jobs as streams
 
 @pytest.fixture(scope="module")
 def split_tables(spark, data_root, tmp_path_factory):
-    """The small tables, with movements and donations cut into 6 files each,
+    """The odd tables (nulls, repeats), with movements and donations cut into 6 files each,
     written in an order unrelated to their load stamps."""
-    src = os.path.join(data_root, "sf0.001")
+    src = os.path.join(data_root, "odd")
     out = str(tmp_path_factory.mktemp("split"))
     for name in ["adopters", "animales", "movimientos", "donations", "sedes", "zip_codes", "map_razas",
                  "map_especies_reglas", "visitas_medicas"]:
