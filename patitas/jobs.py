@@ -18,8 +18,7 @@ from patitas.operators import checks
 from patitas.operators.components import connected_components
 from patitas.operators.dedup import latest_per_key
 from patitas.operators.history import change_log, versions_at
-from patitas.operators.incremental import HighWaterMark, catch_up
-from patitas.operators.lookups import bounded_broadcast
+from patitas.operators.incremental import HighWaterMark
 from patitas.operators.store import VersionedTable
 from patitas.plans import donations as gifts
 from patitas.plans import history, marts, staging
@@ -27,7 +26,7 @@ from patitas.plans import movements as moves
 from patitas.plans.facts import DONATION_MARK, MOVEMENT_MARK, maintain_fact, movement_prefer
 from patitas.plans.warehouse import Warehouse
 from patitas.session import job_dir
-from patitas.sources.raw import RAW_COLUMNS, RAW_TABLES, Tables
+from patitas.sources.raw import RAW_TABLES, Tables
 
 AS_OF = dt.date(2026, 7, 1)
 PERIOD_START = dt.date(2024, 1, 1)
