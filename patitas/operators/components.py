@@ -42,25 +42,24 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def _is_star_forest(edges: DataFrame) -> bool:
+    """Whether every vertex points at one target only, and no target points anywhere."""
+    degree = edges.groupBy("u").agg(F.count("*").alias("n"))
+    ends = edges.select(F.col("v").alias("u")).distinct().withColumn("target", F.lit(True))
+    return degree.join(ends, "u", "left").filter((F.col("n") > 1) | F.col("target").isNotNull()).isEmpty()
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each vertex with the smallest vertex of its component.
 
     ``vertices`` has column ``id``; ``edges`` has ``u`` and ``v`` (same type).
-    Returns ``id`` and ``component``.
+    Returns ``id`` and ``component``. Rounds go on until nothing is left to link.
     """
     e = edges.select("u", "v").filter(F.col("u").isNotNull() & F.col("v").isNotNull() & (F.col("u") != F.col("v")))
-    e = e.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
-    e = _cut(e)
-    for _ in range(max_rounds):
+    e = _cut(e.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
+    # At the fixed point each component is one star around its smallest vertex.
+    while not _is_star_forest(e):
         e = _cut(_small_star(_large_star(e)))
-        # At the fixed point every edge points from a vertex to its component's
-        # minimum, and the edge set stops changing.
-        # The fixed point is one star per component: every vertex points at
-        # exactly one target, and no target points anywhere.
-        roots_only = e.join(e.select(F.col("u").alias("v")).distinct(), "v", "left_semi").isEmpty()
-        single = e.groupBy("u").count().filter(F.col("count") > 1).isEmpty()
-        if roots_only and single:
-            break
     labels = e.select(F.col("u").alias("id"), F.col("v").alias("component"))
     return (
         vertices.select("id")
