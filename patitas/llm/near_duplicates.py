@@ -27,16 +27,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patitas.llm.store import stored
-from patitas.llm.words import Words, forest, mix, runs, shingles, slices
+from patitas.llm.words import Words, forest, mix, runs, shingles, slices, text_bytes
 from patitas.operators.components import connected_components
 
 SHINGLE = 5
 SIMILARITY = 0.8
 TREES = 20
 TARGET_RECALL = 0.999
-#: Texts, and characters of text, that one block of a candidate group holds.
+#: Texts, and bytes of text, that one block of a candidate group holds.
 BLOCK_TEXTS = 1024
-BLOCK_CHARS = 8 << 20
+BLOCK_BYTES = 8 << 20
 
 
 def prefix_depth(similarity: float, trees: int, target: float, longest: int = 16) -> int:
@@ -69,7 +69,8 @@ def _signatures(batches: Iterator[pa.RecordBatch], trees: int, depth: int) -> It
     for b in slices(batches):
         keys = path_keys(b.column("text"), trees, depth)
         yield pa.RecordBatch.from_arrays(
-            [b.column("digest"), b.column("doc_id"), keys], names=["digest", "doc_id", "keys"]
+            [b.column("digest"), b.column("doc_id"), pa.array(np.diff(text_bytes(b.column("text"))[1])), keys],
+            names=["digest", "doc_id", "size", "keys"],
         )
 
 
@@ -112,8 +113,8 @@ def _verify(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa
         group, digests = group.take(keep), digests[keep]
         column = group["text"].combine_chunks()
         a, b = linked(column.chunk(0) if isinstance(column, pa.ChunkedArray) else column, similarity)
-        side, across = group["side"].to_numpy(), group["across"].to_numpy()[0]
-        if across:  # each side is compared with itself in a task of its own
+        side = group["side"].to_numpy()
+        if group["across"][0].as_py():  # two blocks; each is compared with itself in a task of its own
             other = side[a] != side[b]
             a, b = a[other], b[other]
         n, copies = len(digests), group["copies"].to_numpy()
@@ -144,19 +145,20 @@ def near_duplicate_classes(
     texts = docs.select("doc_id", "text", F.unhex(F.md5("text")).alias("digest")).filter("text is not null")
     signed = stored(
         texts.mapInArrow(
-            lambda it: _signatures(it, trees, depth), "digest binary, doc_id bigint, keys array<bigint>"
+            lambda it: _signatures(it, trees, depth), "digest binary, doc_id bigint, size bigint, keys array<bigint>"
         ),
         "signatures",
     ).filter(F.size("keys") > 0)
     # Two steps keep a text with very many copies out of any single task.
     classes = stored(
         signed.groupBy("digest", "doc_id")
-        .agg(F.count("*").alias("rows"), F.any_value("keys").alias("keys"))
+        .agg(F.count("*").alias("rows"), F.any_value("size").alias("size"), F.any_value("keys").alias("keys"))
         .groupBy("digest")
         .agg(
             F.sum("rows").alias("copies"),
             F.min("doc_id").alias("first_id"),
             F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "rows"))["rows"].alias("same_rows"),
+            F.any_value("size").alias("size"),
             F.any_value("keys").alias("keys"),
         ),
         "classes",
@@ -169,31 +171,24 @@ def near_duplicate_classes(
     candidates = connected_components(ends, meets).withColumnRenamed("id", "digest")
     candidates = stored(candidates.join(classes.drop("keys"), "digest"), "groups")
 
-    found = texts.withColumnRenamed("doc_id", "first_id").join(
-        candidates.select("digest", "first_id", "component", "copies"), ["digest", "first_id"]
+    blocks = candidates.groupBy("component").agg(
+        F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("size") / BLOCK_BYTES)).alias("blocks")
     )
-    blocks = (
-        found.groupBy("component")
-        .agg(F.count("*").alias("n"), F.sum(F.length("text")).alias("chars"))
-        .select("component", F.ceil(F.greatest(F.col("n") / BLOCK_TEXTS, F.col("chars") / BLOCK_CHARS)).alias("blocks"))
-    )
-    side = F.pmod(F.xxhash64("digest"), F.col("blocks"))
-    tasks = (
-        found.join(blocks, "component")
-        .withColumn("side", side)
+    dealt = (
+        candidates.join(blocks, "component")
+        .withColumn("side", F.pmod(F.xxhash64("digest"), F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
         .select(
-            F.xxhash64("component", F.least("side", "other"), F.greatest("side", "other")).alias("task"),
+            F.col("first_id").alias("doc_id"),
             "digest",
-            "text",
+            F.xxhash64("component", F.least("side", "other"), F.greatest("side", "other")).alias("task"),
             "copies",
             "side",
-            (F.col("side") != F.col("other")).alias("_"),
-            F.col("other"),
+            (F.col("side") != F.col("other")).alias("across"),
         )
     )
-    # In the task of blocks i < j both sides come together; "across" holds for all its rows.
-    tasks = tasks.select("task", "digest", "text", "copies", "side", (F.col("side") != F.col("other")).alias("across"))
+    # Candidates are a share of all texts, so texts are shuffled whatever their number.
+    tasks = texts.hint("merge").join(stored(dealt, "tasks"), ["doc_id", "digest"])
     links = stored(
         tasks.repartition("task")
         .sortWithinPartitions("task")

@@ -15,6 +15,11 @@ import pyarrow as pa
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 
+#: Separators for words of letters and digits only: all other ASCII bytes.
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+#: ASCII letters in lower case, other bytes unchanged.
+LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
+
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _STEP = 0xD6E8FEB86659FD93
 _powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
@@ -76,16 +81,17 @@ class Words:
 
     ``start`` and ``end`` are byte offsets into ``data``, ``first[d]`` is the
     number of the first word of document ``d`` (``first[-1]`` the word count).
+    ``space`` tells which bytes separate words.
     """
 
-    def __init__(self, column: pa.Array):
+    def __init__(self, column: pa.Array, space: np.ndarray = SPACE):
         self.data, self.offsets = text_bytes(column)
         data, at = self.data, self.offsets
         if not len(data):
             self.start = self.end = np.zeros(0, np.int64)
             self.first = np.zeros(len(at), np.int64)
             return
-        solid = ~SPACE[data]
+        solid = ~space[data]
         filled = at[1:] > at[:-1]
         before = np.zeros(len(data), bool)
         before[1:] = solid[:-1]
