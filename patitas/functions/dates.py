@@ -63,9 +63,15 @@ def repair_date(c: Column, as_of: str | dt.date) -> Column:
     )
 
 
+def whole_timestamp(c: Column) -> Column:
+    """Text as ``timestamp_ntz`` (a date alone is midnight); NULL for part of a date or a time with an offset."""
+    t = F.trim(c)
+    return F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d+)?)?$"), t.try_cast("timestamp_ntz"))
+
+
 def strict_timestamp(c: Column, what: str) -> Column:
-    """Text as ``timestamp_ntz`` (a date alone is midnight); fails on bad input."""
-    return strict(F.trim(c).try_cast("timestamp_ntz"), c, what)
+    """``whole_timestamp`` that fails on text it cannot read."""
+    return strict(whole_timestamp(c), c, what)
 
 
 def month_start(c: Column) -> Column:

@@ -83,20 +83,25 @@ class NightlyBuild:
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
-        return {r["t"]: [None if r["m"] is None else r["m"].isoformat(sep=" "), r["n"]] for r in out.collect()}
+        state = {r["t"]: [None if r["m"] is None else r["m"].isoformat(sep=" "), r["n"]] for r in out.collect()}
+        for seed in SEEDS:  # corrected mappings carry no load stamp, so their content counts
+            rows = self.raw.read(seed)
+            content = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)")).cast("string")
+            state[f"content of {seed}"] = list(rows.agg(content, F.count(F.lit(1))).first())
+        return state
 
     def run(self, now: dt.datetime) -> DataFrame:
         """Run the build; returns (table_name, rows) of every table written."""
         from patitas.plans.facts import DONATION_MARK, MOVEMENT_MARK, maintain_fact, movement_prefer
 
         state = self.table("reports", "build_state")
+        sources = {n: self.raw.raw(n) for n in RAW_TABLES}
+        # Sources go stale exactly when nothing new arrives, so this comes first.
+        self._publish("reports", "source_freshness", quality.freshness(sources, now))
         fingerprint = self._fingerprint()
         if state.meta.get("fingerprint") == fingerprint:
             return self.table("reports", "table_rows").read()
 
-        sources = {n: self.raw.raw(n) for n in RAW_TABLES}
-        self._publish("reports", "source_freshness", quality.freshness(sources, now))
-
         for seed in SEEDS:
             self._publish("reference", seed, self.raw.read(seed))
         breeds = self.table("reference", "map_razas").read()

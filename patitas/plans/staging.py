@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patitas.functions import dates, flags, geo, numbers, species, text
@@ -171,6 +171,12 @@ def parse_payload(raw: DataFrame) -> DataFrame:
     return raw.withColumn("_payload", F.when(F.trim(p) != "", F.parse_json(p)))
 
 
+def _budget_is_no_number(payload: Column) -> Column:
+    """Whether a campaign budget is given as anything but a JSON number or null."""
+    kind = F.schema_of_variant(F.try_variant_get(payload, "$.campaign.budget", "variant"))
+    return F.coalesce(~kind.rlike("^(VOID|(TINY|SMALL|BIG)?INT|DECIMAL|FLOAT|DOUBLE)"), F.lit(False))
+
+
 def stage_donations(raw: DataFrame, extra=()) -> DataFrame:
     """Flattened donation events with cleaned amount and payment method.
 
@@ -189,7 +195,9 @@ def stage_donations(raw: DataFrame, extra=()) -> DataFrame:
         text.upper_trim(F.variant_get(v, "$.metodo_pago", "string")).alias("payment_method"),
         F.variant_get(v, "$.campaign.campaign_id", "string").alias("campaign_id"),
         F.variant_get(v, "$.campaign.campaign_name", "string").alias("campaign_name"),
-        F.variant_get(v, "$.campaign.budget", "decimal(10,2)").alias("campaign_budget"),
+        F.when(_budget_is_no_number(v), F.raise_error(F.lit("campaign budget is not a number")).cast("decimal(10,2)"))
+        .otherwise(F.variant_get(v, "$.campaign.budget", "decimal(10,2)"))
+        .alias("campaign_budget"),
         *extra,
     )
 
@@ -198,21 +206,14 @@ def donation_problems(raw: DataFrame) -> DataFrame:
     """Rows that cannot be staged, with the first reason that applies."""
     p = F.col("payload_donacion")
     v = F.try_parse_json(p)
-    ts = F.trim(F.col("event_timestamp")).try_cast("timestamp_ntz")
+    ts = dates.whole_timestamp(F.col("event_timestamp"))
     is_object = F.schema_of_variant(v).startswith("OBJECT")
     amount_text = F.try_variant_get(v, "$.importe", "string")
-    budget = F.try_variant_get(v, "$.campaign.budget", "variant")
-    budget_type = F.schema_of_variant(budget)
-    budget_bad = budget.isNotNull() & (budget_type != "VOID") & ~(
-        budget_type.startswith("BIGINT") | budget_type.startswith("DECIMAL") | budget_type.startswith("DOUBLE")
-        | budget_type.startswith("INT") | budget_type.startswith("FLOAT") | budget_type.startswith("SMALLINT")
-        | budget_type.startswith("TINYINT")
-    )
     problem = (
         F.when(ts.isNull(), F.lit("bad_timestamp"))
         .when(p.isNull() | (F.trim(p) == "") | v.isNull() | ~F.coalesce(is_object, F.lit(False)), F.lit("bad_json"))
         .when(numbers.clean_money(amount_text).isNull(), F.lit("bad_amount"))
-        .when(budget_bad, F.lit("bad_budget"))
+        .when(_budget_is_no_number(v), F.lit("bad_budget"))
     )
     return raw.select("transaction_id", "_loaded_at", problem.alias("problem")).filter(F.col("problem").isNotNull())
 

@@ -52,22 +52,9 @@ def work_dir(spark: SparkSession) -> str:
     return path
 
 
-def _code_tag() -> str:
-    """Hash of this library's source, so state written by another version of
-    the code is never mistaken for this version's."""
-    import hashlib
-
-    root = os.path.dirname(os.path.abspath(__file__))
-    h = hashlib.sha1()
-    for folder, _, files in sorted(os.walk(root)):
-        for name in sorted(files):
-            if name.endswith(".py"):
-                with open(os.path.join(folder, name), "rb") as f:
-                    h.update(name.encode() + f.read())
-    return h.hexdigest()[:10]
-
-
-CODE_TAG = _code_tag()
+#: Version of the layout of stored state. Raise it when stored tables can no
+#: longer be read; any other change of the code goes on with the state it finds.
+LAYOUT = 1
 
 
 def job_dir(spark: SparkSession, job: str, *scope: str) -> str:
@@ -75,4 +62,4 @@ def job_dir(spark: SparkSession, job: str, *scope: str) -> str:
     import hashlib
 
     tag = hashlib.sha1("|".join(scope).encode()).hexdigest()[:12] if scope else "default"
-    return os.path.join(work_dir(spark), f"patitas-{CODE_TAG}", f"{job}-{tag}")
+    return os.path.join(work_dir(spark), f"patitas-v{LAYOUT}", f"{job}-{tag}")
