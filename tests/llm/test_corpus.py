@@ -246,3 +246,16 @@ def test_empty_tables(spark, documents):
     assert personal_data.mask_personal_data(none).count() == 0
     assert mixing.taken_words(none).count() == 0 and mixing.mixed_blocks(none).count() == 0
     assert language.identify_languages(none).count() == 0
+
+
+def test_samples_hold_the_smallest_hashes_of_each_class(spark):
+    from pyspark.sql import functions as F
+
+    from patitas.llm.folds import held_out, sample_per_class
+
+    rows = spark.range(20_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 100 == 0, "rare").otherwise("common").alias("c"))
+    hashes = {}
+    for r in rows.filter(~held_out()).select("doc_id", "c", F.xxhash64("doc_id").alias("h")).collect():
+        hashes.setdefault(r.c, []).append((r.h, r.doc_id))
+    want = {(i, c) for c, all_ in hashes.items() for _, i in sorted(all_)[:300]}
+    assert {(r.doc_id, r.c) for r in sample_per_class(rows, "c", 300).collect()} == want
