@@ -19,6 +19,7 @@ from patitas.operators.components import connected_components
 from patitas.operators.dedup import latest_per_key
 from patitas.operators.history import change_log, versions_at
 from patitas.operators.incremental import HighWaterMark
+from patitas.operators.loads import load_sizes
 from patitas.operators.store import VersionedTable
 from patitas.plans import donations as gifts
 from patitas.plans import history, marts, staging
@@ -26,7 +27,7 @@ from patitas.plans import movements as moves
 from patitas.plans.facts import DONATION_MARK, MOVEMENT_MARK, maintain_fact, movement_prefer
 from patitas.plans.warehouse import Warehouse
 from patitas.session import job_dir
-from patitas.sources.raw import RAW_TABLES, Tables
+from patitas.sources.raw import LOADED_AT, RAW_TABLES, Tables
 
 AS_OF = dt.date(2026, 7, 1)
 PERIOD_START = dt.date(2024, 1, 1)
@@ -113,67 +114,84 @@ def stage_postal_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def donation_payload_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Donation rows that cannot be staged, with the reason (quarantine)."""
-    return staging.donation_problems(Tables(spark, tables_dir).raw("donations"))
+    """Stored quarantine of donation rows that cannot be staged, with the reason.
+
+    All other rows are stored beside it, as they came and ready for staging.
+    """
+    raw = Tables(spark, tables_dir).raw("donations")
+    base = job_dir(spark, "donation_payload_validation", tables_dir)
+    loadable, quarantine = (VersionedTable(spark, f"{base}/{name}") for name in ("loadable", "quarantine"))
+    rows = raw.withColumn("problem", staging.donation_problem())
+    split = loadable.write_split(rows.withColumn("_failed", F.col("problem").isNotNull()), "_failed")
+    loadable.commit([split[False]] if False in split else [], raw.schema)
+    failed = [f"{loadable.root}/data/{split[True]}"] if True in split else []
+    quarantine.commit(failed, rows.schema)
+    return quarantine.read().select("transaction_id", "_loaded_at", "problem")
 
 
 # -- gold -----------------------------------------------------------------------
+def _published(spark: SparkSession, tables_dir: str, name: str, table: DataFrame) -> DataFrame:
+    """Replace the stored table ``name`` in one step and read it back."""
+    store = VersionedTable(spark, job_dir(spark, name, tables_dir))
+    store.overwrite(table)
+    return store.read()
+
+
 def dim_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _wh(spark, tables_dir).dim_users
+    return _published(spark, tables_dir, "dim_users", _wh(spark, tables_dir).dim_users)
 
 
 def dim_animals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _wh(spark, tables_dir).dim_animals
+    return _published(spark, tables_dir, "dim_animals", _wh(spark, tables_dir).dim_animals)
 
 
 def dim_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _wh(spark, tables_dir).dim_sites
+    return _published(spark, tables_dir, "dim_sites", _wh(spark, tables_dir).dim_sites)
 
 
 def dim_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _wh(spark, tables_dir).dim_campaigns
+    return _published(spark, tables_dir, "dim_campaigns", _wh(spark, tables_dir).dim_campaigns)
 
 
 def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calendar dimension covering every day from the earliest to the latest
     event date of movements, visits and donations."""
     wh = _wh(spark, tables_dir)
-    days = (
-        wh.stage_movements.select(F.to_date("fecha_evento").alias("d"))
-        .unionByName(wh.stage_visits.select(F.to_date("fecha_visita").alias("d")))
-        .unionByName(wh.stage_donations.select(F.col("donation_date").alias("d")))
-    )
-    first, last = days.agg(F.min("d"), F.max("d")).first()
-    if first is None:
-        return marts.dim_date(spark, dt.date(2000, 1, 1), dt.date(2000, 1, 1))
-    return marts.dim_date(spark, first, last + dt.timedelta(days=1))
+    return marts.calendar(wh.stage_movements, wh.stage_visits, wh.stage_donations)
 
 
 def fact_movements_initial(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _wh(spark, tables_dir).fact_movements_initial
+    return _published(spark, tables_dir, "fact_movements_initial", _wh(spark, tables_dir).fact_movements_initial)
 
 
 def fact_donations_initial(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _wh(spark, tables_dir).fact_donations_initial
+    return _published(spark, tables_dir, "fact_donations_initial", _wh(spark, tables_dir).fact_donations_initial)
+
+
+def _loads(spark: SparkSession, tables_dir: str, name: str) -> dict[str, int]:
+    return load_sizes(Tables(spark, tables_dir).raw(name), LOADED_AT)
 
 
 def fact_movements_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Movements fact maintained load by load with a strict event-time mark."""
     store = VersionedTable(spark, job_dir(spark, "fact_movements_incremental", tables_dir))
-    return maintain_fact(store, _wh(spark, tables_dir).movement_runs(), "movimiento_key", MOVEMENT_MARK, movement_prefer())
+    return maintain_fact(store, _wh(spark, tables_dir).movement_runs(), "movimiento_key", MOVEMENT_MARK, movement_prefer(),
+                         loads=_loads(spark, tables_dir, "movimientos"))
 
 
 def fact_movements_lookback(spark: SparkSession, tables_dir: str, lookback: str = "7 days") -> DataFrame:
     """Movements fact with a lookback on the mark, so late rows still load."""
     store = VersionedTable(spark, job_dir(spark, "fact_movements_lookback", tables_dir))
     mark = HighWaterMark("fecha_evento", lookback=lookback)
-    return maintain_fact(store, _wh(spark, tables_dir).movement_runs(), "movimiento_key", mark, movement_prefer())
+    return maintain_fact(store, _wh(spark, tables_dir).movement_runs(), "movimiento_key", mark, movement_prefer(),
+                         loads=_loads(spark, tables_dir, "movimientos"))
 
 
 def fact_donations_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Donations fact maintained load by load with a strict day-grain mark."""
     store = VersionedTable(spark, job_dir(spark, "fact_donations_incremental", tables_dir))
-    return maintain_fact(store, _wh(spark, tables_dir).donation_runs(), "donation_key", DONATION_MARK)
+    return maintain_fact(store, _wh(spark, tables_dir).donation_runs(), "donation_key", DONATION_MARK,
+                         loads=_loads(spark, tables_dir, "donations"))
 
 
 def late_movements_missed(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,10 +21,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from patitas.operators.lookups import bounded_broadcast
+
 
 class SchemaMismatch(ValueError):
     """An incremental batch whose columns differ from the stored target's."""
@@ -95,12 +97,11 @@ class HighWaterMark:
         return self.target_col or self.event_col
 
 
-def kept_rows(later: DataFrame, base_mark, mark: HighWaterMark, run_col: str) -> DataFrame:
-    """Rows of ``later`` runs that pass the mark in force before their run.
+def _with_marks(later: DataFrame, base_mark, mark: HighWaterMark, run_col: str) -> DataFrame:
+    """Rows of ``later`` runs with ``_mark``, the greatest event value before their run.
 
-    The mark before a run is the greatest of ``base_mark`` and the event
-    maxima of the earlier runs. The runs table has one row per load (one per
-    night), so broadcasting it is bounded by the calendar, not the data.
+    It is the greatest of ``base_mark`` and the event maxima of the earlier
+    runs. The runs table has one row per load, so it is small as a rule.
     """
     per_run = later.groupBy(run_col).agg(F.max(mark.event_col).alias("_run_max"))
     before = Window.orderBy(run_col).rowsBetween(Window.unboundedPreceding, -1)
@@ -108,10 +109,40 @@ def kept_rows(later: DataFrame, base_mark, mark: HighWaterMark, run_col: str) ->
         run_col,
         F.greatest(_typed_literal(base_mark, later.schema[mark.event_col].dataType), F.max("_run_max").over(before)).alias("_mark"),
     )
+    return later.join(bounded_broadcast(per_run), run_col)
+
+
+def _passes(mark: HighWaterMark) -> Column:
     threshold = F.col("_mark")
     if mark.lookback:
         threshold = threshold - F.expr(f"INTERVAL {mark.lookback}")
-    return later.join(F.broadcast(per_run), run_col).filter(F.col(mark.event_col) > threshold).drop("_mark")
+    return F.col(mark.event_col) > threshold
+
+
+def kept_rows(later: DataFrame, base_mark, mark: HighWaterMark, run_col: str) -> DataFrame:
+    """Rows of ``later`` runs that pass the mark in force before their run."""
+    return _with_marks(later, base_mark, mark, run_col).filter(_passes(mark)).drop("_mark")
+
+
+def first_fall(base: DataFrame, later: DataFrame, base_mark, key: str, mark: HighWaterMark, run_col: str, prefer: Sequence = ()):
+    """The first run that replaces a row with the greatest event value by an earlier one, or None.
+
+    Only a lookback lets such rows pass. After that run the mark may be lower
+    than the running maximum, so the runs behind it need a look at the target.
+    """
+    kept = _with_marks(later, base_mark, mark, run_col).filter(_passes(mark))
+    order = [*prefer, *[F.col(c).asc_nulls_first() for c in later.columns]]
+    event = F.col(mark.event_col)
+    taken = (
+        kept.withColumn("_rank", F.row_number().over(Window.partitionBy(key, run_col).orderBy(*order)))
+        .filter("_rank = 1")
+        .select(F.col(key).alias("_key"), run_col, "_mark", event.alias("_event"))
+        .withColumn("_before", F.lag("_event").over(Window.partitionBy("_key").orderBy(run_col)))
+    )
+    stored = base.groupBy(F.col(key).alias("_key")).agg(F.max(mark.stored_col).alias("_stored"))
+    before = F.coalesce("_before", "_stored")
+    falls = taken.join(stored, "_key", "left").filter((before > F.col("_event")) & (before >= F.col("_mark")))
+    return falls.agg(F.min(run_col)).first()[0]
 
 
 def latest_winners(kept: DataFrame, key: str, run_col: str, prefer: Sequence = ()) -> DataFrame:

@@ -23,6 +23,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patitas.operators.loads import load_sizes, must_rebuild
 from patitas.operators.store import VersionedTable
 from patitas.plans import history, marts, quality, staging
 from patitas.sources.raw import LOADED_AT, RAW_TABLES, Tables
@@ -45,13 +46,11 @@ REPORT_ORDER = [
 
 
 class NightlyBuild:
-    def __init__(self, spark: SparkSession, tables_dir: str, base: str, as_of: dt.date = staging.DEFAULT_AS_OF,
-                 calendar_start: dt.date = dt.date(2024, 1, 1)):
+    def __init__(self, spark: SparkSession, tables_dir: str, base: str, as_of: dt.date = staging.DEFAULT_AS_OF):
         self.spark = spark
         self.raw = Tables(spark, tables_dir)
         self.base = base.rstrip("/")
         self.as_of = as_of
-        self.calendar_start = calendar_start
 
     def table(self, layer: str, name: str) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.base}/{layer}/{name}")
@@ -65,16 +64,19 @@ class NightlyBuild:
         """Stage only loads newer than the last stored one and append them.
 
         Staging these tables is row by row, so earlier loads never change and
-        the table grows by one part per build instead of being rewritten.
+        the table grows by one part per build instead of being rewritten. Only
+        late rows in an applied load make it start anew.
         """
         t = self.table("silver", name)
-        applied = t.meta.get("applied_through")
+        found = load_sizes(raw, LOADED_AT)
+        meta = {} if must_rebuild(found, t.meta) else t.meta
+        applied = meta.get("applied_through")
         new = raw if applied is None else raw.filter(F.col(LOADED_AT) > F.lit(applied).cast("timestamp_ntz"))
-        newest = new.agg(F.max(LOADED_AT)).first()[0]
-        if newest is not None:
+        newest = max(found, default="")
+        if newest > (applied or ""):
             staged = stage(new)
-            parts = t.parts() + [t.write_part(staged)]
-            t.commit(parts, staged.schema, {"applied_through": newest.isoformat(sep=" ")})
+            parts = (t.parts() if meta else []) + [t.write_part(staged)]
+            t.commit(parts, staged.schema, {"applied_through": newest, "loads": {**meta.get("loads", {}), **found}})
         return t.read()
 
     def _fingerprint(self) -> dict:
@@ -139,16 +141,20 @@ class NightlyBuild:
             "dim_animals": marts.dim_animals(stored_silver["stage_animals"]),
             "dim_sites": marts.dim_sites(stored_silver["stage_sites"]),
             "dim_campaigns": marts.dim_campaigns(stored_silver["stage_donations"].drop(LOADED_AT)),
-            "dim_date": marts.dim_date(self.spark, self.calendar_start, now.date()),
+            "dim_date": marts.calendar(
+                stored_silver["stage_movements"], stored_silver["stage_visits"], stored_silver["stage_donations"]
+            ),
         }
         stored_gold = {n: self._publish("gold", n, df) for n, df in gold.items()}
 
         moves = stored_silver["stage_movements"].withColumnRenamed(LOADED_AT, "_run")
         move_runs = marts.key_movements(moves, stored_gold["dim_animals"], stored_gold["dim_users"], stored_gold["dim_sites"], extra=["_run"])
-        fact_m = maintain_fact(self.table("gold", "fact_movements"), move_runs, "movimiento_key", MOVEMENT_MARK, movement_prefer())
+        fact_m = maintain_fact(self.table("gold", "fact_movements"), move_runs, "movimiento_key", MOVEMENT_MARK, movement_prefer(),
+                               loads=load_sizes(sources["movimientos"], LOADED_AT))
         gifts = stored_silver["stage_donations"].withColumnRenamed(LOADED_AT, "_run")
         gift_runs = marts.key_donations(gifts, stored_gold["dim_users"], extra=["_run"])
-        fact_d = maintain_fact(self.table("gold", "fact_donations"), gift_runs, "donation_key", DONATION_MARK)
+        fact_d = maintain_fact(self.table("gold", "fact_donations"), gift_runs, "donation_key", DONATION_MARK,
+                               loads=load_sizes(sources["donations"], LOADED_AT))
 
         all_tables = {**hist, **stored_silver, **stored_gold, "fact_movements": fact_m, "fact_donations": fact_d}
         checked = {**stored_silver, **stored_gold, "fact_movements": fact_m, "fact_donations": fact_d}

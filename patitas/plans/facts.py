@@ -6,7 +6,16 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patitas.operators.incremental import HighWaterMark, guard_schema, kept_rows, latest_winners, split_first_run, upsert
+from patitas.operators.incremental import (
+    HighWaterMark,
+    first_fall,
+    guard_schema,
+    kept_rows,
+    latest_winners,
+    split_first_run,
+    upsert,
+)
+from patitas.operators.loads import load_sizes, must_rebuild
 from patitas.operators.store import VersionedTable
 
 MOVEMENT_MARK = HighWaterMark("fecha_evento")
@@ -37,13 +46,32 @@ def _write_months(store: VersionedTable, rows: DataFrame, mark: HighWaterMark) -
     return parts, maxima
 
 
-def _commit_batch(store: VersionedTable, batch: DataFrame, key: str, mark: HighWaterMark, prefer, last_run) -> None:
-    """Apply one batch of runs, rewriting only the months it touches."""
-    meta = store.meta
+def _commit_batch(
+    store: VersionedTable, batch: DataFrame, key: str, mark: HighWaterMark, prefer, last_run: str, loads: dict, meta: dict
+) -> str:
+    """Apply one batch of runs, rewriting only the months it touches; returns the last run applied.
+
+    ``meta`` is the state to go on from (empty for a new table), ``loads`` the
+    sizes of all runs. A batch ends early where a lookback lets the mark fall.
+    """
     months: dict = dict(meta.get("months", {}))
     maxima: dict = dict(meta.get("month_max", {}))
     cols = [c for c in batch.columns if c != "_run"]
     schema = store.schema()
+
+    def progress() -> dict:
+        applied = {run: n for run, n in loads.items() if run <= last_run}
+        return {"applied_through": last_run, "loads": {**meta.get("loads", {}), **applied}}
+
+    def winners_of(later: DataFrame, base: DataFrame) -> DataFrame:
+        nonlocal last_run
+        kept = kept_rows(later, base_mark, mark, "_run")
+        fall = first_fall(base, later, base_mark, key, mark, "_run", prefer) if mark.lookback else None
+        if fall is not None:
+            last_run = fall.isoformat(sep=" ")
+            kept = kept.filter(F.col("_run") <= F.lit(last_run).cast(later.schema["_run"].dataType))
+        return latest_winners(kept, key, "_run", prefer)
+
     if schema is not None:
         guard_schema(schema, batch.drop("_run").schema)
     if not months:
@@ -51,18 +79,18 @@ def _commit_batch(store: VersionedTable, batch: DataFrame, key: str, mark: HighW
         if base_mark is None:
             new_rows = base
         else:
-            new_rows = upsert(base, latest_winners(kept_rows(later, base_mark, mark, "_run"), key, "_run", prefer), key)
+            new_rows = upsert(base, winners_of(later, base), key)
         touched = set()
     else:
         marks = [v for v in maxima.values() if v is not None]
         if not marks:
             # A stored target without any event value has a NULL mark, which
             # no row passes: the runs change nothing.
-            store.commit(list(months.values()), schema, {**meta, "applied_through": last_run})
-            return
+            store.commit(list(months.values()), schema, {**meta, **progress()})
+            return last_run
         base_mark = max(marks)
-        winners = latest_winners(kept_rows(batch, base_mark, mark, "_run"), key, "_run", prefer)
         stored = store.read()
+        winners = winners_of(batch, stored)
         # Months to rewrite: those of the winners and those where a replaced
         # key is stored now (a two-column scan, and at most one row per month
         # reaches the driver).
@@ -82,11 +110,18 @@ def _commit_batch(store: VersionedTable, batch: DataFrame, key: str, mark: HighW
         kept_max.update(new_max)
     out_schema = schema if schema is not None else batch.drop("_run").schema
     store.commit(list(kept_months.values()), out_schema,
-                 {"applied_through": last_run, "months": kept_months, "month_max": kept_max})
+                 {**progress(), "months": kept_months, "month_max": kept_max})
+    return last_run
 
 
 def maintain_fact(
-    store: VersionedTable, runs: DataFrame, key: str, mark: HighWaterMark, prefer=(), max_runs_per_commit: int | None = None
+    store: VersionedTable,
+    runs: DataFrame,
+    key: str,
+    mark: HighWaterMark,
+    prefer=(),
+    max_runs_per_commit: int | None = None,
+    loads: dict[str, int] | None = None,
 ) -> DataFrame:
     """Apply every run newer than the store's last applied one, then read it.
 
@@ -97,15 +132,18 @@ def maintain_fact(
     publishes the new month list atomically with the last run it applied. A
     job stopped at any point resumes at the first unapplied run and never
     applies one twice.
+
+    If an applied run has grown since, the fact is built anew. ``loads`` gives
+    the size of each run at its source, where lookups may change the number of
+    rows in ``runs``.
     """
     run_type = runs.schema["_run"].dataType
-    applied = store.meta.get("applied_through")
-    pending = runs if applied is None else runs.filter(F.col("_run") > F.lit(applied).cast(run_type))
-    # One stamp per load (one per night): a calendar-bounded list, read once.
-    stamps = sorted(r[0] for r in pending.select("_run").distinct().collect() if r[0] is not None)
+    loads = {s: n for s, n in (loads or load_sizes(runs, "_run")).items() if s}
+    meta = {} if must_rebuild(loads, store.meta) else store.meta
+    stamps = sorted(s for s in loads if s > meta.get("applied_through", ""))
     step = max_runs_per_commit or len(stamps) or 1
-    for i in range(0, len(stamps), step):
-        first, last = stamps[i].isoformat(sep=" "), stamps[min(i + step, len(stamps)) - 1].isoformat(sep=" ")
+    while stamps:
+        first, last = stamps[0], stamps[:step][-1]
         # The batch feeds several steps (first-run split, marks, winners, the
         # write); keeping it once avoids recomputing its lineage (staging and
         # dimension lookups) for each. Lost blocks are recomputed, not lost.
@@ -113,8 +151,9 @@ def maintain_fact(
             (F.col("_run") >= F.lit(first).cast(run_type)) & (F.col("_run") <= F.lit(last).cast(run_type))
         ).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            _commit_batch(store, batch, key, mark, prefer, last)
+            last = _commit_batch(store, batch, key, mark, prefer, last, loads, meta)
         finally:
             batch.unpersist()
+        meta, stamps = store.meta, [s for s in stamps if s > last]
     out = store.read()
     return out if out is not None else runs.drop("_run").limit(0)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patitas.functions.keys import surrogate_key
+from patitas.operators.loads import load_sizes, must_rebuild
 from patitas.operators.history import VALID_FROM, VALID_TO, history_versions
 from patitas.operators.store import VersionedTable
 from patitas.sources.raw import LOADED_AT, RAW_COLUMNS
@@ -90,8 +91,9 @@ class StoredHistory:
 
     Closed versions never change, so each apply appends one part of newly
     closed versions and replaces only the part of open versions. The manifest
-    records the last applied load: rerunning skips applied loads, and a job
-    stopped midway resumes from the last published state.
+    records the applied loads: rerunning skips them, and a job stopped midway
+    resumes from the last published state. If an applied load has grown since,
+    the history is built anew.
     """
 
     def __init__(self, table: VersionedTable, spec: HistorySpec):
@@ -105,12 +107,15 @@ class StoredHistory:
         """Apply every load of ``raw`` newer than the last applied one."""
         spec = self.spec
         meta = self.table.meta
+        found = load_sizes(raw, LOADED_AT)
+        if must_rebuild(found, meta):
+            meta = {}
         applied = meta.get("applied_through")
         rows = spec.keyed(raw)
         if applied is not None:
             rows = rows.filter(F.col(LOADED_AT) > F.lit(applied).cast("timestamp_ntz"))
-        newest = rows.agg(F.max(LOADED_AT)).first()[0]
-        if newest is None:
+        newest = max(found, default="")
+        if newest <= (applied or ""):
             return {"applied_through": applied, "changed": False}
         prior = None
         if meta.get("open_part"):
@@ -123,7 +128,8 @@ class StoredHistory:
         open_part = split.get(True)
         parts = closed + ([open_part] if open_part else [])
         new_meta = {
-            "applied_through": newest.isoformat(sep=" "),
+            "applied_through": newest,
+            "loads": {**meta.get("loads", {}), **found},
             "closed_parts": closed,
             "open_part": open_part,
         }

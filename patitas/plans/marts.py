@@ -117,12 +117,19 @@ def dim_campaigns(donations: DataFrame) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
-    """One row per day in [start, end) with calendar attributes."""
+    """One row per day in [start, end) with calendar attributes.
+
+    Weeks start on Sunday, ISO weeks on Monday; the week of 1 January is week 1.
+    """
     days = max((end - start).days, 0)
     d = F.col("date_day")
     base = spark.range(days).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("date_day"))
-    week_start = F.date_sub(d, F.dayofweek(d) - 1)
-    iso_week_start = F.date_sub(d, F.weekday(d))
+    year_ago = F.add_months(d, -12)
+    sunday = lambda c: F.date_sub(c, F.dayofweek(c) - 1)
+    monday = lambda c: F.date_sub(c, F.weekday(c))
+    week = lambda c: (F.datediff(sunday(c), sunday(F.trunc(c, "year"))) / 7 + 1).cast("int")
+    week_start = sunday(d)
+    iso_week_start = monday(d)
     return base.select(
         d,
         F.date_sub(d, 1).alias("prior_date_day"),
@@ -135,18 +142,25 @@ def dim_date(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
         F.date_format(d, "EEE").alias("day_of_week_name_short"),
         F.dayofmonth(d).alias("day_of_month"),
         F.dayofyear(d).alias("day_of_year"),
+        week(d).alias("week_of_year"),
         week_start.alias("week_start_date"),
         F.date_add(week_start, 6).alias("week_end_date"),
-        F.date_sub(F.add_months(d, -12), F.dayofweek(F.add_months(d, -12)) - 1).alias("prior_year_week_start_date"),
+        week(year_ago).alias("prior_year_week_of_year"),
+        sunday(year_ago).alias("prior_year_week_start_date"),
+        F.date_add(sunday(year_ago), 6).alias("prior_year_week_end_date"),
         F.weekofyear(d).alias("iso_week_of_year"),
         iso_week_start.alias("iso_week_start_date"),
         F.date_add(iso_week_start, 6).alias("iso_week_end_date"),
+        F.weekofyear(year_ago).alias("prior_year_iso_week_of_year"),
+        monday(year_ago).alias("prior_year_iso_week_start_date"),
+        F.date_add(monday(year_ago), 6).alias("prior_year_iso_week_end_date"),
         F.month(d).alias("month_of_year"),
         F.date_format(d, "MMMM").alias("month_name"),
         F.date_format(d, "MMM").alias("month_name_short"),
         F.trunc(d, "month").alias("month_start_date"),
         F.last_day(d).alias("month_end_date"),
-        F.trunc(F.add_months(d, -12), "month").alias("prior_year_month_start_date"),
+        F.trunc(year_ago, "month").alias("prior_year_month_start_date"),
+        F.last_day(year_ago).alias("prior_year_month_end_date"),
         F.quarter(d).alias("quarter_of_year"),
         F.trunc(d, "quarter").alias("quarter_start_date"),
         F.date_sub(F.add_months(F.trunc(d, "quarter"), 3), 1).alias("quarter_end_date"),
@@ -156,6 +170,19 @@ def dim_date(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
     )
 
 
+def calendar(movements: DataFrame, visits: DataFrame, donations: DataFrame) -> DataFrame:
+    """``dim_date`` from the earliest to the latest day with a movement, visit or donation."""
+    days = (
+        movements.select(F.to_date("fecha_evento").alias("d"))
+        .unionByName(visits.select(F.to_date("fecha_visita").alias("d")))
+        .unionByName(donations.select(F.col("donation_date").alias("d")))
+    )
+    first, last = days.agg(F.min("d"), F.max("d")).first()
+    if first is None:
+        first, last = dt.date(2000, 1, 1), dt.date(1999, 12, 31)
+    return dim_date(movements.sparkSession, first, last + dt.timedelta(days=1))
+
+
 MOVEMENT_FACT_COLUMNS = [
     "movimiento_key", "dim_animal_key", "dim_usuario_key", "dim_sede_key", "dim_fecha_key",
     "natural_movimiento_id", "tipo_evento", "metodo_evento", "coste_operacion", "fecha_evento",

@@ -202,20 +202,24 @@ def stage_donations(raw: DataFrame, extra=()) -> DataFrame:
     )
 
 
-def donation_problems(raw: DataFrame) -> DataFrame:
-    """Rows that cannot be staged, with the first reason that applies."""
+def donation_problem() -> Column:
+    """Why a raw donation cannot be staged: the first reason that applies, or NULL."""
     p = F.col("payload_donacion")
     v = F.try_parse_json(p)
     ts = dates.whole_timestamp(F.col("event_timestamp"))
     is_object = F.schema_of_variant(v).startswith("OBJECT")
     amount_text = F.try_variant_get(v, "$.importe", "string")
-    problem = (
+    return (
         F.when(ts.isNull(), F.lit("bad_timestamp"))
         .when(p.isNull() | (F.trim(p) == "") | v.isNull() | ~F.coalesce(is_object, F.lit(False)), F.lit("bad_json"))
         .when(numbers.clean_money(amount_text).isNull(), F.lit("bad_amount"))
         .when(_budget_is_no_number(v), F.lit("bad_budget"))
     )
-    return raw.select("transaction_id", "_loaded_at", problem.alias("problem")).filter(F.col("problem").isNotNull())
+
+
+def donation_problems(raw: DataFrame) -> DataFrame:
+    """Rows that cannot be staged, with the reason."""
+    return raw.select("transaction_id", "_loaded_at", donation_problem().alias("problem")).filter(F.col("problem").isNotNull())
 
 
 # -- movements --------------------------------------------------------------

@@ -5,7 +5,8 @@ with its batch id. ``foreachBatch`` may replay a batch after a restart; a
 batch id already published is skipped, so every row counts exactly once. The
 current state is resolved on read — newest version per key, or the sum of
 additive counts — so it does not depend on arrival order or on how the stream
-was cut into batches. Parts are compacted into one once they pile up.
+was cut into batches. New parts are merged once they pile up; merged parts are
+left alone, so no batch rewrites the whole table.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from patitas.operators.dedup import latest_per_key
 from patitas.operators.store import VersionedTable
 
-COMPACT_AFTER_PARTS = 64
+MERGE_PARTS = 64
 
 
 class Changelog:
@@ -34,10 +35,11 @@ class Changelog:
         schema = batch.schema
         if not batch.isEmpty():
             parts.append(self.table.write_part(batch))
-        if len(parts) > COMPACT_AFTER_PARTS:
-            compacted = self.table.write_part(self.resolve(self.table.read(parts)))
-            parts = [compacted]
-        self.table.commit(parts, schema, {"last_batch_id": batch_id})
+        merged = meta.get("merged_parts", 0)  # they come first
+        if len(parts) - merged > MERGE_PARTS:
+            parts = parts[:merged] + [self.table.write_part(self.resolve(self.table.read(parts[merged:])))]
+            merged += 1
+        self.table.commit(parts, schema, {"last_batch_id": batch_id, "merged_parts": merged})
 
     def current(self) -> DataFrame | None:
         data = self.table.read()
