@@ -190,8 +190,8 @@ def daily_presence(current: DataFrame, first_day: dt.date, last_day: dt.date) ->
     """Animals present per site at the end of each day in [first_day, last_day].
 
     Each animal's last row of a day sets its state (a site, or out) until its
-    next movement day. The state intervals are turned into day rows with
-    ``sequence``: only the output rows are generated, no site-by-day grid.
+    next movement day. Arrivals and departures are summed per site and day, and
+    a running sum over each site's days gives the level until the next change.
     """
     w = _by_animal()
     rows = current.select("animal_id", "animal_seq", "sede_id", "tipo_evento", F.to_date("fecha_evento").alias("day"))
@@ -206,8 +206,14 @@ def daily_presence(current: DataFrame, first_day: dt.date, last_day: dt.date) ->
     start = F.greatest(F.col("day"), F.lit(first_day))
     end = F.least(F.coalesce(F.date_sub("_next", 1), F.lit(last_day)), F.lit(last_day))
     spans = states.select("sede_id", "animal_id", start.alias("_from"), end.alias("_to")).filter(F.col("_from") <= F.col("_to"))
-    days = spans.select("sede_id", F.explode(F.sequence("_from", "_to")).alias("day"))
-    return days.groupBy("sede_id", "day").agg(F.count(F.lit(1)).alias("animals_present"))
+    came = F.struct(F.col("_from").alias("day"), F.lit(1).alias("by"))
+    left = F.struct(F.date_add("_to", 1).alias("day"), F.lit(-1).alias("by"))
+    changes = spans.select("sede_id", F.explode(F.array(came, left)).alias("c")).groupBy("sede_id", "c.day").agg(F.sum("c.by").alias("by"))
+    site = Window.partitionBy("sede_id").orderBy("day")
+    levels = changes.select(
+        "sede_id", F.col("day").alias("_from"), F.sum("by").over(site).alias("animals_present"), F.lead("day").over(site).alias("_next")
+    ).filter("animals_present > 0")
+    return levels.select("sede_id", F.explode(F.sequence("_from", F.date_sub("_next", 1))).alias("day"), "animals_present")
 
 
 def monthly_site_workload(current: DataFrame, visits: DataFrame) -> DataFrame:
