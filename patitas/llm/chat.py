@@ -29,12 +29,14 @@ _REST = r"(\||/?s>|/?INST\]|/?SYS>>)"
 
 def escape(text: Column) -> Column:
     """Guard control strings, so that none is left in the text."""
-    return F.regexp_replace(text, r"([<\[])(\\*)" + _REST, r"$1\\$2$3")
+    guarded = F.regexp_replace(text, r"([<\[])(\\*)" + _REST, r"$1\\$2$3")
+    return F.when(F.contains(text, F.lit("<")) | F.contains(text, F.lit("[")), guarded).otherwise(text)
 
 
 def unescape(text: Column) -> Column:
     """Undo ``escape``."""
-    return F.regexp_replace(text, r"([<\[])\\(\\*)" + _REST, "$1$2$3")
+    plain = F.regexp_replace(text, r"([<\[])\\(\\*)" + _REST, "$1$2$3")
+    return F.when(F.contains(text, F.lit("\\")), plain).otherwise(text)
 
 
 def format_conversations(turns: DataFrame) -> DataFrame:
