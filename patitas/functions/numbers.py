@@ -56,3 +56,13 @@ def strict_integer(c: Column, what: str) -> Column:
     """Integer text as ``bigint``, failing the job on anything else."""
     t = F.trim(c)
     return strict(F.when(t.rlike(PLAIN_INTEGER), t.try_cast("bigint")), c, what)
+
+
+def zero() -> Column:
+    """0.00 as decimal(20,2), the type of widened money sums."""
+    return F.lit(0).cast("decimal(20,2)")
+
+
+def money_sum(c: str) -> Column:
+    """Sum of a decimal(10,2) column widened to (20,2); 0.00 when all NULL."""
+    return F.coalesce(F.sum(c).cast("decimal(20,2)"), zero())

@@ -438,6 +438,17 @@ def site_daily_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return moves.daily_presence(_wh(spark, tables_dir).current_movements, PERIOD_START, PERIOD_END)
 
 
+def site_capacity_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sites that held more animals than their capacity on any day."""
+    return moves.capacity_alerts(site_daily_occupancy(spark, tables_dir), _wh(spark, tables_dir).dim_sites)
+
+
+def stay_cost_of_care(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each shelter stay cost: its movements and the veterinary visits made during it."""
+    wh = _wh(spark, tables_dir)
+    return moves.stay_cost_of_care(moves.costed_stays(wh.current_movements), wh.stage_visits)
+
+
 def site_monthly_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = _wh(spark, tables_dir)
     return moves.monthly_site_workload(wh.current_movements, wh.stage_visits)
@@ -530,6 +541,17 @@ def current_donations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _wh(spark, tables_dir).current_donations
 
 
+def donor_state_at_gift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every donation with the donor's type and membership at the time of the gift."""
+    wh = _wh(spark, tables_dir)
+    return gifts.donor_state_at_gift(wh.donation_versions, wh.users_history)
+
+
+def donations_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly audit of the stored donations fact against the source's current gifts."""
+    return gifts.reconcile(_wh(spark, tables_dir).donation_versions, fact_donations_incremental(spark, tables_dir))
+
+
 def campaign_roi(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Money raised per campaign against its budget."""
     wh = _wh(spark, tables_dir)

@@ -13,24 +13,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from patitas.functions import flags, text
 from patitas.functions.dates import month_start
 from patitas.functions.keys import surrogate_key
+from patitas.functions.numbers import money_sum, zero
 from patitas.operators.dedup import latest_per_key
 from patitas.operators.lookups import lookup
 from patitas.operators.sketches import approx_distinct
 from patitas.plans.marts import UNKNOWN_USER_KEY
 
 
-def zero() -> F.Column:
-    """0.00 as decimal(20,2), the type of widened money sums."""
-    return F.lit(0).cast("decimal(20,2)")
-
-
-def money_sum(c: str) -> F.Column:
-    """Sum of a decimal(10,2) column widened to (20,2); 0.00 when all NULL."""
-    return F.coalesce(F.sum(c).cast("decimal(20,2)"), zero())
-
-
 def current_versions(staged_with_load: DataFrame) -> DataFrame:
     """One current version per donation (newest load, then newest event),
     with its hashed campaign key; reports that need no donor key start here."""
@@ -57,6 +49,56 @@ def current_donations(staged_with_load: DataFrame, users: DataFrame) -> DataFram
     )
 
 
+def donor_state_at_gift(gifts: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each gift with the donor's type and membership as they stood when it was made.
+
+    ``versions`` is the type-2 history of people. Of several versions valid at
+    the time, which a renamed person can have, the newest counts.
+    """
+    state = versions.select(
+        "id_usuario", "user_key", "valid_from", "valid_to",
+        text.upper_trim(F.col("tipo_usuario")).alias("tipo_usuario"), flags.parse_boolean(F.col("es_socio")).alias("es_socio"),
+    )
+    # Anonymous gifts get a key of their own that no person has, so they don't meet in one task.
+    donor = F.coalesce("user_id", F.concat(F.lit("\u0000"), "donation_key"))
+    at = F.col("donation_at")
+    valid = (F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at))
+    gifts = gifts.select("donation_key", "user_id", "donation_at", "donation_amount", donor.alias("_donor"))
+    joined = gifts.join(state, (F.col("_donor") == F.col("id_usuario")) & valid, "left")
+    newest = latest_per_key(joined, ["donation_key"], [F.col("valid_from").desc_nulls_last(), F.col("user_key")])
+    return newest.select(
+        "donation_key", "user_id", "donation_at", "donation_amount", "tipo_usuario", "es_socio", F.col("valid_from").alias("state_since")
+    )
+
+
+def reconcile(source: DataFrame, stored: DataFrame) -> DataFrame:
+    """Month by month, the source's current gifts against the rows of the stored fact, in number and money."""
+    rows = stored.select("donation_key", "fecha_key", "importe").distinct().withColumn("_stored", F.lit(True))
+    same = F.col("fecha_key").eqNullSafe(F.col("donation_date")) & F.col("importe").eqNullSafe(F.col("donation_amount"))
+    gifts = (
+        source.select("donation_key", "donation_date", "donation_amount").join(rows, "donation_key", "left")
+        .groupBy("donation_key", "donation_date", "donation_amount")
+        .agg(F.bool_or("_stored").isNull().alias("missing"), F.coalesce(F.bool_or(F.col("_stored") & ~same), F.lit(False)).alias("differs"))
+        .groupBy(month_start(F.col("donation_date")).alias("month"))
+        .agg(
+            F.count("*").alias("source_gifts"),
+            F.sum("donation_amount").alias("source_amount"),
+            F.count_if("missing").alias("missing_gifts"),
+            F.sum(F.when(F.col("missing"), F.col("donation_amount"))).alias("missing_amount"),
+            F.count_if("differs").alias("differing_gifts"),
+        )
+    )
+    kept = stored.groupBy(month_start(F.col("fecha_key")).alias("month")).agg(
+        F.count("*").alias("stored_rows"), F.sum("importe").alias("stored_amount")
+    )
+    number = lambda name: F.coalesce(F.sum(name), F.lit(0)).cast("bigint").alias(name)
+    money = lambda name: money_sum(name).alias(name)
+    return gifts.unionByName(kept, allowMissingColumns=True).groupBy("month").agg(
+        number("source_gifts"), money("source_amount"), number("stored_rows"), money("stored_amount"),
+        number("missing_gifts"), money("missing_amount"), number("differing_gifts"),
+    )
+
+
 def campaign_roi(current: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Money raised per campaign against its budget (aggregated before the join)."""
     raised = current.groupBy("campana_key").agg(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from patitas.functions import text
 from patitas.functions.dates import month_start
+from patitas.functions.numbers import money_sum
 from patitas.operators.dedup import latest_per_key
 
 INTAKE, TRANSFER, EXIT = "ENTRADA", "TRASLADO", "SALIDA"
@@ -86,7 +87,12 @@ def animal_status(current: DataFrame) -> DataFrame:
 
 
 def stay_episodes(current: DataFrame) -> DataFrame:
-    """Shelter stays from intake to exit.
+    """Shelter stays from intake to exit."""
+    return costed_stays(current).drop("movement_cost")
+
+
+def costed_stays(current: DataFrame) -> DataFrame:
+    """Shelter stays with the summed cost of their movements, intake and exit included.
 
     A stay starts at an intake that is the animal's first row or follows an
     exit, and ends at the first later exit (or stays open). Rows after an
@@ -113,6 +119,7 @@ def stay_episodes(current: DataFrame) -> DataFrame:
         F.max_by(F.struct("movimiento_key", "fecha_evento", "sede_id"), F.when(F.col("_start"), F.col("animal_seq"))).alias("_in"),
         F.max_by(F.struct("fecha_evento", "sede_id", "metodo_evento", "is_adoption"), F.when(t == EXIT, F.col("animal_seq"))).alias("_out"),
         F.count_if(t == TRANSFER).alias("transfers"),
+        money_sum("coste_operacion").alias("movement_cost"),
     )
     return stays.select(
         F.col("_in.movimiento_key").alias("intake_key"),
@@ -125,7 +132,55 @@ def stay_episodes(current: DataFrame) -> DataFrame:
         F.coalesce(F.col("_out.is_adoption"), F.lit(False)).alias("adopted"),
         "transfers",
         F.datediff(F.to_date(F.col("_out.fecha_evento")), F.to_date(F.col("_in.fecha_evento"))).alias("stay_days"),
+        "movement_cost",
+    )
+
+
+def stay_cost_of_care(stays: DataFrame, visits: DataFrame) -> DataFrame:
+    """Cost of each stay: its movements plus the veterinary visits made during it.
+
+    A visit belongs to its animal's last stay that began by that day, if the
+    stay had not ended before. Visits are summed per animal and day first, so
+    the window over an animal's stays and visit days stays small.
+    """
+    stay = F.struct("intake_key", "adopted", "stay_days", "movement_cost", F.to_date("exit_at").alias("exit_day"))
+    none = F.lit(0).cast("bigint")
+    begun = stays.select(
+        "animal_id", F.to_date("intake_at").alias("day"), F.struct("intake_at", "intake_key").alias("order"), stay.alias("stay"),
+        none.alias("visits"), F.lit(0).cast("decimal(20,2)").alias("visit_cost"),
+    )
+    seen = (
+        visits.filter(F.col("fecha_visita").isNotNull() & F.col("animal_id").isNotNull())
+        .groupBy(text.normalize_id(F.col("animal_id")).alias("animal_id"), F.to_date("fecha_visita").alias("day"))
+        .agg(F.count("*").alias("visits"), money_sum("coste_visita").alias("visit_cost"))
+    )
+    # Visit days come after the stays that begin on the same day.
+    upto = Window.partitionBy("animal_id").orderBy("day", F.col("order").asc_nulls_last())
+    events = begun.unionByName(seen, allowMissingColumns=True).withColumn("in", F.last("stay", ignorenulls=True).over(upto))
+    inside = F.col("stay").isNotNull() | F.col("in.exit_day").isNull() | (F.col("in.exit_day") >= F.col("day"))
+    sums = (
+        events.filter(F.col("in").isNotNull() & inside)
+        .groupBy("in.intake_key", "animal_id", "in.adopted", "in.stay_days", "in.movement_cost")
+        .agg(F.sum("visits").alias("visits"), F.sum("visit_cost").cast("decimal(20,2)").alias("visit_cost"))
     )
+    return sums.select(
+        "intake_key", "animal_id", "adopted", "stay_days", "movement_cost", "visits", "visit_cost",
+        (F.col("movement_cost") + F.col("visit_cost")).cast("decimal(20,2)").alias("total_cost"),
+    )
+
+
+def capacity_alerts(daily: DataFrame, sites: DataFrame) -> DataFrame:
+    """Sites that held more animals than their capacity on any day of ``daily``: how often, when and how badly."""
+    capacity = sites.groupBy("natural_sede_id").agg(F.max("capacidad_maxima").cast("bigint").alias("capacidad_maxima"))
+    present = daily.join(capacity.filter("capacidad_maxima is not null"), F.col("sede_id") == F.col("natural_sede_id"))
+    over_day = F.when(F.col("animals_present") > F.col("capacidad_maxima"), F.col("day"))
+    return present.groupBy("natural_sede_id", "capacidad_maxima").agg(
+        F.count(over_day).alias("days_over"),
+        F.min(over_day).alias("first_day_over"),
+        F.max(over_day).alias("last_day_over"),
+        F.max("animals_present").cast("bigint").alias("peak_animals"),
+        F.min_by("day", F.struct(-F.col("animals_present"), "day")).alias("peak_day"),
+    ).filter("days_over > 0")
 
 
 def adoption_intervals(current: DataFrame) -> DataFrame:
