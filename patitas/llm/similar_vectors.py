@@ -24,7 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patitas.llm.store import stored
@@ -174,6 +174,19 @@ def _searched(batches: Iterator[pa.RecordBatch], index: Quantiser, cosine: float
             )
 
 
+def _node(first: Column, key: Column) -> Column:
+    """Name of an equal-vector class that sorts by its smallest ``vec_id``, null last."""
+    sign = -(1 << 63)  # flipped, so that negative ids sort before others
+    number = F.lpad(F.hex(F.coalesce(first, F.lit(0)).bitwiseXOR(F.lit(sign))), 16, "0")
+    return F.unhex(F.concat(F.when(first.isNull(), "01").otherwise("00"), number, F.hex(key)))
+
+
+def _least_id(node: Column) -> Column:
+    """The ``vec_id`` that a class is named by."""
+    number = F.conv(F.hex(F.substring(node, 2, 8)), 16, 10).cast("decimal(20,0)") - F.lit(str(1 << 63)).cast("decimal(20,0)")
+    return F.when(F.hex(F.substring(node, 1, 1)) == "00", number.cast("bigint"))
+
+
 def link_vectors(vectors: DataFrame, cosine: float = COSINE, sample: int = SAMPLE) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` of every row of ``vec_id``, ``embedding``, ``label``."""
     spark = vectors.sparkSession
@@ -195,7 +208,8 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE, sample: int = SAMPL
             F.any_value("embedding").alias("embedding"),
             F.count("*").alias("copies"),
             F.min("vec_id").alias("first"),
-        ),
+        )
+        .select(F.col("key").alias("vector"), _node(F.col("first"), F.col("key")).alias("key"), "label", "embedding", "copies"),
         "vectors",
     )
     fitted = _unit(_matrix(classes.select("key", "embedding").orderBy("key").limit(sample).toArrow()["embedding"].combine_chunks()))
@@ -226,15 +240,16 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE, sample: int = SAMPL
     roots = connected_components(
         found.select(F.col("key").alias("id")), found.select(F.col("key").alias("u"), F.col("root").alias("v"))
     ).withColumnRenamed("id", "key")
+    # A component's smallest class holds its smallest vec_id, so no row has to meet the others of its component.
     linked = (
-        classes.select("key", "copies", "first")
+        classes.select("vector", "key", "copies")
         .join(found.groupBy("key").agg(F.sum("links").alias("links")), "key", "left")
         .join(roots, "key", "left")
-        .withColumn("component", F.coalesce("component", "key"))
-    )
-    least = linked.groupBy("component").agg(F.min("first").alias("component_id"))
-    linked = linked.join(least, "component").select(
-        "key", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id"
+        .select(
+            F.col("vector").alias("key"),
+            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+            _least_id(F.coalesce("component", "key")).alias("component_id"),
+        )
     )
     return (
         keyed.select("vec_id", "key").join(linked, "key").drop("key").unionByName(rest)

@@ -176,6 +176,16 @@ def test_vectors_match_brute_force(spark):
     assert all(links[i] == 0 for i in range(200, 206)) and all(g.component_id <= g.vec_id for g in got)
 
 
+def test_components_are_named_by_their_smallest_id(spark):
+    from patitas.llm.similar_vectors import link_vectors
+
+    up, near, right = [0.0, 1.0], [0.1, 1.0], [1.0, 0.0]
+    rows = [(3, up, 1), (-2, near, 1), (-9, right, 1), (7, right, 1), (None, right, 1), (None, [-1.0, 0.0], 1), ((1 << 63) - 1, up, 1)]
+    got = link_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")).collect()
+    want = [(3, -2), (-2, -2), (-9, -9), (7, -9), (None, -9), (None, None), ((1 << 63) - 1, -2)]
+    assert sorted(((g.vec_id, g.component_id) for g in got), key=repr) == sorted(want, key=repr)
+
+
 @pytest.fixture(scope="module")
 def medium_tables(spark, medium):
     return lambda name: spark.read.parquet(f"{medium}/{name}.parquet")
