@@ -10,7 +10,6 @@ the model and of a trivial baseline are stored next to the fitted pipeline.
 from __future__ import annotations
 
 import datetime as dt
-import json
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
@@ -35,6 +34,11 @@ RISK_CATEGORIES = ["especie_animal", "sexo_animal", "condicion_ingreso"]
 RISK_NUMBERS = ["age_days", "peso", "intake_month"]
 
 
+#: Free text such as breeds can take any number of values, so categories are
+#: hashed into at most ``BUCKETS``, which a tree can split on with ``BINS``.
+BUCKETS, BINS = 500, 512
+
+
 def held_out(key: str) -> F.Column:
     return F.substring(F.col(key), -1, 1).isin("0", "1")
 
@@ -65,9 +69,9 @@ def _pipeline(categories: list[str], numbers: list[str], learner) -> Pipeline:
 
 
 def _fill_categories(df: DataFrame, categories: list[str]) -> DataFrame:
-    return df.select("*", *[F.coalesce(F.col(c).cast("string"), F.lit("(none)")).alias(c + "_s") for c in categories]).drop(
-        *categories
-    ).select("*", *[F.col(c + "_s").alias(c) for c in categories]).drop(*[c + "_s" for c in categories])
+    """Each category as the number of its hash bucket, missing values included."""
+    bucket = lambda c: F.pmod(F.xxhash64(F.coalesce(F.col(c).cast("string"), F.lit("(none)"))), F.lit(BUCKETS)).cast("string")
+    return df.withColumns({c: bucket(c) for c in categories})
 
 
 def _save(store_root: str, model: PipelineModel, metrics: dict, spark) -> None:
@@ -88,7 +92,7 @@ def adoption_time(stays: DataFrame, animals: DataFrame, store_root: str, seed: i
     test = examples.filter(held_out("intake_key"))
     # Waits are skewed to the right: learning log(1 + days) and mapping back
     # predicts a typical (median-like) wait rather than the mean.
-    learner = RandomForestRegressor(labelCol="label", numTrees=80, maxDepth=6, maxBins=512, minInstancesPerNode=5, seed=seed)
+    learner = RandomForestRegressor(labelCol="label", numTrees=80, maxDepth=6, maxBins=BINS, minInstancesPerNode=5, seed=seed)
     model = _pipeline(WAIT_CATEGORIES, WAIT_NUMBERS, learner).fit(train)
     median = train.agg(F.percentile_approx("stay_days", 0.5, 10000)).first()[0]
     scored = model.transform(test)
@@ -113,7 +117,7 @@ def stagnation_risk(stays: DataFrame, animals: DataFrame, as_of: dt.date, store_
     examples = data.filter(intake_age >= days).withColumn("label", long_stay.cast("double"))
     train = examples.filter(~held_out("intake_key"))
     test = examples.filter(held_out("intake_key"))
-    learner = RandomForestClassifier(labelCol="label", numTrees=80, maxDepth=6, maxBins=512, minInstancesPerNode=5, seed=seed)
+    learner = RandomForestClassifier(labelCol="label", numTrees=80, maxDepth=6, maxBins=BINS, minInstancesPerNode=5, seed=seed)
     model = _pipeline(RISK_CATEGORIES, RISK_NUMBERS, learner).fit(train)
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(model.transform(test))
     metrics = {"heldout_auc": auc}
@@ -169,14 +173,10 @@ def donor_lapse(current: DataFrame, users: DataFrame, cutoff: dt.date, end: dt.d
     examples = _fill_categories(examples, DONOR_CATEGORIES)
     train = examples.filter(~held_out("usuario_key"))
     test = examples.filter(held_out("usuario_key"))
-    learner = RandomForestClassifier(labelCol="label", numTrees=80, maxDepth=6, maxBins=128, minInstancesPerNode=5, seed=seed)
+    learner = RandomForestClassifier(labelCol="label", numTrees=80, maxDepth=6, maxBins=BINS, minInstancesPerNode=5, seed=seed)
     model = _pipeline(DONOR_CATEGORIES, DONOR_NUMBERS, learner).fit(train)
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(model.transform(test))
     metrics = {"heldout_auc": auc}
     _save(store_root, model, metrics, spark)
     out = model.transform(examples).select("usuario_key", vector_to_array("probability")[1].alias("lapse_probability"))
     return out, metrics
-
-
-def metrics_json(metrics: dict) -> str:
-    return json.dumps(metrics, sort_keys=True)
