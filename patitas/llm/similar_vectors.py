@@ -3,7 +3,8 @@
 The index is fitted on a bounded sample: coarse centroids split the vectors into
 inverted lists, and a codebook for each subspace encodes what is left of a vector
 beside its centroid. Every vector is indexed in its own list and searched in each
-list whose border is near enough for a partner behind it. A search sums table
+list whose border lies within the distance of a link, so both ends of a link find
+it, however the vectors are spread. A search sums table
 lookups over the codes; a vector survives if its quantisation error leaves room
 for a link, so this step drops no true one. Survivors are compared exactly, in
 double precision.
@@ -40,8 +41,6 @@ LISTS = 4096
 BLOCK = 2048
 SUBSPACES = 16
 CODES = 256
-#: Standard deviations of a partner's offset across a list's border that are searched.
-MARGIN = 4.0
 
 
 def _kmeans(x: np.ndarray, k: int, rng: np.random.Generator, rounds: int = 8) -> np.ndarray:
@@ -62,7 +61,6 @@ class Quantiser:
     centroids: np.ndarray
     books: list[np.ndarray]
     radius: float  # greatest distance of two linked unit vectors
-    margin: float = MARGIN
 
     @classmethod
     def fit(cls, x: np.ndarray, lists: int, cosine: float) -> Quantiser:
@@ -85,10 +83,8 @@ class Quantiser:
         d = self.distances(x, self.centroids)
         home = d.argmin(1)
         apart = np.sqrt(self.distances(self.centroids, self.centroids))[home]
-        border = (d - d[np.arange(len(x)), home][:, None]) / np.maximum(2 * apart, 1e-9)
-        near = border <= min(1.0, self.margin / np.sqrt(x.shape[1])) * self.radius
-        near[np.arange(len(x)), home] = True
-        return home, near
+        # The border is (d - d[home]) / (2 * apart) away; the rest is room for rounding.
+        return home, d - d[np.arange(len(x)), home][:, None] <= 2 * apart * self.radius + 1e-6
 
     def encode(self, rest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Codes of residuals and their quantisation errors."""

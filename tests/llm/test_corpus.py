@@ -176,6 +176,20 @@ def test_vectors_match_brute_force(spark):
     assert all(links[i] == 0 for i in range(200, 206)) and all(g.component_id <= g.vec_id for g in got)
 
 
+def test_links_across_lists_are_searched_from_both_ends():
+    from patitas.llm.similar_vectors import Quantiser
+
+    r = np.random.default_rng(4)
+    spread = 1 / np.arange(1, 257)  # a few dimensions hold most of the variance
+    x = np.repeat(r.normal(size=(600, 256)) * spread, 2, 0) + r.normal(size=(1200, 256)) * spread * 0.2
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    index = Quantiser.fit(x, 40, 0.93)
+    home, near = index.probes(x)
+    a, b = np.nonzero(x @ x.T >= 0.93)
+    assert (home[a] != home[b]).sum() > 100
+    assert near[a, home[b]].all()
+
+
 def test_components_are_named_by_their_smallest_id(spark):
     from patitas.llm.similar_vectors import link_vectors
 
