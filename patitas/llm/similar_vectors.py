@@ -1,6 +1,6 @@
-"""Links vectors of one label that point in nearly the same direction, by product quantisation.
+"""Links vectors of one label and length that point in nearly the same direction, by product quantisation.
 
-The index is fitted on a bounded sample: coarse centroids split the vectors into
+Each vector length has an index, fitted on a bounded sample: coarse centroids split the vectors into
 inverted lists, and a codebook for each subspace encodes what is left of a vector
 beside its centroid. Every vector is indexed in its own list and searched in each
 list whose border lies within the distance of a link, so both ends of a link find
@@ -12,7 +12,7 @@ double precision.
 Equal vectors are folded into one first. Large lists are cut into blocks that are
 searched in tasks of their own; links are counted there and never become rows.
 
-Edge cases: a vector that is null, zero, of another length than most, or holds a
+Edge cases: a vector that is null, zero, or holds a
 null or non-finite component links with nothing, nor does one without a label;
 repeated rows count as vectors of their own.
 """
@@ -33,7 +33,7 @@ from patitas.llm.words import forest, runs
 from patitas.operators.components import connected_components
 
 COSINE = 0.93
-#: Most vectors that the index is fitted on.
+#: Most vectors that an index is fitted on.
 SAMPLE = 20_000
 #: Vectors per inverted list aimed at, most lists, and most vectors in a block of a list.
 LIST = 1000
@@ -70,6 +70,12 @@ class Quantiser:
         parts = np.array_split(rest, min(SUBSPACES, x.shape[1]), axis=1)
         return cls(centroids, [_kmeans(p, CODES, rng) for p in parts], float(np.sqrt(2 - 2 * cosine)))
 
+    @classmethod
+    def plain(cls, size: int, cosine: float) -> Quantiser:
+        """One list and one code: all vectors are compared exactly."""
+        zero = np.zeros((1, size))
+        return cls(zero, [zero], float(np.sqrt(2 - 2 * cosine)))
+
     @staticmethod
     def distances(x: np.ndarray, centre: np.ndarray) -> np.ndarray:
         """Squared distance of every row to every centre."""
@@ -109,18 +115,28 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.sqrt((x**2).sum(1, keepdims=True))
 
 
+def _by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of one vector length each."""
+    for b in batches:
+        size = b.column("embedding").value_lengths().to_numpy(zero_copy_only=False)
+        for n in np.unique(size):
+            yield b if (size == n).all() else b.filter(pa.array(size == n))
+
+
 def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Digest of each label and vector."""
-    for b in batches:
+    for b in _by_length(batches):
         x = _matrix(b.column("embedding")) + 0.0  # -0 is 0
         labels = b.column("label").cast(pa.string()).to_pylist()
-        keys = [hashlib.md5(f"{name}:".encode() + row.tobytes()).digest() for name, row in zip(labels, x)]
+        keys = [hashlib.md5(f"{len(row)}:{name}:".encode() + row.tobytes()).digest() for name, row in zip(labels, x)]
         yield pa.RecordBatch.from_arrays([*b.columns, pa.array(keys, pa.binary())], names=[*b.schema.names, "key"])
 
 
-def _dealt(batches: Iterator[pa.RecordBatch], index: Quantiser) -> Iterator[pa.RecordBatch]:
+def _dealt(batches: Iterator[pa.RecordBatch], fitted: dict[int, Quantiser], cosine: float) -> Iterator[pa.RecordBatch]:
     """Each vector once as a point of its list and once as a query of every list to search."""
-    for whole in batches:
+    for whole in _by_length(batches):
+        size = len(whole.column("embedding")[0])
+        index = fitted.get(size) or Quantiser.plain(size, cosine)
         for i in range(0, whole.num_rows, 2048):
             b = whole.slice(i, 2048)
             home, near = index.probes(_unit(_matrix(b.column("embedding"))))
@@ -128,12 +144,18 @@ def _dealt(batches: Iterator[pa.RecordBatch], index: Quantiser) -> Iterator[pa.R
             rows = pa.array(np.concatenate([np.arange(len(home)), row]))
             query = np.arange(len(rows)) >= len(home)
             yield pa.RecordBatch.from_arrays(
-                [b.column("key").take(rows), b.column("label").take(rows), pa.array(np.concatenate([home, part])), pa.array(query)],
-                names=["key", "label", "list", "query"],
+                [
+                    b.column("key").take(rows),
+                    b.column("label").take(rows),
+                    pa.array(np.full(len(rows), size)),
+                    pa.array(np.concatenate([home, part])),
+                    pa.array(query),
+                ],
+                names=["key", "label", "size", "list", "query"],
             )
 
 
-def _searched(batches: Iterator[pa.RecordBatch], index: Quantiser, cosine: float) -> Iterator[pa.RecordBatch]:
+def _searched(batches: Iterator[pa.RecordBatch], fitted: dict[int, Quantiser], cosine: float) -> Iterator[pa.RecordBatch]:
     """Links of each task's queries with its points, and the root of every vector linked there."""
     for task in runs(batches, "task"):
         task = task.combine_chunks()
@@ -141,6 +163,7 @@ def _searched(batches: Iterator[pa.RecordBatch], index: Quantiser, cosine: float
         if query.all() or not query.any():
             continue
         x = _unit(_matrix(task["embedding"].combine_chunks()))
+        index = fitted.get(x.shape[1]) or Quantiser.plain(x.shape[1], cosine)
         keys, copies = task["key"].to_numpy(), task["copies"].to_numpy()
         points, queries = np.flatnonzero(~query), np.flatnonzero(query)
         centre = index.centroids[task["list"][0].as_py()]
@@ -189,15 +212,11 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE, sample: int = SAMPL
     finite = lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))
     sound = F.col("label").isNotNull() & F.forall("embedding", finite) & F.exists("embedding", lambda v: v != 0)
     rows = vectors.select("vec_id", "embedding", "label", F.coalesce(sound, F.lit(False)).alias("sound"))
-    usual = rows.filter("sound").groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    fits = F.col("sound") & (F.size("embedding") == (usual["n"] if usual else 0))
     alone = F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id")
-    rest = rows.filter(~fits).select("vec_id", *alone)
-    if not usual:
-        return rest.withColumn("kept", F.lit(True))
+    rest = rows.filter("not sound").select("vec_id", *alone)
     kinds = dict(rows.dtypes)
     columns = f"vec_id bigint, embedding {kinds['embedding']}, label {kinds['label']}"
-    keyed = stored(rows.filter(fits).drop("sound").mapInArrow(_keyed, f"{columns}, key binary"), "keyed")
+    keyed = stored(rows.filter("sound").drop("sound").mapInArrow(_keyed, f"{columns}, key binary"), "keyed")
     classes = stored(
         keyed.groupBy("key").agg(
             F.any_value("label").alias("label"),
@@ -208,24 +227,31 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE, sample: int = SAMPL
         .select(F.col("key").alias("vector"), _node(F.col("first"), F.col("key")).alias("key"), "label", "embedding", "copies"),
         "vectors",
     )
-    fitted = _unit(_matrix(classes.select("key", "embedding").orderBy("key").limit(sample).toArrow()["embedding"].combine_chunks()))
-    index = Quantiser.fit(fitted, int(np.clip(classes.count() / LIST, 1, LISTS)), cosine)
-    shared = spark.sparkContext.broadcast(index)
+    length = F.size("embedding")
+    fitted = {}
+    # Vectors of a length that one list holds need no index.
+    for n, number in classes.groupBy(length.alias("n")).count().filter(F.col("count") > LIST).collect():
+        some = classes.filter(length == n).select("key", "embedding").orderBy("key").limit(sample).toArrow()
+        fitted[n] = Quantiser.fit(_unit(_matrix(some["embedding"].combine_chunks())), int(min(number / LIST, LISTS)), cosine)
+    shared = spark.sparkContext.broadcast(fitted)
     dealt = stored(
         classes.select("key", "label", "embedding")
-        .mapInArrow(lambda it: _dealt(it, shared.value), f"key binary, label {kinds['label']}, list bigint, query boolean"),
+        .mapInArrow(
+            lambda it: _dealt(it, shared.value, cosine),
+            f"key binary, label {kinds['label']}, size bigint, list bigint, query boolean",
+        ),
         "searches",
     )
-    blocks = dealt.groupBy("label", "list").agg(F.ceil(F.count_if(~F.col("query")) / BLOCK).alias("blocks")).filter("blocks > 0")
+    blocks = dealt.groupBy("label", "size", "list").agg(F.ceil(F.count_if(~F.col("query")) / BLOCK).alias("blocks")).filter("blocks > 0")
     # Points of block i meet queries of block j in task (i, j).
     own = F.pmod(F.xxhash64("key"), F.col("blocks"))
     tasks = (
-        dealt.join(blocks, ["label", "list"])
+        dealt.join(blocks, ["label", "size", "list"])
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
         .withColumn("i", F.when(F.col("query"), F.col("other")).otherwise(F.col("own")))
         .withColumn("j", F.when(F.col("query"), F.col("own")).otherwise(F.col("other")))
-        .select("key", "list", "query", F.xxhash64("label", "list", "i", "j").alias("task"))
+        .select("key", "list", "query", F.xxhash64("label", "size", "list", "i", "j").alias("task"))
         .join(classes.select("key", "embedding", "copies"), "key")
     )
     found = stored(

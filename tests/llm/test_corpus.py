@@ -190,6 +190,22 @@ def test_links_across_lists_are_searched_from_both_ends():
     assert near[a, home[b]].all()
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    from patitas.llm.similar_vectors import link_vectors
+
+    r = np.random.default_rng(6)
+    many = r.normal(size=(1100, 8))  # more than one list holds
+    many[1] = many[0] * 2 + 0.01
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(many)]
+    rows += [(2000, [1.0, 0.0], 1), (2001, [1.0, 0.1], 1), (2002, [1.0, 0.0, 0.0], 1), (2003, [1.0, 0.1, 0.0], 1), (2004, [1.0, 0.0], 2)]
+    frame = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")
+    got = {g.vec_id: (g.n_links, g.component_id) for g in link_vectors(frame).collect()}
+    unit = many / np.linalg.norm(many, axis=1)[:, None]
+    assert [got[i][0] for i in range(1100)] == ((unit @ unit.T >= 0.93).sum(1) - 1).tolist()
+    assert [got[i] for i in range(2000, 2005)] == [(1, 2000), (1, 2000), (1, 2002), (1, 2002), (0, 2004)]
+    assert link_vectors(frame.limit(0)).count() == 0
+
+
 def test_components_are_named_by_their_smallest_id(spark):
     from patitas.llm.similar_vectors import link_vectors
 
