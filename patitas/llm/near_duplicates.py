@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patitas.llm.store import stored
@@ -131,6 +131,11 @@ def _verify(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa
             )
 
 
+def _row_key(name: str) -> tuple[Column, Column]:
+    """A ``doc_id`` that joins where it is null, too."""
+    return F.coalesce(name, F.lit(0)).alias("doc_id"), F.col(name).isNull().alias("no_id")
+
+
 def near_duplicate_classes(
     docs: DataFrame, similarity: float = SIMILARITY, trees: int = TREES, target_recall: float = TARGET_RECALL
 ) -> DataFrame:
@@ -179,7 +184,7 @@ def near_duplicate_classes(
         .withColumn("side", F.pmod(F.xxhash64("digest"), F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
         .select(
-            F.col("first_id").alias("doc_id"),
+            *_row_key("first_id"),
             "digest",
             F.xxhash64("component", F.least("side", "other"), F.greatest("side", "other")).alias("task"),
             "copies",
@@ -188,7 +193,10 @@ def near_duplicate_classes(
         )
     )
     # Candidates are a share of all texts, so texts are shuffled whatever their number.
-    tasks = texts.hint("merge").join(stored(dealt, "tasks"), ["doc_id", "digest"])
+    # Of the rows without an id, one of each text is enough.
+    fetched = texts.filter("doc_id is not null").unionByName(texts.filter("doc_id is null").dropDuplicates(["digest"]))
+    fetched = fetched.select(*_row_key("doc_id"), "digest", "text")
+    tasks = fetched.hint("merge").join(stored(dealt, "tasks"), ["doc_id", "no_id", "digest"])
     links = stored(
         tasks.repartition("task")
         .sortWithinPartitions("task")

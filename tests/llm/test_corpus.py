@@ -38,6 +38,18 @@ def test_near_duplicates_match_pairwise_comparison(documents):
     assert kept == [0, 4, 5, 7, 8, 9, 10]
 
 
+def test_near_duplicates_without_ids_are_linked(documents):
+    from patitas.llm.near_duplicates import drop_near_duplicates, near_duplicates
+
+    text = prose(1, 200)
+    docs = documents([text, text + " end", text, prose(2, 50)], ids=[None] * 4)
+    assert sorted(r.n_links for r in near_duplicates(docs).collect()) == [0, 2, 2, 2]
+    assert drop_near_duplicates(docs).count() == 2
+    mixed = docs.union(documents([text + " stop"], ids=[0]))
+    assert sorted((r.n_links, r.group_id) for r in near_duplicates(mixed).collect() if r.n_links) == [(3, 0)] * 4
+    assert sorted(r.doc_id is None for r in drop_near_duplicates(mixed).collect()) == [False, True]
+
+
 def test_repeated_passages_match_literal_rule(documents):
     from patitas.llm.repeated_passages import remove_repeated_passages
 
