@@ -2,11 +2,13 @@
 
 A rule names a host, with all its subdomains, and the start of a path; the
 longest rule that fits decides. Pages without a rule are judged by their host:
-trust spreads from hosts along links (personalised PageRank) as far as no rule
-blocks their pages, distrust from hosts with blocked pages against the links,
-since a host answers for what it links to. Hosts also link with their parent
-domain, which vouches for them. A host is blocked where distrust outweighs both
-trust and ``LIMIT``.
+trust spreads along links from hosts whose pages a rule allows (personalised
+PageRank), distrust against the links from hosts with blocked pages, since a host
+answers for what it links to. It takes over the mean distrust of its links'
+targets, however many others link there, so a large link farm fares no better than
+a single host. Hosts also link with their parent domain, which vouches for them;
+distrust among them is a mean of its own, so it isn't thinned out either. A host is
+blocked where distrust outweighs both trust and ``LIMIT``.
 
 Only DataFrame expressions run on the data.
 
@@ -32,6 +34,9 @@ RULES = (
     ("block", "net/fr/"),
 )
 DAMPING = 0.7
+#: Share of its targets' distrust that a linking host takes over. With ``LIMIT``, this blocks
+#: hosts with three in five links to blocked hosts, and farms that link there over four steps.
+BLAME = 0.85
 ROUNDS = 12
 #: Distrust from which a host is blocked; 1 is a host of blocked pages only.
 LIMIT = 0.5
@@ -57,7 +62,7 @@ def first_rule(rules: Sequence[tuple[str, str]], host: Column, path: Column) ->
 
 
 def host_links(pages: DataFrame) -> DataFrame:
-    """Links between different hosts: ``src``, ``dst`` and their number ``n``."""
+    """Links between different hosts: ``src``, ``dst``, whether one is the other's ``parent``, and their number ``n``."""
     linked = F.explode(F.regexp_extract_all("html", F.lit(_LINK), 1))
     links = pages.select(F.col("host").alias("src"), linked.alias("dst"))
     links = links.withColumn("dst", F.translate("dst", _UPPER, _LOWER))
@@ -65,49 +70,53 @@ def host_links(pages: DataFrame) -> DataFrame:
     parent = F.regexp_extract("src", r"^[^.]+\.([^.]+\..+)$", 1)
     family = pages.select(F.col("host").alias("src")).distinct().select("src", parent.alias("dst"), F.lit(1).alias("n"))
     family = family.union(family.select("dst", "src", "n"))
-    return (
-        links.union(family).filter((F.col("src") != F.col("dst")) & (F.col("src") != "") & (F.col("dst") != ""))
-        .groupBy("src", "dst").agg(F.sum("n").alias("n"))
-    )
+    both = links.withColumn("parent", F.lit(False)).unionByName(family.distinct().withColumn("parent", F.lit(True)))
+    return both.filter((F.col("src") != F.col("dst")) & (F.col("src") != "") & (F.col("dst") != ""))
 
 
-def host_trust(pages: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING) -> DataFrame:
+def host_trust(pages: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING, blame: float = BLAME) -> DataFrame:
     """``trust`` and ``distrust`` per host, from pages with ``host``, ``html`` and the rules' ``ruled`` verdict."""
-    blocked = F.avg((F.coalesce("ruled", F.lit("")) == "block").cast("double"))
-    seeds = stored(pages.groupBy("host").agg(blocked.alias("bad")), "host-seeds")
+    part = lambda verdict: F.avg((F.coalesce("ruled", F.lit("")) == verdict).cast("double"))
+    seeds = stored(pages.groupBy("host").agg(part("allow").alias("good"), part("block").alias("bad")), "host-seeds")
     links = stored(host_links(pages), "host-links")
     zero = F.lit(0.0)
-    steps = []
-    # Trust follows a link, distrust goes back along it; both are shared out by number of links.
-    for start, end, trust in (("src", "dst", True), ("dst", "src", False)):
-        total = links.groupBy(F.col(start).alias("at")).agg(F.sum("n").alias("total"))
-        share = F.col("n") / F.col("total")
-        steps.append(
-            links.select(F.col(start).alias("at"), F.col(end).alias("to"), "n").join(total, "at")
-            .select("at", "to", (share if trust else zero).alias("forth"), (zero if trust else share).alias("back"))
-        )
-    steps = stored(steps[0].union(steps[1]).groupBy("at", "to").agg(F.sum("forth").alias("forth"), F.sum("back").alias("back")), "steps")
-    everyone = steps.select(F.col("to").alias("host"), F.lit(None).cast("double").alias("bad")).distinct()
-    seeds = stored(
-        seeds.union(everyone).groupBy("host").agg(F.max("bad").alias("bad"))
-        .select("host", F.coalesce(1 - F.col("bad"), zero).alias("good"), F.coalesce("bad", zero).alias("bad")),
-        "seeds",
+    total = links.groupBy("src").agg(F.sum("n").alias("total"), F.sum(F.when(F.col("parent"), F.col("n"))).alias("kin"))
+    links = links.join(total, "src")
+    others = F.col("total") - F.coalesce("kin", F.lit(0))
+    # Trust follows a link and is shared out; distrust goes back along it as part of the linking host's mean.
+    forth = links.select(
+        F.col("src").alias("at"), F.col("dst").alias("to"), (F.col("n") / F.col("total")).alias("forth"),
+        zero.alias("linked"), zero.alias("akin"),
+    )
+    back = links.select(
+        F.col("dst").alias("at"), F.col("src").alias("to"), zero.alias("forth"),
+        F.when(~F.col("parent"), F.col("n") / others).otherwise(zero).alias("linked"),
+        F.when(F.col("parent"), F.col("n") / F.col("kin")).otherwise(zero).alias("akin"),
+    )
+    steps = stored(
+        forth.union(back).groupBy("at", "to").agg(*(F.sum(c).alias(c) for c in ("forth", "linked", "akin"))), "steps"
     )
+    everyone = steps.select(F.col("to").alias("host"), zero.alias("good"), zero.alias("bad")).distinct()
+    seeds = stored(seeds.union(everyone).groupBy("host").agg(F.max("good").alias("good"), F.max("bad").alias("bad")), "seeds")
     scores = seeds.select("host", F.col("good").alias("trust"), F.col("bad").alias("distrust"))
     for i in range(rounds):
         moved = (
             steps.join(scores, F.col("at") == F.col("host"))
             .groupBy("to")
-            .agg(F.sum(F.col("trust") * F.col("forth")).alias("t"), F.sum(F.col("distrust") * F.col("back")).alias("d"))
+            .agg(
+                F.sum(F.col("trust") * F.col("forth")).alias("t"),
+                F.greatest(*(F.sum(F.col("distrust") * F.col(c)) for c in ("linked", "akin"))).alias("d"),
+            )
         )
-        own = lambda seed, gain: (1 - damping) * F.col(seed) + damping * F.coalesce(gain, zero)
         scores = seeds.join(moved, F.col("host") == F.col("to"), "left").select(
-            "host", own("good", "t").alias("trust"), own("bad", "d").alias("distrust")
+            "host",
+            ((1 - damping) * F.col("good") + damping * F.coalesce("t", zero)).alias("trust"),
+            F.greatest("bad", blame * F.coalesce("d", zero)).alias("distrust"),
         )
         if i % 4 == 3 or i == rounds - 1:
             scores = stored(scores, "host-scores")
-    scale = 1 - damping  # an unlinked host keeps its own share of good and bad pages
-    return scores.select("host", (F.col("trust") / scale).alias("trust"), (F.col("distrust") / scale).alias("distrust"))
+    # An unlinked host keeps its own share of allowed pages.
+    return scores.select("host", (F.col("trust") / (1 - damping)).alias("trust"), "distrust")
 
 
 def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, limit: float = LIMIT) -> DataFrame:

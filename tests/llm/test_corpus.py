@@ -272,6 +272,24 @@ def test_urls(spark):
     }
 
 
+def test_link_farms_are_blocked_whatever_their_size(spark):
+    from patitas.llm.url_filter import judge_pages
+
+    # Made-up hosts: ten blocked ones, a farm that links to them, one that links to the farm, and honest ones.
+    to = lambda *hosts: "".join(f'<a href="http://{h}/">' for h in hosts)
+    blocked = [f"b{i}.net" for i in range(10)]
+    pages = [(f"http://{h}/es/", "") for h in blocked]
+    pages += [(f"http://f{i}.farm.org/", to(blocked[i % 10], blocked[i % 7])) for i in range(100)]
+    pages += [("http://second.org/", to("f1.farm.org", "f2.farm.org")), ("http://mixed.org/", to(*blocked[:3], "plain.org"))]
+    pages += [("http://honest.org/", to("b1.net", *(f"h{i}.org" for i in range(9)))), ("http://plain.org/", "")]
+    pages += [(f"http://{h}.com/", to("vouched.org")) for h in ("good", "fine")]
+    pages += [("http://vouched.org/", to("b2.net"))]
+    rows = spark.createDataFrame([(i, u, h) for i, (u, h) in enumerate(pages)], "page_id bigint, url string, html string")
+    got = {r.host: r.verdict for r in judge_pages(rows).collect()}
+    allowed = {h for h, verdict in got.items() if verdict == "allow"}
+    assert allowed == {"honest.org", "plain.org", "good.com", "fine.com", "vouched.org"}
+
+
 def test_chat_round_trip(spark):
     from patitas.llm.chat import chat_digest, format_conversations
 
