@@ -5,8 +5,9 @@ subfolders) loads into the raw table named by its upper-cased stem. Headers
 bind to the table's columns ignoring case and order: missing columns are
 NULL, extra ones ignored, and every value stays text. A record whose field
 count differs from the header is rejected and kept, with its file name, in a
-table of rejects. Each file is parsed once, in parallel, and written split
-into accepted and rejected rows; the raw table is replaced (a rerun adds no
+table of rejects. Quoted fields may hold line breaks, so a file is parsed as a
+whole, by one task. It is parsed once and written split into accepted and
+rejected rows; the raw table is replaced (a rerun adds no
 rows) and published only after its write succeeds. A file whose table is
 unknown or whose load fails is reported as ``failed`` and the rest continue.
 """
@@ -22,7 +23,7 @@ from pyspark.sql import types as T
 from patitas.operators.store import VersionedTable
 from patitas.sources.raw import LOADED_AT, RAW_COLUMNS
 
-CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "mode": "PERMISSIVE", "multiLine": "false"}
+CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "mode": "PERMISSIVE", "multiLine": "true"}
 _CORRUPT = "_corrupt_record"
 
 REPORT_SCHEMA = T.StructType([
@@ -41,7 +42,7 @@ def read_csv_by_header(spark: SparkSession, path: str, columns: list[str]) -> Da
     A CSV read with a schema binds by position, so the schema is built from
     the file's own header first.
     """
-    header = spark.read.options(header="true", escape='"').csv(path).columns
+    header = spark.read.options(**CSV_OPTIONS).csv(path).columns
     schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(header))] + [T.StructField(_CORRUPT, T.StringType())])
     df = spark.read.schema(schema).options(**CSV_OPTIONS, columnNameOfCorruptRecord=_CORRUPT).csv(path)
     position = {}
