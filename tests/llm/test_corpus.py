@@ -92,6 +92,17 @@ def test_decontamination_finds_edited_copies_only(spark, documents):
     assert contaminated(docs, items.limit(0)).count() == 0 and contaminated(docs.limit(0), items).count() == 0
 
 
+def test_decontamination_finds_scattered_edits_and_short_items(spark, documents):
+    from patitas.llm.decontamination import contaminated
+
+    item = prose(1, 40).split()
+    edited = [" ".join("changed" if i % 5 == k else w for i, w in enumerate(item)) for k in range(5)]
+    texts = [" ".join(item), *edited, "so blue Whale, they", "a whale blue", "我们说今天天气很好。", "今天很好"]
+    items = [(1, " ".join(item)), (2, "blue whale"), (3, "they"), (4, "今天天气很好"), (5, "说")]
+    found = contaminated(documents(texts), spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {*((i, 1) for i in range(6)), (6, 2), (6, 3), (8, 4), (8, 5)}
+
+
 def test_alignment_equals_cell_by_cell_scores():
     from patitas.llm.decontamination import align
 
