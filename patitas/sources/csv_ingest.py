@@ -1,12 +1,14 @@
 """Distributed ingestion of a folder of operational CSV exports.
 
 Every ``*.csv`` file directly in the folder (exact, case-sensitive suffix; no
-subfolders) loads into the raw table named by its upper-cased stem. Headers
+subfolders) loads into the raw table named by its upper-cased stem. A folder with
+such a name is one export in parts, each with the header. Headers
 bind to the table's columns ignoring case and order: missing columns are
 NULL, extra ones ignored, and every value stays text. A record whose field
 count differs from the header is rejected and kept, with its file name, in a
 table of rejects. Quoted fields may hold line breaks, so a file is parsed as a
-whole, by one task. It is parsed once and written split into accepted and
+whole, by one task; the parts of a large export are parsed in parallel. Each is
+parsed once and written split into accepted and
 rejected rows; the raw table is replaced (a rerun adds no
 rows) and published only after its write succeeds. A file whose table is
 unknown or whose load fails is reported as ``failed`` and the rest continue.
@@ -64,7 +66,7 @@ def ingest_csv_folder(
     folder = folder.rstrip("/")
     target_root = target_root.rstrip("/")
     probe = VersionedTable(spark, target_root)
-    entries = sorted(name for name, is_file in probe.list_files(folder) if is_file and name.endswith(".csv"))
+    entries = sorted(name for name, _ in probe.list_files(folder) if name.endswith(".csv"))
     stamp = F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz")
     report = []
     for name in entries:

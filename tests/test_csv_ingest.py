@@ -17,3 +17,12 @@ def test_quoted_line_breaks_stay_in_their_record(spark, tmp_path):
     assert {(r.table_name, r.status, r.rows_loaded, r.rows_rejected) for r in report} == {("SITES", "loaded", 3, 2), ("CRLF", "loaded", 2, 0)}
     rows = VersionedTable(spark, str(tmp_path / "raw/SITES")).read().collect()
     assert {(r.id, r.note) for r in rows} == {("1", 'two\nlines, "quoted"'), ("2", "plain"), ("4", "last\n")}
+
+
+def test_an_export_in_parts_is_one_table(spark, tmp_path):
+    folder = tmp_path / "exports"
+    (folder / "sites.csv").mkdir(parents=True)
+    for i in range(3):
+        (folder / f"sites.csv/part-{i}").write_text(f"NOTE,id\nx,{i}\nbad\n")
+    report = ingest_csv_folder(spark, str(folder), str(tmp_path / "raw"), dt.datetime(2026, 1, 1), {"sites": ["id", "note"]}).collect()
+    assert [tuple(r) for r in report] == [("sites.csv", "SITES", "loaded", 3, 3)]
