@@ -10,13 +10,21 @@ from pyspark.sql import functions as F
 PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 PLAIN_INTEGER = r"^[+-]?[0-9]+$"
 
+#: Characters around a typed value that mean nothing (``trim`` alone removes spaces only).
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
+def strip_white_space(c: Column) -> Column:
+    """Text without white space at either end."""
+    return F.trim(c, F.lit(WHITE_SPACE))
+
 
 def to_decimal(c: Column, precision: int = 10, scale: int = 2) -> Column:
     """Trimmed plain decimal text as ``decimal(p,s)`` rounded half up; else NULL.
 
     Overflowing values are NULL too.
     """
-    t = F.trim(c)
+    t = strip_white_space(c)
     return F.when(t.rlike(PLAIN_DECIMAL), t.try_cast(f"decimal({precision},{scale})"))
 
 

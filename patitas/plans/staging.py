@@ -168,7 +168,7 @@ def parse_payload(raw: DataFrame) -> DataFrame:
     ``parse_json`` is strict: malformed text fails the job.
     """
     p = F.col("payload_donacion")
-    return raw.withColumn("_payload", F.when(F.trim(p) != "", F.parse_json(p)))
+    return raw.withColumn("_payload", F.when(numbers.strip_white_space(p) != "", F.parse_json(p)))
 
 
 def _budget_is_no_number(payload: Column) -> Column:
@@ -180,6 +180,8 @@ def _budget_is_no_number(payload: Column) -> Column:
 def stage_donations(raw: DataFrame, extra=()) -> DataFrame:
     """Flattened donation events with cleaned amount and payment method.
 
+    Amounts and budgets that are numbers but too large for their type are NULL.
+
     ``extra`` raw columns (such as the load stamp) are carried along.
     """
     parsed = parse_payload(raw)
@@ -196,7 +198,7 @@ def stage_donations(raw: DataFrame, extra=()) -> DataFrame:
         F.variant_get(v, "$.campaign.campaign_id", "string").alias("campaign_id"),
         F.variant_get(v, "$.campaign.campaign_name", "string").alias("campaign_name"),
         F.when(_budget_is_no_number(v), F.raise_error(F.lit("campaign budget is not a number")).cast("decimal(10,2)"))
-        .otherwise(F.variant_get(v, "$.campaign.budget", "decimal(10,2)"))
+        .otherwise(F.try_variant_get(v, "$.campaign.budget", "decimal(10,2)"))
         .alias("campaign_budget"),
         *extra,
     )
@@ -211,7 +213,7 @@ def donation_problem() -> Column:
     amount_text = F.try_variant_get(v, "$.importe", "string")
     return (
         F.when(ts.isNull(), F.lit("bad_timestamp"))
-        .when(p.isNull() | (F.trim(p) == "") | v.isNull() | ~F.coalesce(is_object, F.lit(False)), F.lit("bad_json"))
+        .when(p.isNull() | (numbers.strip_white_space(p) == "") | v.isNull() | ~F.coalesce(is_object, F.lit(False)), F.lit("bad_json"))
         .when(numbers.clean_money(amount_text).isNull(), F.lit("bad_amount"))
         .when(_budget_is_no_number(v), F.lit("bad_budget"))
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from patitas import jobs
 from patitas.plans import history
+from patitas.plans.warehouse import Warehouse
 from patitas.sources.raw import Tables
 
 
@@ -26,7 +27,7 @@ def test_column_pruning_reaches_the_scan(spark, small):
 
 
 def test_top1_is_limited_before_the_shuffle(spark, small):
-    plan = _plan(jobs.dim_campaigns(spark, small))
+    plan = _plan(Warehouse(spark, small).dim_campaigns)
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
