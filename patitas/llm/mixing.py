@@ -33,8 +33,8 @@ WEIGHTS = (5, 2, 1)
 BLOCK = 256
 SHARDS = 64
 REPEATS = 3
-#: Parts in which a source's documents are numbered side by side.
-PARTS = 1024
+#: A source's documents are numbered side by side in parts of about this many.
+PART = 4096
 
 
 def targets(sizes: Sequence[int], weights: Sequence[float], repeats: float = REPEATS) -> np.ndarray:
@@ -75,15 +75,7 @@ def permuted(index: np.ndarray, key: np.ndarray, size: np.ndarray) -> np.ndarray
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for b in slices(batches):
         size = pa.array(Words(b.column("text")).counts)
-        yield pa.RecordBatch.from_arrays([*b.columns, size], names=[*b.schema.names, "size"])
-
-
-def _sized(docs: DataFrame) -> DataFrame:
-    """Documents with the hash and ``size`` in words of their text, dealt into parts of their source."""
-    texts = docs.select("doc_id", "source", F.xxhash64("text").alias("text_hash"), "text")
-    part = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(PARTS)).cast("int")
-    schema = "doc_id bigint, source string, text_hash bigint, text string, size bigint"
-    return texts.mapInArrow(_counted, schema).withColumn("part", part)
+        yield pa.RecordBatch.from_arrays([*b.columns[:-1], size], names=[*b.schema.names[:-1], "size"])
 
 
 class Mix:
@@ -99,7 +91,12 @@ class Mix:
         seed: int = 1,
     ):
         self.spark, self.block, self.shards, self.seed = docs.sparkSession, block, shards, seed
-        self.docs = _sized(docs)
+        part = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(1 + docs.count() // PART))
+        self.texts = docs.select("doc_id", "source", F.xxhash64("text").alias("text_hash"), "text").withColumn("part", part)
+        # The size of each text in words; texts themselves stay where they are.
+        self.docs = self.texts.select("doc_id", "source", "text_hash", "part", "text").mapInArrow(
+            _counted, "doc_id bigint, source string, text_hash bigint, part bigint, size bigint"
+        )
         self.parts = stored(self.docs.groupBy("source", "part").agg(F.sum("size").alias("words")), "parts")
         rows = self.parts.groupBy("source").agg(F.sum("words").alias("n")).collect()
         rows.sort(key=lambda r: (r["source"] is None, r["source"] or ""))  # by code point, null last
@@ -108,23 +105,34 @@ class Mix:
         self.sources["source_size"] = size
         self.sources["target"] = targets(size, [weights[i % len(weights)] for i in range(len(rows))], repeats)
 
+    def facts(self) -> DataFrame:
+        """The sources with their numbers, small enough for every task."""
+        rows = [(int(r.number), r.source, int(r.source_size), float(r.target)) for r in self.sources.itertuples()]
+        return F.broadcast(self.spark.createDataFrame(rows, "number int, _source string, source_size bigint, target double"))
+
+    def known(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the facts of their ``source`` in its place."""
+        return rows.join(self.facts(), F.col("source").eqNullSafe(F.col("_source"))).drop("source", "_source")
+
+    def bases(self) -> DataFrame:
+        """``base`` of each part: the number of its source's words before it."""
+        before = Window.partitionBy("number").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+        return self.known(self.parts).select("number", "part", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("base"))
+
     def placed(self) -> DataFrame:
         """Documents with their source's ``number`` and ``start``, the number of words before them in it."""
-        before = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-        facts = self.spark.createDataFrame(
-            [(int(r.number), r.source, int(r.source_size), float(r.target)) for r in self.sources.itertuples()],
-            "number int, _s string, source_size bigint, target double",
-        )
-        base = self.parts.select("source", "part", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("base"))
-        base = base.join(facts, F.col("source").eqNullSafe(F.col("_s"))).drop("_s")
-        base = base.withColumnRenamed("source", "_source").withColumnRenamed("part", "_part")
-        inside = Window.partitionBy("source", "part").orderBy("doc_id", "text_hash")
-        inside = F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, -1))
-        return (
-            self.docs.withColumn("inside", F.coalesce(inside, F.lit(0)))
-            .join(base, F.col("source").eqNullSafe(F.col("_source")) & (F.col("part") == F.col("_part")))
-            .withColumn("start", F.col("base") + F.col("inside"))
-            .drop("_source", "_part", "part", "base", "inside")
+        inside = Window.partitionBy("number", "part").orderBy("doc_id", "text_hash").rowsBetween(Window.unboundedPreceding, -1)
+        start = F.col("base") + F.coalesce(F.sum("size").over(inside), F.lit(0))
+        docs = self.known(self.docs).hint("merge").join(self.bases(), ["number", "part"])
+        return docs.withColumn("start", start).drop("part", "base")
+
+    def in_order(self) -> DataFrame:
+        """Each part in one task: a row with its ``base``, then its texts in order."""
+        texts = self.known(self.texts).select("number", "part", F.lit(None).cast("bigint").alias("base"), "doc_id", "text_hash", "text")
+        rows = texts.unionByName(self.bases(), allowMissingColumns=True)
+        # An explicit repartition, since the planner may split a large part of a join.
+        return rows.repartition("number", "part").sortWithinPartitions(
+            "number", "part", F.col("base").asc_nulls_last(), "doc_id", "text_hash"
         )
 
     def slots(self) -> DataFrame:
@@ -169,7 +177,7 @@ class Mix:
 def taken_words(docs: DataFrame, **options) -> DataFrame:
     """How many words the mix takes of each document, repeats counted, beside its source's size and target."""
     mix = Mix(docs.select("doc_id", "source", "text"), **options)
-    placed = stored(mix.placed().drop("text"), "placed")
+    placed = stored(mix.placed(), "placed")
     columns = ["doc_id", "size", "source_size", "target"]
     ends = F.col("start") + F.col("size")
     pieces = (
@@ -180,7 +188,8 @@ def taken_words(docs: DataFrame, **options) -> DataFrame:
     )
     words = F.greatest(F.least("high", F.coalesce("words", F.lit(0))) - F.col("low"), F.lit(0))
     taken = (
-        pieces.join(mix.slots(), ["number", "block"], "left")
+        # Slots grow with the documents, which the planner can't see.
+        pieces.hint("merge").join(mix.slots(), ["number", "block"], "left")
         .groupBy("number", "start", *columns)
         .agg(F.coalesce(F.sum(words), F.lit(0)).alias("taken"))
     )
@@ -189,19 +198,26 @@ def taken_words(docs: DataFrame, **options) -> DataFrame:
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], block: int) -> Iterator[pa.RecordBatch]:
-    """Cut each text at its source's block borders."""
+    """Cut each text at its source's block borders; rows come as in ``Mix.in_order``."""
+    done = 0
     for b in slices(batches):
         words = Words(b.column("text"))
-        start, size = b.column("start").to_numpy(), words.counts
+        size, base = words.counts, b.column("base")
+        new = base.is_valid().to_numpy(zero_copy_only=False)
+        # A text starts after the base of its part and the texts since.
+        gone = np.where(new, base.fill_null(0).to_numpy(), size)
+        before = done + np.concatenate(([0], np.cumsum(gone)[:-1]))
+        start = before - np.maximum.accumulate(np.where(new, before, 0))
+        done = int(start[-1] + gone[-1])
         own = np.flatnonzero(size)
-        first, last = start[own] // block, (start[own] + size[own] - 1) // block
-        number = last - first + 1
+        first, end = start[own] // block, (start[own] + size[own] - 1) // block
+        number = end - first + 1
         doc = np.repeat(own, number)
         part = np.arange(len(doc)) + np.repeat(first - np.concatenate(([0], np.cumsum(number)[:-1])), number)
         low = np.maximum(part * block, start[doc])
         high = np.minimum((part + 1) * block, start[doc] + size[doc])
         word = words.first[doc] - start[doc]
-        begin, end = words.start[word + low], words.end[word + high - 1]
+        begin, stop = words.start[word + low], words.end[word + high - 1]
         raw = words.data.tobytes()
         rows = pa.array(doc)
         yield pa.RecordBatch.from_arrays(
@@ -210,32 +226,32 @@ def _pieces(batches: Iterator[pa.RecordBatch], block: int) -> Iterator[pa.Record
                 pa.array(part),
                 pa.array(low - part * block),
                 b.column("doc_id").take(rows),
-                pa.array([raw[i:j] for i, j in zip(begin.tolist(), end.tolist())], pa.binary()).cast(pa.string()),
+                pa.array([raw[i:j] for i, j in zip(begin.tolist(), stop.tolist())], pa.binary()).cast(pa.string()),
             ],
             names=["number", "block", "at", "doc_id", "text"],
         )
 
 
 def mixed_blocks(docs: DataFrame, **options) -> DataFrame:
-    """The mix itself: ``shard``, ``slot``, ``source``, ``doc_ids`` and ``text`` of every block taken."""
+    """The mix itself: ``shard``, ``slot``, ``source``, ``doc_ids`` and ``text`` of every block taken.
+
+    Texts move twice: to the documents of their part, and as pieces to their block.
+    """
     mix = Mix(docs.select("doc_id", "source", "text"), **options)
     block = mix.block
     piece = "number int, block bigint, at bigint, doc_id bigint, text string"
     blocks = (
-        mix.placed().select("number", "start", "doc_id", "text")
+        mix.in_order().select("number", "base", "doc_id", "text")
         .mapInArrow(lambda it: _pieces(it, block), piece)
         .groupBy("number", "block")
         .agg(F.sort_array(F.collect_list(F.struct("at", "doc_id", "text"))).alias("pieces"))  # at most a block of words
     )
-    names = mix.spark.createDataFrame(
-        [(int(r.number), r.source) for r in mix.sources.itertuples()], "number int, source string"
-    )
     text = F.array_join("pieces.text", "\n")
     # A pass that ends inside a block takes only its first words.
     shortened = F.array_join(F.slice(F.split(text, r"[\x20\x09-\x0D]+"), F.lit(1), F.col("words").cast("int")), " ")
     return (
-        blocks.join(mix.slots(), ["number", "block"])
-        .join(names, "number")
+        blocks.hint("merge").join(mix.slots(), ["number", "block"])
+        .join(mix.facts().withColumnRenamed("_source", "source"), "number")
         .withColumn("pieces", F.filter("pieces", lambda p: p["at"] < F.col("words")))
         .withColumn("text", F.when(F.col("words") < block, shortened).otherwise(text))
         .select("shard", "slot", "source", "words", F.array_distinct("pieces.doc_id").alias("doc_ids"), "text")

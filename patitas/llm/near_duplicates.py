@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patitas.llm.sieve import sieve
 from patitas.llm.store import stored
 from patitas.llm.words import Words, forest, mix, runs, shingles, slices, text_bytes
 from patitas.operators.components import connected_components
@@ -192,11 +193,13 @@ def near_duplicate_classes(
             (F.col("side") != F.col("other")).alias("across"),
         )
     )
-    # Candidates are a share of all texts, so texts are shuffled whatever their number.
-    # Of the rows without an id, one of each text is enough.
-    fetched = texts.filter("doc_id is not null").unionByName(texts.filter("doc_id is null").dropDuplicates(["digest"]))
-    fetched = fetched.select(*_row_key("doc_id"), "digest", "text")
-    tasks = fetched.hint("merge").join(stored(dealt, "tasks"), ["doc_id", "no_id", "digest"])
+    dealt = stored(dealt, "tasks")
+    row = F.xxhash64("doc_id", "no_id", "digest")
+    wanted = sieve(dealt.select(row.alias("row")), "row")
+    # Only texts to compare are shuffled. Of the rows without an id, one of each text is enough.
+    fetched = texts.select(*_row_key("doc_id"), "digest", "text").filter(wanted(row))
+    fetched = fetched.filter("not no_id").unionByName(fetched.filter("no_id").dropDuplicates(["digest"]))
+    tasks = fetched.hint("merge").join(dealt, ["doc_id", "no_id", "digest"])
     links = stored(
         tasks.repartition("task")
         .sortWithinPartitions("task")
@@ -251,16 +254,21 @@ def near_duplicates(docs: DataFrame, **options) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one with the smallest doc_id."""
     classes = stored(near_duplicate_classes(docs, **options), "classes").select(
-        F.col("digest").alias("_digest"),
-        F.col("first_id").alias("_first"),
-        F.col("same_rows").alias("_rows"),
-        (F.col("digest") == F.col("group_digest")).alias("_stays"),
+        "digest", "first_id", "same_rows", (F.col("digest") == F.col("group_digest")).alias("stays")
     )
-    joined = docs.withColumn("_digest", F.unhex(F.md5("text"))).join(classes, "_digest", "left")
-    alone = F.col("_stays").isNull() | (F.col("_stays") & F.col("doc_id").eqNullSafe(F.col("_first")) & (F.col("_rows") == 1))
-    again = F.col("_stays") & F.col("doc_id").eqNullSafe(F.col("_first")) & (F.col("_rows") > 1)
-    kept = joined.filter(alone).unionByName(joined.filter(again).dropDuplicates(["_digest"]))
-    return kept.select(*docs.columns)
+    grouped = sieve(classes.select(F.xxhash64("digest").alias("key")), "key")
+    # Columns of ``docs`` may have any name, so they travel in one.
+    rows = docs.select(F.struct("*").alias("row"), F.unhex(F.md5("text")).alias("digest"))
+    rows = rows.withColumn("grouped", grouped(F.xxhash64("digest")))
+    some = rows.filter("grouped").hint("merge")
+    own = F.col("stays") & F.col("row.doc_id").eqNullSafe(F.col("first_id"))
+    kept = rows.filter("not grouped").select("row").unionByName(
+        some.join(classes, "digest", "left").filter(F.col("stays").isNull() | (own & (F.col("same_rows") == 1))).select("row")
+    )
+    repeated = classes.filter("stays and same_rows > 1")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(some.join(repeated, "digest").filter(own).dropDuplicates(["digest"]).select("row"))
+    return kept.select("row.*")
 
 
 def near_duplicate_report(spark: SparkSession, tables: str) -> DataFrame:

@@ -157,6 +157,20 @@ def test_contexts_discover_identifiers(documents):
     assert {k: [(s.start, s.end, s.kind) for s in v] for k, v in added.items()} == {30: [(12, 20, "phone")]}
 
 
+def test_near_duplicate_filter_keeps_any_column(spark, documents):
+    from patitas.llm.near_duplicates import drop_near_duplicates
+
+    texts = [prose(1, 60), prose(1, 60) + " end", prose(1, 60), prose(2, 60), prose(3, 60), None, None, ""]
+    docs = documents(texts, ids=[5, 3, 9, 1, 1, 2, 2, 4])
+    for name in ("digest", "_digest", "row", "grouped", "stays", "first_id"):
+        docs = docs.withColumn(name, docs.doc_id * 2)
+    docs = docs.union(docs.filter("doc_id = 3"))  # a repeated row
+    kept = drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 1, 2, 2, 3, 4]
+    assert all(r.digest == r.row == r.stays == 2 * r.doc_id for r in kept.collect())
+
+
 def test_mixing_meets_targets(spark, documents):
     from patitas.llm.mixing import mixed_blocks, permuted, taken_words, targets
 
@@ -178,6 +192,21 @@ def test_mixing_meets_targets(spark, documents):
     assert sum(len(WORD.findall(b.text)) for b in blocks) == sum(r.taken for r in rows)
 
 
+def test_mix_takes_what_it_reports_of_each_document(spark, documents, monkeypatch):
+    from patitas.llm import mixing
+
+    monkeypatch.setattr(mixing, "PART", 7)  # several parts a source
+    sizes = [1 + 37 * i % 900 for i in range(60)]
+    docs = documents([" ".join(f"{i}:{j}" for j in range(n)) for i, n in enumerate(sizes)], source="a")
+    docs = docs.union(documents([" ".join(f"{i}:{j}" for j in range(90)) for i in range(100, 140)], ids=range(100, 140), source="b"))
+    told = {r.doc_id: r.taken for r in mixing.taken_words(docs).collect()}
+    found = dict.fromkeys(told, 0)
+    for block in mixing.mixed_blocks(docs).collect():
+        for word in block.text.split():
+            found[int(word.split(":")[0])] += 1
+    assert found == told
+
+
 def test_vectors_match_brute_force(spark):
     from patitas.llm.similar_vectors import link_vectors
 
