@@ -39,7 +39,8 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 _DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_NUMBERED = re.compile(r"[^\x20\x09-\x0D]*[0-9][^\x20\x09-\x0D]*")
+_SPACED = re.compile(r"[^\x20\x09-\x0D]+")
+_DIGIT = re.compile("[0-9]")
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -105,7 +106,9 @@ def seeds(text: str) -> list[tuple[int, int, str]]:
 def mentions(text: str, known: list[tuple[int, int, str]]) -> Iterator[tuple[int, int, str | None, str, str]]:
     """Seeds and candidates as (start, end, kind or None, value, context)."""
     spans, i = [(s, e, k) for s, e, k in known], 0
-    for m in _NUMBERED.finditer(text):
+    for m in _SPACED.finditer(text):
+        if not _DIGIT.search(m[0]):
+            continue
         word = m[0].strip(".,;:!?()[]{}<>\"'*#$%&=")
         if sum(c.isdigit() for c in word) < 3:
             continue

@@ -369,3 +369,15 @@ def test_samples_hold_the_smallest_hashes_of_each_class(spark):
         hashes.setdefault(r.c, []).append((r.h, r.doc_id))
     want = {(i, c) for c, all_ in hashes.items() for _, i in sorted(all_)[:300]}
     assert {(r.doc_id, r.c) for r in sample_per_class(rows, "c", 300).collect()} == want
+
+
+def test_long_texts_without_spaces_are_read_in_linear_time():
+    import time
+
+    from patitas.llm.personal_data import mentions, seeds
+
+    began = time.process_time()
+    for piece in ("x", "a.", "7", "+1(", "x@", "1.", "ab-", "@a.b", "é"):
+        text = piece * (1_000_000 // len(piece))
+        list(mentions(text, seeds(text)))
+    assert time.process_time() - began < 60
