@@ -27,11 +27,13 @@ from patitas.plans import movements as moves
 from patitas.plans.facts import DONATION_MARK, MOVEMENT_MARK, maintain_fact, movement_prefer
 from patitas.plans.warehouse import Warehouse
 from patitas.session import job_dir
+from patitas.sources.csv_ingest import ingest_exports
 from patitas.sources.raw import LOADED_AT, RAW_TABLES, Tables
 
 AS_OF = dt.date(2026, 7, 1)
 PERIOD_START = dt.date(2024, 1, 1)
 PERIOD_END = dt.date(2026, 6, 30)
+BUILD_NOW = dt.datetime(2026, 7, 1, 12, 0, 0)
 
 
 def _wh(spark: SparkSession, tables_dir: str) -> Warehouse:
@@ -609,10 +611,16 @@ def raw_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile_columns({name: t.raw(name) for name in RAW_TABLES})
 
 
-# -- whole build and checks -----------------------------------------------------
-BUILD_NOW = dt.datetime(2026, 7, 1, 12, 0, 0)
+def quarantine_rejected_csv_records(spark: SparkSession, tables_dir: str, now: dt.datetime = BUILD_NOW) -> DataFrame:
+    """Records of the sites' CSV exports that don't fit their header, with file and reason, for the sites to repair.
+
+    The good records of the same files are loaded into bronze tables.
+    """
+    files = Tables(spark, tables_dir).read("csv_exports")
+    return ingest_exports(files, job_dir(spark, "quarantine_rejected_csv_records", tables_dir), now)
 
 
+# -- whole build and checks -----------------------------------------------------
 def warehouse_nightly_build(spark: SparkSession, tables_dir: str, now: dt.datetime = BUILD_NOW) -> DataFrame:
     """Run the nightly build into the job's folder; rows of every table written."""
     from patitas.plans.build import NightlyBuild

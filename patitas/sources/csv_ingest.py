@@ -1,32 +1,29 @@
-"""Distributed ingestion of a folder of operational CSV exports.
-
-Every ``*.csv`` file directly in the folder (exact, case-sensitive suffix; no
-subfolders) loads into the raw table named by its upper-cased stem. A folder with
-such a name is one export in parts, each with the header. Headers
-bind to the table's columns ignoring case and order: missing columns are
-NULL, extra ones ignored, and every value stays text. A record whose field
-count differs from the header is rejected and kept, with its file name, in a
-table of rejects. Quoted fields may hold line breaks, so a file is parsed as a
-whole, by one task; the parts of a large export are parsed in parallel. Each is
-parsed once and written split into accepted and
-rejected rows; the raw table is replaced (a rerun adds no
-rows) and published only after its write succeeds. A file whose table is
-unknown or whose load fails is reported as ``failed`` and the rest continue.
+"""Distributed ingestion of operational CSV exports into raw tables.
+
+An export's file name, up to its exact suffix ``.csv`` and upper-cased, names the
+raw table that its records load into. Headers bind to the table's columns ignoring case
+and order: missing columns are NULL, extra ones ignored, and every value stays text.
+Records are found as ``csv_records`` describes, many tasks to a large file. Those that
+don't fit the header of their own file are kept apart, as written and with the reason, so
+that the sites can repair and resend them.
+
+A raw table and its rejects are written in one pass, replace what was there (a rerun adds
+no rows), and are published only after the write succeeds.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from patitas.operators.store import VersionedTable
+from patitas.sources.csv_records import csv_records, field, pieces_of_files, pieces_of_texts
 from patitas.sources.raw import LOADED_AT, RAW_COLUMNS
 
-CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "mode": "PERMISSIVE", "multiLine": "true"}
-_CORRUPT = "_corrupt_record"
+SUFFIX = ".csv"
 
 REPORT_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
@@ -34,72 +31,111 @@ REPORT_SCHEMA = T.StructType([
     T.StructField("status", T.StringType()),
     T.StructField("rows_loaded", T.LongType()),
     T.StructField("rows_rejected", T.LongType()),
+    T.StructField("reason", T.StringType()),
+])
+
+REJECT_SCHEMA = T.StructType([
+    T.StructField("file_path", T.StringType()),
+    T.StructField("record", T.StringType()),
+    T.StructField("problem", T.StringType()),
+    T.StructField(LOADED_AT, T.TimestampNTZType()),
 ])
 
 
-def read_csv_by_header(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Text columns ``columns`` bound by header name, plus a carried load stamp
-    (NULL when the file has none) and the corrupt record.
+class Bronze:
+    """Raw tables and their rejected records below one folder."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+
+    def table(self, name: str) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.root}/{name}")
+
+    def rejects(self, name: str) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.root}/_rejected/{name}")
+
+    def replace(self, name: str, columns: list[str], records: DataFrame, now: dt.datetime) -> None:
+        """Make the good ones of ``records`` the contents of a raw table, and the others its rejects."""
+        stamp = F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz")
+        # An export may carry its own load stamp; only missing ones are filled.
+        loaded_at = F.coalesce(field(LOADED_AT).try_cast("timestamp_ntz"), stamp)
+        good = F.col("problem").isNull()
+        rows = records.select(
+            *map(field, columns),
+            F.when(good, loaded_at).otherwise(stamp).alias(LOADED_AT),
+            "file_path",
+            F.when(~good, F.col("record")).alias("record"),
+            "problem",
+            good.alias("_accepted"),
+        )
+        target, rejects = self.table(name), self.rejects(name)
+        split = target.write_split(rows, "_accepted")
+        schema = T.StructType([*(T.StructField(c, T.StringType()) for c in columns), T.StructField(LOADED_AT, T.TimestampNTZType())])
+        rejects.commit([f"{target.root}/data/{split[False]}"] if False in split else [], REJECT_SCHEMA)
+        target.commit([split[True]] if True in split else [], schema, {"loaded_at": now.isoformat(sep=" ")})
 
-    A CSV read with a schema binds by position, so the schema is built from
-    the file's own header first.
+
+def export_table(path: Column, tables: dict[str, list[str]] = RAW_COLUMNS) -> Column:
+    """The raw table that a CSV file belongs to, by its path; NULL for other files."""
+    name = F.element_at(F.split(path, "/"), -1)
+    stem = F.upper(F.substring(name, F.lit(1), F.length(name) - len(SUFFIX)))
+    return F.when(name.endswith(SUFFIX) & stem.isin([t.upper() for t in tables]), stem)
+
+
+def ingest_exports(
+    files: DataFrame, target_root: str, now: dt.datetime, tables: dict[str, list[str]] = RAW_COLUMNS
+) -> DataFrame:
+    """Load files given as rows of ``file_path`` and ``content``; returns the rejected records.
+
+    Each raw table is replaced by the good records of all its files.
     """
-    header = spark.read.options(**CSV_OPTIONS).csv(path).columns
-    schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(header))] + [T.StructField(_CORRUPT, T.StringType())])
-    df = spark.read.schema(schema).options(**CSV_OPTIONS, columnNameOfCorruptRecord=_CORRUPT).csv(path)
-    position = {}
-    for i, name in enumerate(header):
-        position.setdefault(name.strip().lower(), i)
-    picked = [
-        (F.col(f"_c{position[c.lower()]}") if c.lower() in position else F.lit(None).cast("string")).alias(c)
-        for c in columns
-    ]
-    stamp = LOADED_AT.lower()
-    carried = (F.col(f"_c{position[stamp]}") if stamp in position else F.lit(None)).cast("string").alias(LOADED_AT)
-    return df.select(*picked, carried, F.col(_CORRUPT))
+    spark = files.sparkSession
+    bronze = Bronze(spark, target_root)
+    known = files.withColumn("table_name", export_table(F.col("file_path"), tables)).filter("table_name is not null")
+    records = csv_records(pieces_of_texts(known)).withColumn("table_name", export_table(F.col("file_path"), tables))
+    # All files are parsed once; each table then reads its own share.
+    parsed = VersionedTable(spark, f"{bronze.root}/_parsed")
+    part = parsed.write_part_partitioned(records, "table_name")
+    schema = T.StructType([f for f in records.schema.fields if f.name != "table_name"])
+    found = set(parsed.partition_values(part, "table_name"))
+    rejected = []
+    for name in [t.upper() for t in tables]:
+        rows = parsed.read_paths([f"{part}/table_name={name}"], schema) if name in found else spark.createDataFrame([], schema)
+        bronze.replace(name, tables[name.lower()], rows, now)
+        rejected.append(bronze.rejects(name).read().select("file_path", F.lit(name).alias("table_name"), "record", "problem"))
+    result = rejected[0]
+    for more in rejected[1:]:
+        result = result.unionByName(more)
+    return result
 
 
 def ingest_csv_folder(
     spark: SparkSession, folder: str, target_root: str, now: dt.datetime, tables: dict[str, list[str]] = RAW_COLUMNS
 ) -> DataFrame:
-    """Load every CSV of ``folder`` into ``target_root``; one report row per file."""
+    """Load every export directly in ``folder``; one report row each.
+
+    A folder named like an export is one export in parts, each with a header of its own. An
+    export whose table is unknown or whose load fails is reported with the reason, and the
+    rest continue.
+    """
     folder = folder.rstrip("/")
-    target_root = target_root.rstrip("/")
-    probe = VersionedTable(spark, target_root)
-    entries = sorted(name for name, _ in probe.list_files(folder) if name.endswith(".csv"))
-    stamp = F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz")
+    bronze = Bronze(spark, target_root)
+    probe = VersionedTable(spark, bronze.root)
     report = []
-    for name in entries:
-        table_name = name[: -len(".csv")].upper()
-        columns = tables.get(table_name.lower())
+    for name, is_file in sorted(e for e in probe.list_files(folder) if e[0].endswith(SUFFIX)):
+        table = name.removesuffix(SUFFIX).upper()
+        columns = tables.get(table.lower())
         if columns is None:
-            report.append((name, table_name, "failed", 0, 0))
+            report.append((name, table, "failed", 0, 0, "no such table"))
             continue
+        path = f"{folder}/{name}"
         try:
-            parsed = read_csv_by_header(spark, f"{folder}/{name}", columns)
-            rows = parsed.select(
-                *columns,
-                # An export may carry its own load stamp; only missing ones are filled.
-                F.coalesce(F.col(LOADED_AT).try_cast("timestamp_ntz"), stamp).alias(LOADED_AT),
-                F.lit(name).alias("file_name"),
-                F.col(_CORRUPT).alias("record"),
-                F.col(_CORRUPT).isNull().alias("_accepted"),
-            )
-            target = VersionedTable(spark, f"{target_root}/{table_name}")
-            rejects = VersionedTable(spark, f"{target_root}/_rejected/{table_name}")
-            split = target.write_split(rows, "_accepted")
-            good_schema = T.StructType([T.StructField(c, T.StringType()) for c in columns] + [T.StructField(LOADED_AT, T.TimestampNTZType())])
-            bad_schema = T.StructType([
-                T.StructField("file_name", T.StringType()), T.StructField("record", T.StringType()),
-                T.StructField(LOADED_AT, T.TimestampNTZType()),
-            ])
-            good = [split[True]] if True in split else []
-            bad = [f"{target.root}/data/{split[False]}"] if False in split else []
-            rejects.commit(bad, bad_schema, {"file_name": name})
-            target.commit(good, good_schema, {"file_name": name, "loaded_at": now.isoformat(sep=" ")})
-            loaded = target.read().count()
-            rejected = rejects.read().count()
-            report.append((name, table_name, "loaded", loaded, rejected))
-        except Exception:
-            report.append((name, table_name, "failed", 0, 0))
+            paths = [path] if is_file else [f"{path}/{part}" for part, _ in probe.list_files(path) if part[0] not in "._"]
+            if not paths:
+                raise FileNotFoundError(f"{name} has no parts")
+            records = csv_records(pieces_of_files(spark, paths)).withColumn("file_path", F.lit(name))
+            bronze.replace(table, columns, records, now)
+            report.append((name, table, "loaded", bronze.table(table).read().count(), bronze.rejects(table).read().count(), None))
+        except Exception as error:
+            report.append((name, table, "failed", 0, 0, str(error).split("\n")[0]))
     return spark.createDataFrame(report, REPORT_SCHEMA)
