@@ -34,7 +34,7 @@ BLOCK = 256
 SHARDS = 64
 REPEATS = 3
 #: A source's documents are numbered side by side in parts of about this many.
-PART = 4096
+PART = 1024
 
 
 def targets(sizes: Sequence[int], weights: Sequence[float], repeats: float = REPEATS) -> np.ndarray:
