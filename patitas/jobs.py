@@ -25,6 +25,7 @@ from patitas.plans import donations as gifts
 from patitas.plans import history, marts, staging
 from patitas.plans import movements as moves
 from patitas.plans.facts import DONATION_MARK, MOVEMENT_MARK, maintain_fact, movement_prefer
+from patitas.plans.repair import animal_keys_by_load, keyed_as_built, repair_animal_keys
 from patitas.plans.warehouse import Warehouse
 from patitas.session import job_dir
 from patitas.sources.csv_ingest import ingest_exports
@@ -196,6 +197,19 @@ def fact_donations_incremental(spark: SparkSession, tables_dir: str) -> DataFram
                          loads=_loads(spark, tables_dir, "donations"))
 
 
+def repair_stranded_movement_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movements whose stored animal key was outdated by a rename or late registration, with the old and the repaired key.
+
+    The fact is kept as nightly builds leave it, each run with the animal keys of its day; the repaired
+    fact is published beside it.
+    """
+    base, wh = job_dir(spark, "repair_stranded_movement_keys", tables_dir), _wh(spark, tables_dir)
+    nightly, repaired = (VersionedTable(spark, f"{base}/{name}") for name in ("nightly", "repaired"))
+    runs = keyed_as_built(wh.movement_runs(extra=["animal_id"]), animal_keys_by_load(wh.animals_history))
+    maintain_fact(nightly, runs, "movimiento_key", MOVEMENT_MARK, movement_prefer(), loads=_loads(spark, tables_dir, "movimientos"))
+    return repair_animal_keys(nightly, repaired, wh.dim_animals)
+
+
 def late_movements_missed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Movements the strict high-water-mark load never stored."""
     wh = _wh(spark, tables_dir)

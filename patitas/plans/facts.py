@@ -27,21 +27,21 @@ def movement_prefer():
     return [F.col("fecha_evento").desc_nulls_last()]
 
 
-def _month_of(mark: HighWaterMark):
+def month_of(mark: HighWaterMark):
     """Partition label of a row: the month of its event value ('none' if NULL)."""
     return F.coalesce(F.date_format(F.to_date(F.col(mark.event_col)), "yyyy-MM"), F.lit("none"))
 
 
-def _write_months(store: VersionedTable, rows: DataFrame, mark: HighWaterMark) -> tuple[dict, dict]:
+def write_months(store: VersionedTable, rows: DataFrame, mark: HighWaterMark) -> tuple[dict, dict]:
     """Write ``rows`` split by month; returns {month: part} and {month: max event}."""
-    name = store.write_part_partitioned(rows.withColumn("_month", _month_of(mark)), "_month")
+    name = store.write_part_partitioned(rows.withColumn("_month", month_of(mark)), "_month")
     parts = {m: f"{name}/_month={m}" for m in store.partition_values(name, "_month")}
     if not parts:
         return {}, {}
     written = store.read_paths(list(parts.values()), rows.schema)
     maxima = {
         r["_m"]: (None if r["_x"] is None else r["_x"].isoformat(sep=" ") if hasattr(r["_x"], "hour") else r["_x"].isoformat())
-        for r in written.groupBy(_month_of(mark).alias("_m")).agg(F.max(mark.event_col).alias("_x")).collect()
+        for r in written.groupBy(month_of(mark).alias("_m")).agg(F.max(mark.event_col).alias("_x")).collect()
     }
     return parts, maxima
 
@@ -94,8 +94,8 @@ def _commit_batch(
         # Months to rewrite: those of the winners and those where a replaced
         # key is stored now (a two-column scan, and at most one row per month
         # reaches the driver).
-        winner_months = winners.select(_month_of(mark).alias("_m"))
-        holder_months = stored.join(winners.select(key), key, "left_semi").select(_month_of(mark).alias("_m"))
+        winner_months = winners.select(month_of(mark).alias("_m"))
+        holder_months = stored.join(winners.select(key), key, "left_semi").select(month_of(mark).alias("_m"))
         touched = {r["_m"] for r in winner_months.unionByName(holder_months).distinct().collect()}
         base = store.read([months[m] for m in sorted(touched) if m in months]) if touched else None
         if base is None:
@@ -105,7 +105,7 @@ def _commit_batch(
     kept_months = {m: p for m, p in months.items() if m not in touched}
     kept_max = {m: v for m, v in maxima.items() if m not in touched}
     if new_rows is not None:
-        new_parts, new_max = _write_months(store, new_rows.select(*cols), mark)
+        new_parts, new_max = write_months(store, new_rows.select(*cols), mark)
         kept_months.update(new_parts)
         kept_max.update(new_max)
     out_schema = schema if schema is not None else batch.drop("_run").schema
