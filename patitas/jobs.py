@@ -24,6 +24,7 @@ from patitas.operators.store import VersionedTable
 from patitas.plans import donations as gifts
 from patitas.plans import history, marts, staging
 from patitas.plans import movements as moves
+from patitas.plans.erasure import erase_inactive
 from patitas.plans.facts import DONATION_MARK, MOVEMENT_MARK, maintain_fact, movement_prefer
 from patitas.plans.repair import animal_keys_by_load, keyed_as_built, repair_animal_keys
 from patitas.plans.warehouse import Warehouse
@@ -78,6 +79,14 @@ def animal_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return change_log(h, "animal_key", ["peso_kg", "tiene_microchip", "condicion_ingreso"], carry=["id_animal"])
 
 
+def erase_inactive_people(
+    spark: SparkSession, tables_dir: str, cutoff: dt.datetime = dt.datetime(2025, 1, 1)
+) -> DataFrame:
+    """People not seen since ``cutoff``, whose name and contacts are erased from the stored raw table and history."""
+    wh, root = _wh(spark, tables_dir), job_dir(spark, "erase_inactive_people", tables_dir)
+    return erase_inactive(spark, root, wh.raw("adopters"), wh.stage_movements, wh.stage_donations, cutoff)
+
+
 # -- silver ---------------------------------------------------------------------
 def clean_user_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validated, standardised contact columns of every people row."""

@@ -32,6 +32,7 @@ class VersionedTable:
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._made: set[str] = set()  # data folders that this object has written
 
     # -- manifests ---------------------------------------------------------
     def _manifest_dir(self):
@@ -103,9 +104,25 @@ class VersionedTable:
         m = self.manifest()
         return [] if m is None else list(m["parts"])
 
+    def _new_folder(self) -> str:
+        name = uuid.uuid4().hex
+        self._made.add(name)
+        return name
+
+    def drop_superseded(self, parts: list[str]) -> list[str]:
+        """Delete parts that are no longer published, if this object wrote them; returns the others.
+
+        A part is deleted with its whole folder once no part of that folder is published.
+        """
+        used = {p.split("/")[0] for p in self.parts()}
+        folders = {p.split("/")[0] for p in parts} - used
+        for name in folders & self._made:
+            self._fs.delete(self._Path(f"{self.root}/data/{name}"), True)
+        return [p for p in parts if p.split("/")[0] not in folders & self._made]
+
     def write_part(self, df: DataFrame) -> str:
         """Write ``df`` to a new data folder; it is invisible until committed."""
-        name = uuid.uuid4().hex
+        name = self._new_folder()
         df.write.mode("errorifexists").parquet(f"{self.root}/data/{name}")
         return name
 
@@ -117,7 +134,7 @@ class VersionedTable:
 
     def write_part_partitioned(self, df: DataFrame, column: str) -> str:
         """Write ``df`` once into a new folder split by ``column``'s values."""
-        name = uuid.uuid4().hex
+        name = self._new_folder()
         # Rebalancing on the partition column lets AQE give each value a few
         # evenly sized files: large values are split, small ones packed.
         df.hint("rebalance", column).write.mode("errorifexists").partitionBy(column).parquet(f"{self.root}/data/{name}")
@@ -145,7 +162,7 @@ class VersionedTable:
         Returns the part name of each flag value that received rows (the flag
         column itself is not stored).
         """
-        name = uuid.uuid4().hex
+        name = self._new_folder()
         df.write.mode("errorifexists").partitionBy(flag).parquet(f"{self.root}/data/{name}")
         out = {}
         for value in (True, False):

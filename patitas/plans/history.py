@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -93,12 +94,14 @@ class StoredHistory:
     closed versions and replaces only the part of open versions. The manifest
     records the applied loads: rerunning skips them, and a job stopped midway
     resumes from the last published state. If an applied load has grown since,
-    the history is built anew.
+    the history is built anew. ``finish`` has the last word on what is stored of
+    the versions, without an effect on which there are.
     """
 
-    def __init__(self, table: VersionedTable, spec: HistorySpec):
+    def __init__(self, table: VersionedTable, spec: HistorySpec, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows):
         self.table = table
         self.spec = spec
+        self.finish = finish
 
     def read(self) -> DataFrame | None:
         return self.table.read()
@@ -121,6 +124,7 @@ class StoredHistory:
         if meta.get("open_part"):
             prior = self.table.read([meta["open_part"]])
         versions = history_versions(rows, spec.key, spec.tracked, prior_open=prior).select(*spec.columns())
+        versions = self.finish(versions)
         split = self.table.write_split(versions.withColumn("_open", F.col(VALID_TO).isNull()), "_open")
         closed = list(meta.get("closed_parts", []))
         if False in split:
