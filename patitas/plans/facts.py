@@ -6,6 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patitas.operators.buckets import KeyIndex
 from patitas.operators.incremental import (
     HighWaterMark,
     first_fall,
@@ -91,12 +92,13 @@ def _commit_batch(
         base_mark = max(marks)
         stored = store.read()
         winners = winners_of(batch, stored)
-        # Months to rewrite: those of the winners and those where a replaced
-        # key is stored now (a two-column scan, and at most one row per month
-        # reaches the driver).
-        winner_months = winners.select(month_of(mark).alias("_m"))
-        holder_months = stored.join(winners.select(key), key, "left_semi").select(month_of(mark).alias("_m"))
-        touched = {r["_m"] for r in winner_months.unionByName(holder_months).distinct().collect()}
+        # Months to rewrite: those of the winners and those where a replaced key is stored now.
+        index = KeyIndex(store, key)
+        if not index.exists():
+            index.add(stored, month_of(mark))
+        touched = index.months(winners) & months.keys()
+        touched |= {r["_m"] for r in winners.select(month_of(mark).alias("_m")).distinct().collect()}
+        index.add(winners, month_of(mark))
         base = store.read([months[m] for m in sorted(touched) if m in months]) if touched else None
         if base is None:
             new_rows = None
@@ -106,6 +108,10 @@ def _commit_batch(
     kept_max = {m: v for m, v in maxima.items() if m not in touched}
     if new_rows is not None:
         new_parts, new_max = write_months(store, new_rows.select(*cols), mark)
+        if not months and new_parts and KeyIndex(store, key).exists():
+            # A fact built anew may keep keys in other months than before.
+            index_rows = store.read_paths(list(new_parts.values()), new_rows.select(*cols).schema)
+            KeyIndex(store, key).add(index_rows, month_of(mark))
         kept_months.update(new_parts)
         kept_max.update(new_max)
     out_schema = schema if schema is not None else batch.drop("_run").schema

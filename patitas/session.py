@@ -54,7 +54,7 @@ def work_dir(spark: SparkSession) -> str:
 
 #: Version of the layout of stored state. Raise it when stored tables can no
 #: longer be read; any other change of the code goes on with the state it finds.
-LAYOUT = 1
+LAYOUT = 2
 
 
 def job_dir(spark: SparkSession, job: str, *scope: str) -> str:

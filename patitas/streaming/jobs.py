@@ -2,7 +2,8 @@
 
 Sources are file streams over the raw tables; a glob path lets a table kept as
 one file or as a folder of part files stream alike. Every job keeps its
-progress in a streaming checkpoint and its result in a ``Changelog``, so a
+progress in a streaming checkpoint and its result in a stored table: facts hold one
+row per key and are merged bucket by bucket, counts are a ``Changelog``. A
 restart after a stop neither loses nor repeats rows. ``run_to_end`` processes
 everything available and stops (``availableNow``); a service would run the
 same query with a processing-time trigger instead.
@@ -13,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patitas.operators.buckets import BucketedTable
 from patitas.operators.store import VersionedTable
 from patitas.plans import donations as gifts
 from patitas.plans import marts, staging
@@ -30,7 +32,7 @@ def stream_table(spark: SparkSession, tables: Tables, name: str, max_files_per_t
     return reader.parquet(tables.path(name) + "*")
 
 
-def run_to_end(stream: DataFrame, sink: Changelog, checkpoint: str, prepare=lambda df: df) -> None:
+def run_to_end(stream: DataFrame, sink: BucketedTable | Changelog, checkpoint: str, prepare=lambda df: df) -> None:
     """Feed ``stream`` into ``sink`` batch by batch until all input is consumed."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -79,13 +81,13 @@ def _staged_donations(batch: DataFrame) -> DataFrame:
     return staging.stage_donations(batch, extra=[LOADED_AT]).withColumnRenamed(LOADED_AT, "loaded_at")
 
 
-def _donation_versions(spark: SparkSession, tables: Tables, state_dir: str, max_files_per_trigger=None) -> Changelog:
+def _donation_versions(spark: SparkSession, tables: Tables, state_dir: str, max_files_per_trigger=None) -> BucketedTable:
     def resolve(df: DataFrame) -> DataFrame:
         cols = [c for c in df.columns if c != "loaded_at"]
         order = [F.col("loaded_at").desc(), F.col("donation_at").desc_nulls_last(), *[F.col(c).asc_nulls_first() for c in cols]]
         return newest_per_key(["donation_key"], order)(df)
 
-    sink = Changelog(VersionedTable(spark, state_dir + "/donations"), resolve)
+    sink = BucketedTable(VersionedTable(spark, state_dir + "/donations"), "donation_key", resolve)
     run_to_end(stream_table(spark, tables, "donations", max_files_per_trigger), sink, state_dir + "/checkpoint", prepare=_staged_donations)
     return sink
 
@@ -138,7 +140,7 @@ def movements_to_fact(spark: SparkSession, tables: Tables, animals: DataFrame, u
     def resolve(df: DataFrame) -> DataFrame:
         return newest_per_key(["movimiento_key"], _movement_order(df.columns))(df)
 
-    sink = Changelog(VersionedTable(spark, state_dir + "/movements"), resolve)
+    sink = BucketedTable(VersionedTable(spark, state_dir + "/movements"), "movimiento_key", resolve)
     run_to_end(stream_table(spark, tables, "movimientos", max_files_per_trigger), sink, state_dir + "/checkpoint", prepare=prepare)
     return sink.current().select(*marts.MOVEMENT_FACT_COLUMNS)
 
