@@ -378,6 +378,12 @@ def adoption_speed_by_profile(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def adoption_waiting_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each animal profile still waiting for adoption after any number of days, animals that still wait included."""
+    wh = _wh(spark, tables_dir)
+    return moves.waiting_curves(wh.stays.join(_profiles(wh), "animal_id"), ["especie_animal", "raza_animal", "sexo_animal"], AS_OF)
+
+
 def stagnant_animals_by_profile(spark: SparkSession, tables_dir: str, threshold_days: int = 90) -> DataFrame:
     wh = _wh(spark, tables_dir)
     waiting = moves.waiting_since_latest_intake(wh.current_movements, AS_OF).filter(F.col("days_waiting") > threshold_days)

@@ -136,6 +136,30 @@ def costed_stays(current: DataFrame) -> DataFrame:
     )
 
 
+def waiting_curves(stays: DataFrame, profile: list[str], as_of) -> DataFrame:
+    """Share of a profile's stays still waiting for adoption after each number of days (Kaplan-Meier estimate).
+
+    Open stays and those that ended in another way count as waiting up to their last
+    day. Leaving them out would make waits look shorter than they are. Stays are counted per
+    profile and day first, so a window holds no more rows than there are days.
+    """
+    wait = F.coalesce("stay_days", F.datediff(F.lit(as_of), F.to_date("intake_at")))
+    days = (
+        stays.withColumn("days", wait).filter("days is not null")
+        .groupBy(*profile, "days")
+        .agg(F.count(F.lit(1)).alias("ended"), F.count_if("adopted").alias("adoptions"))
+    )
+    order = Window.partitionBy(*profile).orderBy("days")
+    at_risk = F.sum("ended").over(order.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        days.withColumn("at_risk", at_risk)
+        .withColumn("still_waiting", F.product(1 - F.col("adoptions") / F.col("at_risk")).over(so_far))
+        .filter("adoptions > 0")
+        .select(*profile, "days", "at_risk", "adoptions", "still_waiting")
+    )
+
+
 def stay_cost_of_care(stays: DataFrame, visits: DataFrame) -> DataFrame:
     """Cost of each stay: its movements plus the veterinary visits made during it.
 
