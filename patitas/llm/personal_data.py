@@ -1,36 +1,44 @@
 """Personal data in texts: fixed patterns, then identifiers learned from their context.
 
 1. Emails, IPv4 addresses, payment cards and phone numbers are found by pattern.
-2. These seeds teach *contexts*, the two words in front of them. Every
-   other identifier-like word (with three digits at least) is a candidate.
-3. Contexts and values form a graph. Contexts are scored by the weight of the
-   known values among all that they enclose, values by the contexts that enclose
-   them, in turn, for a few rounds. A context must have proved itself on several
-   different seeds before it counts at all.
-4. Candidates with a score of ``CONFIDENCE`` are reported with the kind of their
-   best context.
+2. These seeds prove *contexts*, the two words in front of them. A context needs
+   ``SUPPORT`` different ones.
+3. Any word behind a proven context is a candidate. Contexts and candidates form a graph
+   that is scored in turn: a context by the share of known and credible values among all
+   that it encloses, a candidate by the trust in its contexts over all of its occurrences
+   anywhere, so that common words drop out.
+4. Candidates with a score of ``CONFIDENCE`` are accepted. The other contexts they stand in
+   are proven by them, and step 3 is repeated with those.
+
+Between passes over the texts only hashes and counts are kept. Each pass looks for what a
+filter of fixed size lets through, and is skipped when there is nothing to look for.
 
 Edge cases: a null text is empty and holds nothing; positions count code points,
-the end exclusive; repeated rows get the same spans each; a text that holds the
-same value often counts it once per context.
+the end exclusive; repeated rows get the same spans each; texts may be very long, with or
+without spaces; other columns of any name stay as they are.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from hashlib import md5
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from patitas.llm.sieve import Sieve
 from patitas.llm.store import stored
-from patitas.llm.words import slices
+from patitas.llm.words import LOWER, SPACE, Words, gram_hashes, slices
 
 KINDS = ("email", "ip", "card", "phone")
-ROUNDS = 3
-#: Different seeds that a context must enclose, and the score from which a candidate counts.
+#: Times that contexts are looked up, and that the graph of one time is scored.
+ROUNDS = 2
+STEPS = 4
+#: Different values that a context must enclose, and the score from which a candidate counts.
 SUPPORT = 5
 CONFIDENCE = 0.8
 
@@ -39,9 +47,9 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 _DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_SPACED = re.compile(r"[^\x20\x09-\x0D]+")
-_DIGIT = re.compile("[0-9]")
-_WORD = re.compile(r"[^\W\d_]+")
+#: Bytes between words of a context, and those that belong to no word at its ends.
+_BETWEEN = SPACE | np.isin(np.arange(256), list(b",;:=<>\"'|!?[]{}*"))
+_EDGE = np.isin(np.arange(256), list(b".()-/"))
 
 
 def emails(text: str) -> Iterator[tuple[int, int]]:
@@ -103,90 +111,169 @@ def seeds(text: str) -> list[tuple[int, int, str]]:
     return [(start, end, KINDS[kind]) for start, kind, end in sorted(found)]
 
 
-def mentions(text: str, known: list[tuple[int, int, str]]) -> Iterator[tuple[int, int, str | None, str, str]]:
-    """Seeds and candidates as (start, end, kind or None, value, context)."""
-    spans, i = [(s, e, k) for s, e, k in known], 0
-    for m in _SPACED.finditer(text):
-        if not _DIGIT.search(m[0]):
-            continue
-        word = m[0].strip(".,;:!?()[]{}<>\"'*#$%&=")
-        if sum(c.isdigit() for c in word) < 3:
-            continue
-        start = m.start() + m[0].index(word)
-        while i < len(known) and known[i][1] <= start:
-            i += 1
-        if not any(s < start + len(word) and e > start for s, e, _ in known[max(0, i - 4) : i + 4]):
-            spans.append((start, start + len(word), None))
-    for start, end, kind in spans:
-        before = _WORD.findall(text[max(0, start - 40) : start])[-2:]
-        yield start, end, kind, text[start:end], " ".join(before).lower()
+class Terms:
+    """Hashed words of a text column, and the hash of the two words before each (its context; 0 if there are fewer)."""
+
+    def __init__(self, column: pa.Array):
+        self.words = words = Words(column, _BETWEEN)
+        for _ in range(3):
+            words.end = words.end - (_EDGE[words.data[words.end - 1]] & (words.end > words.start + 1))
+            words.start = words.start + (_EDGE[words.data[words.start]] & (words.end > words.start + 1))
+        value = words.hashes(LOWER[words.data])
+        context = np.zeros(len(value), np.uint64)
+        context[2:] = gram_hashes(value, 2)[: max(len(value) - 2, 0)]
+        context[np.arange(len(value)) - np.repeat(words.first[:-1], words.counts) < 2] = 0
+        self.value, self.context = value.view(np.int64), context.view(np.int64)
+
+
+def _seed_terms(column: pa.Array, known: list[list[tuple[int, int, str]]]) -> list[list[dict]]:
+    """Context, whole value and first word of every seed."""
+    out: list[list[dict]] = [[] for _ in known]
+    if not any(known):
+        return out
+    terms = Terms(column)
+    for doc, spans in enumerate(known):
+        text = column[doc].as_py() if spans else ""
+        at, done = terms.words.offsets[doc], 0
+        for start, end, kind in spans:
+            at, done = at + len(text[done:start].encode()) if start >= done else at - len(text[start:done].encode()), start
+            i = int(np.searchsorted(terms.words.end, at, side="right"))
+            if i < len(terms.words) and terms.context[i]:
+                seed = int.from_bytes(md5(text[start:end].encode()).digest()[:8], "little", signed=True)
+                out[doc].append({"context": int(terms.context[i]), "seed": seed, "word": int(terms.value[i]), "kind": kind})
+    return out
 
 
 def _found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    span = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())])
+    term = pa.struct([("context", pa.int64()), ("seed", pa.int64()), ("word", pa.int64()), ("kind", pa.string())])
     for b in slices(batches):
-        base, more = [], []
-        for text in b.column("text").to_pylist():
-            known = seeds(text) if text else []
-            base.append([{"start": s, "end": e, "kind": k} for s, e, k in known])
-            more.append(
-                [dict(zip(("start", "end", "kind", "value", "context"), m)) for m in mentions(text, known)] if text else []
-            )
-        span = [("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())]
+        known = [seeds(text) if text else [] for text in b.column("text").to_pylist()]
+        base = [[{"start": s, "end": e, "kind": k} for s, e, k in spans] for spans in known]
+        terms = _seed_terms(b.column("text"), known)
         yield pa.RecordBatch.from_arrays(
-            [
-                b.column("doc_id"),
-                b.column("text_hash"),
-                pa.array(base, pa.list_(pa.struct(span))),
-                pa.array(more, pa.list_(pa.struct([*span, ("value", pa.string()), ("context", pa.string())]))),
-            ],
-            names=["doc_id", "text_hash", "base", "mentions"],
+            [b.column("doc_id"), b.column("text_hash"), pa.array(base, pa.list_(span)), pa.array(terms, pa.list_(term))],
+            names=["doc_id", "text_hash", "base", "terms"],
         )
 
 
-def score_values(edges: DataFrame, rounds: int = ROUNDS, support: int = SUPPORT) -> DataFrame:
-    """Score the unknown values of ``edges`` (``value``, ``context``, ``kind`` of seeds): ``value``, ``kind``, ``score``."""
-    edges = stored(edges.filter("context != ''").groupBy("value", "context").agg(F.max("kind").alias("kind")), "context-values")
-    proved = (
-        edges.groupBy("context", "kind").agg(F.count("*").alias("n"))
-        .groupBy("context")
-        .agg(F.max(F.when(F.col("kind").isNotNull(), F.struct("n", "kind"))).alias("best"), F.sum("n").alias("total"))
-        .filter(F.col("best.n") >= support)
-        .select("context", F.col("best.kind").alias("of"))
-    )
-    edges = stored(edges.join(proved, "context"), "proved-contexts")
+def _counted(*keys: np.ndarray) -> list[np.ndarray]:
+    """Distinct combinations of the keys and how often each occurs."""
+    rows, n = np.unique(np.stack(keys), axis=1, return_counts=True)
+    return [*rows, n]
+
+
+def _pairs(batches: Iterator[pa.RecordBatch], known: Sieve, side: str) -> Iterator[pa.RecordBatch]:
+    """Words with their contexts where one ``side`` of the pair may be known."""
+    for b in slices(batches):
+        terms = Terms(b.column("text"))
+        hit = (terms.context != 0) & known.may_hold(getattr(terms, side))
+        yield pa.RecordBatch.from_arrays([*map(pa.array, _counted(terms.context[hit], terms.value[hit]))], names=["context", "value", "n"])
+
+
+def _occurrences(batches: Iterator[pa.RecordBatch], known: Sieve) -> Iterator[pa.RecordBatch]:
+    for b in slices(batches):
+        value = Terms(b.column("text")).value
+        yield pa.RecordBatch.from_arrays([*map(pa.array, _counted(value[known.may_hold(value)]))], names=["value", "n"])
+
+
+def _places(batches: Iterator[pa.RecordBatch], known: Sieve) -> Iterator[pa.RecordBatch]:
+    """Where words that may be known stand, in code points."""
+    for b in slices(batches):
+        terms = Terms(b.column("text"))
+        words, hit = terms.words, np.flatnonzero(known.may_hold(terms.value))
+        points = np.concatenate(([0], np.cumsum((words.data & 0xC0) != 0x80)))
+        doc = np.searchsorted(words.first, hit, side="right") - 1
+        zero = points[words.offsets[doc]]
+        places = [(points[x[hit]] - zero).astype(np.int32) for x in (words.start, words.end)]
+        yield pa.RecordBatch.from_arrays(
+            [b.column("text_hash").take(pa.array(doc)), *map(pa.array, (*places, terms.value[hit]))], names=["text_hash", "start", "end", "value"]
+        )
+
+
+def score_values(edges: DataFrame, contexts: DataFrame, totals: DataFrame) -> DataFrame:
+    """``value``, ``kind`` and ``score`` of candidates.
+
+    ``edges`` has how often (``n``) a ``value`` stands in a ``context``, ``contexts`` the ``kind`` of
+    each and how many of its values are ``known``, ``totals`` how often a candidate occurs anywhere.
+    """
+    size = edges.groupBy("context").agg(F.sum("n").alias("size"))
+    contexts = stored(contexts.join(size, "context"), "sized-contexts")
+    edges = stored(edges.join(totals.withColumnRenamed("n", "total"), "value"), "candidate-edges")
     values = None
-    for _ in range(rounds):
-        weighed = edges if values is None else edges.join(values.select("value", "score"), "value", "left")
-        belief = F.lit(0.0) if values is None else F.coalesce("score", F.lit(0.0))
-        known = F.when(F.col("kind") == F.col("of"), 1.0).when(F.col("kind").isNotNull(), 0.0).otherwise(belief)
-        contexts = weighed.groupBy("context").agg(F.avg(known).alias("trust"))
-        # A value is as credible as the contexts that enclose it are on average.
+    for _ in range(STEPS):
+        if values is None:
+            trust = contexts.withColumn("trust", F.least(F.col("known") / F.col("size"), F.lit(1.0)))
+        else:
+            more = edges.join(values.select("value", "score"), "value").groupBy("context").agg(F.sum(F.col("n") * F.col("score")).alias("more"))
+            credible = F.col("known") + F.coalesce("more", F.lit(0.0))
+            trust = contexts.join(more, "context", "left").withColumn("trust", F.least(credible / F.col("size"), F.lit(1.0)))
         values = stored(
-            edges.filter("kind is null").join(contexts, "context")
-            .groupBy("value")
-            .agg(F.avg("trust").alias("score"), F.max(F.struct("trust", "of"))["of"].alias("kind")),
+            edges.join(trust.select("context", "kind", "trust"), "context").groupBy("value")
+            .agg((F.sum(F.col("n") * F.col("trust")) / F.any_value("total")).alias("score"), F.max(F.struct("trust", "kind"))["kind"].alias("kind")),
             "value-scores",
         )
     return values
 
 
+def learned_values(texts: DataFrame, terms: DataFrame, confidence: float = CONFIDENCE) -> DataFrame | None:
+    """``value`` and ``kind`` of words accepted by their contexts, from the ``terms`` of seeds; None if there are none."""
+    scan = lambda function, known, schema, *more: texts.mapInArrow(lambda it: function(it, known, *more), schema)
+    pair = "context bigint, value bigint, n bigint"
+    # Whose first word is a seed's is no candidate.
+    seeds_ = stored(terms.groupBy("context", "kind", "seed", "word").agg(F.count("*").alias("n")), "seed-contexts")
+
+    def proven(found: DataFrame, by: str) -> DataFrame:
+        """Contexts with enough different values of their main kind."""
+        kinds = found.groupBy("context", "kind").agg(F.count_distinct(by).alias("different"), F.sum("n").alias("known"))
+        best = kinds.groupBy("context").agg(F.max(F.struct("known", "different", "kind")).alias("best"))
+        return best.filter(F.col("best.different") >= SUPPORT).select("context", "best.kind", "best.known")
+
+    contexts, edges, accepted = stored(proven(seeds_, "seed"), "proven-contexts"), None, None
+    new = contexts
+    for turn in range(ROUNDS):
+        if new.isEmpty():
+            break
+        behind = scan(_pairs, Sieve(new, "context"), pair, "context").join(new.select("context"), "context")
+        behind = behind.groupBy("context", "value").agg(F.sum("n").alias("n"))
+        edges = stored(behind if edges is None else behind.unionByName(edges), "context-values")
+        candidates = stored(edges.select("value").distinct().join(seeds_.select(F.col("word").alias("value")), "value", "left_anti"), "candidates")
+        if candidates.isEmpty():
+            break
+        totals = scan(_occurrences, Sieve(candidates, "value"), "value bigint, n bigint").groupBy("value").agg(F.sum("n").alias("n"))
+        scores = score_values(edges, contexts, totals.join(candidates, "value"))
+        accepted = stored(scores.filter(F.col("score") >= confidence), "accepted-values")
+        if accepted.isEmpty() or turn == ROUNDS - 1:
+            break
+        elsewhere = scan(_pairs, Sieve(accepted, "value"), pair, "value").join(accepted, "value")
+        new = stored(proven(elsewhere, "value").join(contexts, "context", "left_anti"), "new-contexts")
+        # Their values are candidates still; what they prove is counted by the scores.
+        contexts = stored(contexts.unionByName(new.withColumn("known", F.lit(0).cast("bigint"))), "proven-contexts")
+    return accepted
+
+
 def find_personal_data(docs: DataFrame, confidence: float = CONFIDENCE) -> DataFrame:
     """``doc_id``, ``text_hash`` and the spans ``base`` (by pattern) and ``added`` (by context) of every document."""
     schema = (
         "doc_id bigint, text_hash bigint, base array<struct<start:int,end:int,kind:string>>, "
-        "mentions array<struct<start:int,end:int,kind:string,value:string,context:string>>"
-    )
-    found = stored(
-        docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(_found, schema), "mentions"
+        "terms array<struct<context:bigint,seed:bigint,word:bigint,kind:string>>"
     )
-    each = found.select("doc_id", "text_hash", F.explode("mentions").alias("m")).select("doc_id", "text_hash", "m.*")
-    values = score_values(each).filter(F.col("score") >= confidence)
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    found = stored(texts.mapInArrow(_found, schema), "mentions")
+    texts = texts.select("text_hash", "text")
+    values = learned_values(texts, found.select(F.inline("terms")), confidence)
+    found = found.drop("terms")
+    if values is None or values.isEmpty():
+        return found.withColumn("added", F.lit(None).cast("array<struct<start:int,end:int,kind:string>>"))
+    known = Sieve(values, "value")
     added = (
-        each.filter("kind is null").drop("kind").join(values, "value")
+        texts.mapInArrow(lambda it: _places(it, known), "text_hash bigint, start int, end int, value bigint").join(values, "value")
         .groupBy("text_hash")
         .agg(F.sort_array(F.collect_set(F.struct("start", "end", "kind"))).alias("added"))
     )
-    return found.drop("mentions").join(stored(added, "added"), "text_hash", "left")
+    apart = lambda a: ~F.exists("base", lambda s: (s["start"] < a["end"]) & (s["end"] > a["start"]))
+    joined = found.join(stored(added, "added"), "text_hash", "left").withColumn("added", F.filter("added", apart))
+    return joined.withColumn("added", F.when(F.size("added") > 0, F.col("added")))
 
 
 def _order(span: Column) -> Column:
@@ -213,8 +300,7 @@ def _masked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     done = max(done, s["end"])
                 text = "".join(parts) + text[done:]
             out.append(text)
-        keep = [n for n in b.schema.names if n not in ("text", "spans")]
-        yield pa.RecordBatch.from_arrays([*(b.column(n) for n in keep), pa.array(out, pa.string())], names=[*keep, "text"])
+        yield pa.RecordBatch.from_arrays([b.column("rest"), pa.array(out, pa.string())], names=["rest", "text"])
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
@@ -222,14 +308,16 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     found = find_personal_data(docs).filter("size(base) > 0 or added is not null")
     spans = F.concat("base", F.coalesce("added", F.expr("array()").cast("array<struct<start:int,end:int,kind:string>>")))
     # Equal texts have equal spans, so one row per text is enough.
-    found = found.groupBy(F.col("text_hash").alias("_hash")).agg(F.any_value(spans).alias("spans"))
-    rows = docs.withColumn("_hash", F.xxhash64("text")).hint("merge").join(stored(found, "spans"), "_hash", "left").drop("_hash")
-    keep = [f for f in docs.schema.fields if f.name != "text"]
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in keep), "text string"])
-    masked = rows.select(*(f.name for f in keep), "text", "spans").mapInArrow(_masked, schema)
-    if "n_chars" in docs.columns:
-        masked = masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return masked.select(*docs.columns)
+    found = found.groupBy("text_hash").agg(F.any_value(spans).alias("spans"))
+    # Other columns may have any name, so they travel in one.
+    rest = docs.select(F.struct(*(f"`{c}`" for c in docs.columns if c != "text")).alias("rest"), "text", F.xxhash64("text").alias("text_hash"))
+    rows = rest.hint("merge").join(stored(found, "spans"), "text_hash", "left").select("rest", "text", "spans")
+    masked = rows.mapInArrow(_masked, T.StructType([rest.schema["rest"], T.StructField("text", T.StringType())]))
+    columns = []
+    for c in docs.columns:
+        length = F.length("text").cast(docs.schema[c].dataType) if c == "n_chars" else F.col("rest").getField(c)
+        columns.append(F.col("text") if c == "text" else length.alias(c))
+    return masked.select(*columns)
 
 
 def personal_data_report(spark: SparkSession, tables: str) -> DataFrame:

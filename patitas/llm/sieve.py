@@ -8,6 +8,8 @@ more rows through.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -17,29 +19,36 @@ from pyspark.sql import functions as F
 BITS = 1 << 26
 
 
-def sieve(keys: DataFrame, key: str):
-    """A function from a ``bigint`` column to whether column ``key`` of ``keys`` may hold its value."""
-    n = keys.count()
-    bits = min(BITS, 1 << max(16 * n, 1 << 12).bit_length())
-    places = F.explode(F.array(F.col(key), F.shiftrightunsigned(key, 32))).alias("place")
-    words = (
-        keys.select(places).select(F.col("place").bitwiseAND(bits - 1).alias("place"))
-        .groupBy(F.shiftright("place", 6).alias("word"))
-        .agg(F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))").alias("bits"))
-        .toArrow()  # a row per 64 bits of the filter at most
-    )
-    packed = np.zeros(bits // 64, np.int64)
-    packed[words["word"].to_numpy()] = words["bits"].to_numpy()
-    shared = keys.sparkSession.sparkContext.broadcast(packed)
+class Sieve:
+    """Tells whether column ``key`` (``bigint``) of ``keys`` may hold a value."""
+
+    def __init__(self, keys: DataFrame, key: str):
+        bits = min(BITS, 1 << max(16 * keys.count(), 1 << 12).bit_length())
+        places = F.explode(F.array(F.col(key), F.shiftrightunsigned(key, 32))).alias("place")
+        words = (
+            keys.select(places).select(F.col("place").bitwiseAND(bits - 1).alias("place"))
+            .groupBy(F.shiftright("place", 6).alias("word"))
+            .agg(F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))").alias("bits"))
+            .toArrow()  # a row per 64 bits of the filter at most
+        )
+        packed = np.zeros(bits // 64, np.int64)
+        packed[words["word"].to_numpy()] = words["bits"].to_numpy()
+        self.shared = keys.sparkSession.sparkContext.broadcast(packed)
+
+    def may_hold(self, values: np.ndarray) -> np.ndarray:
+        packed, found = self.shared.value, np.ones(len(values), bool)
+        last = 64 * len(packed) - 1
+        for place in (values & last, (values >> 32) & last):
+            found &= (packed[place >> 6] >> (place & 63)) & 1 > 0
+        return found
+
+
+def sieve(keys: DataFrame, key: str) -> Callable[[Column], Column]:
+    """The same as a function from a column to a boolean column."""
+    known = Sieve(keys, key)
 
     @F.pandas_udf("boolean")
     def may_hold(values: pd.Series) -> pd.Series:
-        x, found = values.to_numpy(np.int64), np.ones(len(values), bool)
-        for place in (x & (bits - 1), (x >> 32) & (bits - 1)):
-            found &= (shared.value[place >> 6] >> (place & 63)) & 1 > 0
-        return pd.Series(found)
-
-    def test(column: Column) -> Column:
-        return may_hold(column)
+        return pd.Series(known.may_hold(values.to_numpy(np.int64)))
 
-    return test
+    return may_hold

@@ -157,6 +157,24 @@ def test_contexts_discover_identifiers(documents):
     assert {k: [(s.start, s.end, s.kind) for s in v] for k, v in added.items()} == {30: [(12, 20, "phone")]}
 
 
+def test_accepted_identifiers_prove_further_contexts(documents):
+    from pyspark.sql import functions as F
+
+    from patitas.llm.personal_data import find_personal_data, mask_personal_data
+
+    # Made-up names: emails prove "write to"; agents stand behind it and behind "badge of", which only they prove.
+    texts = [f"so write to a{i}@b.org, please" for i in range(400)]
+    texts += [f"(write to agent-{i}) and read the end" for i in range(8) for _ in range(5)]
+    texts += [f"é the badge of agent-{i}." for i in range(8)] + ["é the badge of kilo-77."]
+    texts += ["write to john(at)corp.example now", "write to the and the end"] + ["all the people of the town"] * 30
+    docs = documents(texts).withColumn("spans", F.lit(1)).withColumn("_hash", F.lit(2)).withColumn("text_hash", F.lit(3))
+    added = {texts[r.doc_id][s.start : s.end] for r in find_personal_data(docs).collect() for s in r.added or ()}
+    assert added == {f"agent-{i}" for i in range(8)} | {"kilo-77", "john(at)corp.example"}
+    masked = mask_personal_data(docs)
+    assert masked.columns == docs.columns
+    assert masked.filter("doc_id = 448").first().text == "é the badge of [EMAIL]."
+
+
 def test_near_duplicate_filter_keeps_any_column(spark, documents):
     from patitas.llm.near_duplicates import drop_near_duplicates
 
@@ -374,10 +392,13 @@ def test_samples_hold_the_smallest_hashes_of_each_class(spark):
 def test_long_texts_without_spaces_are_read_in_linear_time():
     import time
 
-    from patitas.llm.personal_data import mentions, seeds
+    import pyarrow as pa
+
+    from patitas.llm.personal_data import Terms, seeds
 
     began = time.process_time()
     for piece in ("x", "a.", "7", "+1(", "x@", "1.", "ab-", "@a.b", "é"):
         text = piece * (1_000_000 // len(piece))
-        list(mentions(text, seeds(text)))
+        seeds(text)
+        Terms(pa.array([text]))
     assert time.process_time() - began < 60
