@@ -2,7 +2,7 @@
 
 1. Emails, IPv4 addresses, payment cards and phone numbers are found by pattern.
 2. These seeds prove *contexts*, the two words in front of them. A context needs
-   ``SUPPORT`` different ones.
+   ``SUPPORT`` different ones, and they must make up a fair share of what it encloses.
 3. Any word behind a proven context is a candidate. Contexts and candidates form a graph
    that is scored in turn: a context by the share of known and credible values among all
    that it encloses, a candidate by the trust in its contexts over all of its occurrences
@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 
 from patitas.llm.sieve import Sieve
 from patitas.llm.store import stored
-from patitas.llm.words import LOWER, SPACE, Words, gram_hashes, slices
+from patitas.llm.words import LOWER, SPACE, Words, gram_hashes, mix, slices
 
 KINDS = ("email", "ip", "card", "phone")
 #: Times that contexts are looked up, and that the graph of one time is scored.
@@ -40,6 +40,8 @@ ROUNDS = 2
 STEPS = 4
 #: Different values that a context must enclose, and the score from which a candidate counts.
 SUPPORT = 5
+#: Share of known values that a context must have among all it encloses when it is first looked up.
+SHARE = 0.5
 CONFIDENCE = 0.8
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -159,8 +161,11 @@ def _found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _counted(*keys: np.ndarray) -> list[np.ndarray]:
     """Distinct combinations of the keys and how often each occurs."""
-    rows, n = np.unique(np.stack(keys), axis=1, return_counts=True)
-    return [*rows, n]
+    code = np.zeros(len(keys[0]), np.uint64)
+    for key in keys:
+        code = mix(code * np.uint64(31) + key.view(np.uint64))
+    _, first, n = np.unique(code, return_index=True, return_counts=True)
+    return [*(key[first] for key in keys), n]
 
 
 def _pairs(batches: Iterator[pa.RecordBatch], known: Sieve, side: str) -> Iterator[pa.RecordBatch]:
@@ -235,8 +240,11 @@ def learned_values(texts: DataFrame, terms: DataFrame, confidence: float = CONFI
         if new.isEmpty():
             break
         behind = scan(_pairs, Sieve(new, "context"), pair, "context").join(new.select("context"), "context")
-        behind = behind.groupBy("context", "value").agg(F.sum("n").alias("n"))
-        edges = stored(behind if edges is None else behind.unionByName(edges), "context-values")
+        behind = stored(behind.groupBy("context", "value").agg(F.sum("n").alias("n")), "context-values")
+        # Common word pairs stand before anything, a few seeds included, and tell nothing.
+        telling = behind.groupBy("context").agg(F.sum("n").alias("size")).join(new, "context").filter(F.col("known") >= SHARE * F.col("size"))
+        behind = behind.join(telling.select("context"), "context")
+        edges = stored(behind if edges is None else behind.unionByName(edges), "telling-values")
         candidates = stored(edges.select("value").distinct().join(seeds_.select(F.col("word").alias("value")), "value", "left_anti"), "candidates")
         if candidates.isEmpty():
             break
