@@ -9,6 +9,7 @@ Every job takes the Spark session and the folder holding the raw tables (one
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from patitas.operators.store import VersionedTable
 from patitas.plans import donations as gifts
 from patitas.plans import history, marts, staging
 from patitas.plans import movements as moves
+from patitas.plans.changes import EarlierTables, PublishedStar, star_schema
 from patitas.plans.erasure import erase_inactive
 from patitas.plans.facts import DONATION_MARK, MOVEMENT_MARK, maintain_fact, movement_prefer
 from patitas.plans.repair import animal_keys_by_load, keyed_as_built, repair_animal_keys
@@ -666,6 +668,16 @@ def data_quality_report(spark: SparkSession, tables_dir: str, now: dt.datetime =
     return build.table("reports", "data_quality").read()
 
 
+def star_schema_changes(spark: SparkSession, tables_dir: str, since: dt.datetime = dt.datetime(2026, 6, 1)) -> DataFrame:
+    """Rows of the star schema that the loads from ``since`` on added, changed or removed."""
+    earlier = _wh(spark, tables_dir)
+    earlier.tables = EarlierTables(spark, tables_dir, since)
+    star = PublishedStar(spark, f"{job_dir(spark, 'star_schema_changes', tables_dir)}/run-{uuid.uuid4().hex}")
+    for name, rows in star_schema(earlier).items():
+        star.table(name).overwrite(rows)
+    return star.publish(star_schema(_wh(spark, tables_dir)))
+
+
 # -- streams ----------------------------------------------------------------------
 def stream_load_volume_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and distinct ids per raw source and load, counted as loads stream in."""
