@@ -28,6 +28,7 @@ from patitas.plans import movements as moves
 from patitas.plans.changes import EarlierTables, PublishedStar, star_schema
 from patitas.plans.erasure import erase_inactive
 from patitas.plans.facts import DONATION_MARK, MOVEMENT_MARK, maintain_fact, movement_prefer
+from patitas.plans.people import match_people
 from patitas.plans.repair import animal_keys_by_load, keyed_as_built, repair_animal_keys
 from patitas.plans.warehouse import Warehouse
 from patitas.session import job_dir
@@ -434,6 +435,14 @@ def person_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def match_person_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The person behind each row of the people table, judged by what the row says, not by its id.
+
+    Golden records and measured quality are stored beside the result.
+    """
+    return match_people(spark, _wh(spark, tables_dir).stage_users, job_dir(spark, "match_person_records", tables_dir))
+
+
 def microchip_coverage_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = _wh(spark, tables_dir)
     present = wh.animal_status.filter(F.col("status") == "in_shelter").select("animal_id", F.col("current_sede_id").alias("sede_id"))
