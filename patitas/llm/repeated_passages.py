@@ -17,6 +17,8 @@ Step 1 leaves few windows for step 2, and both pre-aggregate, so a passage that
 a large share of all documents holds stays spread over all tasks.
 
 Edge cases: a null text has no words; a null ``doc_id`` comes after all others;
+different texts of one doc_id, or without any, are told apart by their hash, whose
+order decides which of them comes first;
 a row that is repeated with its doc_id keeps the same words in each copy; texts
 shorter than a window stay whole. Words are compared by 64-bit hashes.
 """
@@ -154,8 +156,8 @@ def _emit_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
     for part, words in _unpacked(batches):
         doc, start, hashes = _open_windows(words, part, window)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(hashes), part.column("id").take(pa.array(doc)), pa.array(start.astype(np.int32))],
-            names=["window", "id", "start"],
+            [pa.array(hashes), *(part.column(c).take(pa.array(doc)) for c in ("id", "mark")), pa.array(start.astype(np.int32))],
+            names=["window", "id", "mark", "start"],
         )
 
 
@@ -209,12 +211,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, anchor: int
     texts = docs.select(
         "doc_id",
         F.coalesce("doc_id", F.lit(_LAST)).alias("id"),
-        F.xxhash64("text").bitwiseAND(0xFFFFF).cast("int").alias("mark"),  # tells texts of one doc_id apart
+        F.xxhash64("text").alias("mark"),  # tells texts of one doc_id apart
         "text",
     )
     runs = texts.mapInArrow(
         lambda it: _runs(it, window, anchor),
-        "anchor bigint, whole bigint, id bigint, mark int, start int, size int, again boolean",
+        "anchor bigint, whole bigint, id bigint, mark bigint, start int, size int, again boolean",
     )
     shared = (
         runs.groupBy("anchor")
@@ -223,7 +225,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, anchor: int
             F.min("whole").alias("low"),
             F.max("whole").alias("high"),
             F.max("again").alias("again"),
-            F.min(F.struct("id", "start")).alias("first"),
+            F.min(F.struct("id", "mark", "start")).alias("first"),
         )
         .filter((F.col("n") > 1) | F.col("again"))
         .select("anchor", "first", ((F.col("low") == F.col("high")) & ~F.col("again")).alias("same"))
@@ -233,7 +235,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, anchor: int
         runs.drop("whole", "again")
         .hint("merge")
         .join(shared, "anchor")
-        .filter(~F.col("same") | (F.struct("id", "start") > F.col("first")))
+        .filter(~F.col("same") | (F.struct("id", "mark", "start") > F.col("first")))
         .groupBy("id", "mark")
         .agg(
             F.collect_set(F.when(F.col("same"), run)).alias("gone"),
@@ -241,18 +243,18 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, anchor: int
         )
     )
     marked = stored(marked, "repeats")
-    packed = texts.mapInArrow(_pack, "doc_id bigint, id bigint, mark int, packed binary, size bigint")
+    packed = texts.mapInArrow(_pack, "doc_id bigint, id bigint, mark bigint, packed binary, size bigint")
     firsts = (
         packed.hint("merge")
         .join(marked.filter(F.size("open") > 0), ["id", "mark"])
-        .select("id", "packed", "size", "open")
-        .mapInArrow(lambda it: _emit_windows(it, window), "window bigint, id bigint, start int")
+        .select("id", "mark", "packed", "size", "open")
+        .mapInArrow(lambda it: _emit_windows(it, window), "window bigint, id bigint, mark bigint, start int")
         .groupBy("window")
-        .agg(F.min(F.struct("id", "start")).alias("first"))
-        .groupBy("first.id")
+        .agg(F.min(F.struct("id", "mark", "start")).alias("first"))
+        .groupBy("first.id", "first.mark")
         .agg(F.collect_list(F.struct(F.col("first.start").alias("start"), "window")).alias("firsts"))
     )
-    marked = stored(marked.join(firsts, "id", "left"), "repeats-decided")
+    marked = stored(marked.join(firsts, ["id", "mark"], "left"), "repeats-decided")
     return (
         packed.hint("merge")
         .join(marked, ["id", "mark"], "left")

@@ -73,6 +73,17 @@ def test_repeated_passages_match_literal_rule(documents):
     assert got == want
 
 
+def test_many_texts_without_ids_keep_their_own_words(documents):
+    from patitas.llm.repeated_passages import remove_repeated_passages
+
+    shared = prose(7, 30)
+    texts = [" ".join(f"own{i}-{j}" for j in range(i % 40)) + f" {shared} end{i}" for i in range(3000)]
+    rows = remove_repeated_passages(documents(texts, ids=[None] * len(texts))).collect()
+    # Any text may count as the first; only that one keeps the passage, and all keep their own words.
+    assert sorted(r.text.split()[-1] for r in rows) == sorted(f"end{i}" for i in range(3000))
+    assert sorted(r.n_removed for r in rows) == [0] + [30] * 2999
+
+
 def test_decontamination_finds_edited_copies_only(spark, documents):
     from patitas.llm.decontamination import contaminated, drop_contaminated
 
