@@ -1,15 +1,16 @@
 """The nightly build: raw tables to star schema and checks, under one base path.
 
-Order: source freshness, reference seeds, the three histories (load by load),
-silver tables, dimensions, the two facts (load by load), then the declared
-checks. Every table is a ``VersionedTable`` in a folder per layer::
+Order: source freshness, bronze (the raw loads as they came), reference seeds,
+the three histories (load by load), silver tables, dimensions, the two facts
+(load by load), then the declared checks. Every table is a ``VersionedTable`` in a folder per layer::
 
-    <base>/reference/<seed>   <base>/history/<name>
-    <base>/silver/<name>      <base>/gold/<name>      <base>/reports/<name>
+    <base>/bronze/<raw table>   <base>/reference/<seed>   <base>/history/<name>
+    <base>/silver/<name>        <base>/gold/<name>        <base>/reports/<name>
 
-Each table is published only after its write completes. The two event tables
-of silver (movements, donations) only append the loads they have not seen;
-the others are rebuilt from the histories. Silver tables are written before
+Each table is published only after its write completes. Everything behind
+bronze reads bronze, so a source may drop loads that a build has taken in.
+Bronze and the two event tables of silver (movements, donations) only append
+the loads they have not seen; the others are rebuilt from the histories. Silver tables are written before
 any gold table, so a strict-cast failure in staging stops the
 build before a dimension or fact changes. A rerun with no new load changes no
 table: the build records the newest stamp of every raw source and returns the
@@ -60,20 +61,22 @@ class NightlyBuild:
         t.overwrite(df)
         return t.read()
 
-    def _append_new_loads(self, name: str, raw: DataFrame, stage) -> DataFrame:
+    def _append_new_loads(self, layer: str, name: str, raw: DataFrame, stage=lambda rows: rows) -> DataFrame:
         """Stage only loads newer than the last stored one and append them.
 
-        Staging these tables is row by row, so earlier loads never change and
+        Staging these tables is row by row at most, so earlier loads never change and
         the table grows by one part per build instead of being rewritten. Only
         late rows in an applied load make it start anew.
         """
-        t = self.table("silver", name)
+        t = self.table(layer, name)
         found = load_sizes(raw, LOADED_AT)
         meta = {} if must_rebuild(found, t.meta) else t.meta
         applied = meta.get("applied_through")
-        new = raw if applied is None else raw.filter(F.col(LOADED_AT) > F.lit(applied).cast("timestamp_ntz"))
+        new = raw
+        if applied is not None:  # '' if all rows so far had no stamp, or there were none
+            new = raw.filter(F.col(LOADED_AT) > F.lit(applied).cast("timestamp_ntz") if applied else F.col(LOADED_AT).isNotNull())
         newest = max(found, default="")
-        if newest > (applied or ""):
+        if not t.exists() or newest > (applied or ""):
             staged = stage(new)
             parts = (t.parts() if meta else []) + [t.write_part(staged)]
             t.commit(parts, staged.schema, {"applied_through": newest, "loads": {**meta.get("loads", {}), **found}})
@@ -104,6 +107,7 @@ class NightlyBuild:
         if state.meta.get("fingerprint") == fingerprint:
             return self.table("reports", "table_rows").read()
 
+        sources = {n: self._append_new_loads("bronze", n, rows) for n, rows in sources.items()}
         for seed in SEEDS:
             self._publish("reference", seed, self.raw.read(seed))
         breeds = self.table("reference", "map_razas").read()
@@ -130,10 +134,10 @@ class NightlyBuild:
         }
         stored_silver = {n: self._publish("silver", n, df) for n, df in silver.items()}
         stored_silver["stage_donations"] = self._append_new_loads(
-            "stage_donations", sources["donations"], lambda df: staging.stage_donations(df, extra=[LOADED_AT])
+            "silver", "stage_donations", sources["donations"], lambda df: staging.stage_donations(df, extra=[LOADED_AT])
         )
         stored_silver["stage_movements"] = self._append_new_loads(
-            "stage_movements", sources["movimientos"], lambda df: staging.stage_movements(df, extra=[LOADED_AT])
+            "silver", "stage_movements", sources["movimientos"], lambda df: staging.stage_movements(df, extra=[LOADED_AT])
         )
 
         gold = {
