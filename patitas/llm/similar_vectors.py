@@ -3,14 +3,16 @@
 Each vector length has an index, fitted on a bounded sample: coarse centroids split the vectors into
 inverted lists, and a codebook for each subspace encodes what is left of a vector
 beside its centroid. Every vector is indexed in its own list and searched in each
-list whose border lies within the distance of a link, so both ends of a link find
-it, however the vectors are spread. A search sums table
+list whose border lies within the distance of a link, however the vectors are spread.
+A search sums table
 lookups over the codes; a vector survives if its quantisation error leaves room
 for a link, so this step drops no true one. Survivors are compared exactly, in
 double precision.
 
-Equal vectors are folded into one first. Large lists are cut into blocks that are
-searched in tasks of their own; links are counted there and never become rows.
+Equal vectors are folded into one first. Neighbouring lists form a region of about
+``BLOCK`` vectors of a label. A vector travels once to each region it is searched in, not
+once to each list, and only to its own region and later ones: the task that finds a link
+counts it for both ends. Regions that hold more are cut into blocks.
 
 Edge cases: a vector that is null, zero, or holds a
 null or non-finite component links with nothing, nor does one without a label;
@@ -22,6 +24,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -35,10 +38,12 @@ from patitas.operators.components import connected_components
 COSINE = 0.93
 #: Most vectors that an index is fitted on.
 SAMPLE = 20_000
-#: Vectors per inverted list aimed at, most lists, and most vectors in a block of a list.
+#: Vectors per inverted list aimed at, and most lists.
 LIST = 1000
 LISTS = 4096
-BLOCK = 2048
+#: Vectors in a block, and most components of them all.
+BLOCK = 16_384
+CELLS = 1 << 23
 SUBSPACES = 16
 CODES = 256
 
@@ -54,6 +59,15 @@ def _kmeans(x: np.ndarray, k: int, rng: np.random.Generator, rounds: int = 8) ->
     return centre
 
 
+def _neighbours(x: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """``rows`` of ``x`` in an order that keeps near ones together, by halving them along their widest axis."""
+    if len(rows) < 3:
+        return rows
+    rows = rows[np.argsort(x[rows, x[rows].var(0).argmax()], kind="stable")]
+    half = len(rows) // 2
+    return np.concatenate([_neighbours(x, rows[:half]), _neighbours(x, rows[half:])])
+
+
 @dataclass
 class Quantiser:
     """Coarse centroids and residual codebooks for unit vectors."""
@@ -66,6 +80,7 @@ class Quantiser:
     def fit(cls, x: np.ndarray, lists: int, cosine: float) -> Quantiser:
         rng = np.random.default_rng(5)
         centroids = _kmeans(x, lists, rng)
+        centroids = centroids[_neighbours(centroids, np.arange(len(centroids)))]
         rest = x - centroids[cls.distances(x, centroids).argmin(1)]
         parts = np.array_split(rest, min(SUBSPACES, x.shape[1]), axis=1)
         return cls(centroids, [_kmeans(p, CODES, rng) for p in parts], float(np.sqrt(2 - 2 * cosine)))
@@ -84,26 +99,32 @@ class Quantiser:
     def split(self, x: np.ndarray) -> list[np.ndarray]:
         return np.array_split(x, len(self.books), axis=1)
 
+    @cached_property
+    def apart(self) -> np.ndarray:
+        return np.sqrt(self.distances(self.centroids, self.centroids))
+
     def probes(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Home list of each vector, and which lists to search for its partners."""
         d = self.distances(x, self.centroids)
         home = d.argmin(1)
-        apart = np.sqrt(self.distances(self.centroids, self.centroids))[home]
         # The border is (d - d[home]) / (2 * apart) away; the rest is room for rounding.
-        return home, d - d[np.arange(len(x)), home][:, None] <= 2 * apart * self.radius + 1e-6
+        return home, d - d[np.arange(len(x)), home][:, None] <= 2 * self.apart[home] * self.radius + 1e-6
 
-    def encode(self, rest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Codes of residuals and their quantisation errors."""
+    def encode(self, x: np.ndarray, home: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Codes of vectors beside their centroids, and the least product with an encoded one that leaves room for a link."""
+        rest = x - self.centroids[home]
         codes = np.stack([self.distances(p, b).argmin(1) for p, b in zip(self.split(rest), self.books)], 1)
         near = np.concatenate([b[codes[:, i]] for i, b in enumerate(self.books)], 1)
-        return codes, np.sqrt(((rest - near) ** 2).sum(1))
+        error = np.sqrt(((rest - near) ** 2).sum(1))
+        size = ((self.centroids[home] + near) ** 2).sum(1)
+        return codes, (1 + size - (self.radius + error + 1e-4) ** 2) / 2
 
-    def lookup(self, queries: np.ndarray, codes: np.ndarray) -> np.ndarray:
-        """Distance of each query residual to each encoded residual, summed from one table per subspace."""
-        total = np.zeros((len(queries), len(codes)), np.float32)
+    def lookup(self, queries: np.ndarray, codes: np.ndarray, home: np.ndarray) -> np.ndarray:
+        """Product of each encoded vector with each query, summed from one table per subspace and one of the lists."""
+        total = (self.centroids @ queries.T).astype(np.float32)[home]
         for i, (part, book) in enumerate(zip(self.split(queries), self.books)):
-            total += self.distances(part, book).astype(np.float32)[:, codes[:, i]]
-        return np.sqrt(total)
+            total += (book @ part.T).astype(np.float32)[codes[:, i]]
+        return total
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -133,25 +154,36 @@ def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _dealt(batches: Iterator[pa.RecordBatch], fitted: dict[int, Quantiser], cosine: float) -> Iterator[pa.RecordBatch]:
-    """Each vector once as a point of its list and once as a query of every list to search."""
+    """Each vector once as a point of its region and once as a query of its own and every later region to search."""
     for whole in _by_length(batches):
         size = len(whole.column("embedding")[0])
         index = fitted.get(size) or Quantiser.plain(size, cosine)
+        lists = len(index.centroids)
         for i in range(0, whole.num_rows, 2048):
             b = whole.slice(i, 2048)
             home, near = index.probes(_unit(_matrix(b.column("embedding"))))
-            row, part = np.nonzero(near)
-            rows = pa.array(np.concatenate([np.arange(len(home)), row]))
-            query = np.arange(len(rows)) >= len(home)
+            regions = np.minimum(b.column("regions").to_numpy(), lists)
+            own = home * regions // lists
+            row, region = [np.arange(len(home))], [own]
+            for n in np.unique(regions):
+                some = np.flatnonzero(regions == n)
+                first = -(-np.arange(n) * lists // n)
+                at, part = np.nonzero(np.logical_or.reduceat(near[some], first, axis=1))
+                later = part >= own[some[at]]
+                row.append(some[at[later]])
+                region.append(part[later])
+            row, region = np.concatenate(row), np.concatenate(region)
+            query = np.arange(len(row)) >= len(home)
             yield pa.RecordBatch.from_arrays(
                 [
-                    b.column("key").take(rows),
-                    b.column("label").take(rows),
-                    pa.array(np.full(len(rows), size)),
-                    pa.array(np.concatenate([home, part])),
+                    b.column("key").take(pa.array(row)),
+                    b.column("label").take(pa.array(row)),
+                    pa.array(np.full(len(row), size)),
+                    pa.array(region),
                     pa.array(query),
+                    pa.array(region == own[row]),
                 ],
-                names=["key", "label", "size", "list", "query"],
+                names=["key", "label", "size", "region", "query", "own"],
             )
 
 
@@ -164,28 +196,34 @@ def _searched(batches: Iterator[pa.RecordBatch], fitted: dict[int, Quantiser], c
             continue
         x = _unit(_matrix(task["embedding"].combine_chunks()))
         index = fitted.get(x.shape[1]) or Quantiser.plain(x.shape[1], cosine)
-        keys, copies = task["key"].to_numpy(), task["copies"].to_numpy()
-        points, queries = np.flatnonzero(~query), np.flatnonzero(query)
-        centre = index.centroids[task["list"][0].as_py()]
-        codes, error = index.encode(x[points] - centre)
-        known, place = np.unique(keys, return_inverse=True)
+        own, copies = task["own"].to_numpy(), task["copies"].to_numpy()
+        known, place = np.unique(task["key"].to_numpy(), return_inverse=True)
+        lists = np.concatenate([index.distances(x[i : i + 2048], index.centroids).argmin(1) for i in range(0, len(x), 2048)])
+        order = np.argsort(lists, kind="stable")
+        points, queries = order[~query[order]], order[query[order]]
+        codes, least = index.encode(x[points], lists[points])
         links = np.zeros(len(known), np.int64)
         a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for i in range(0, len(queries), 256):
-            q = queries[i : i + 256]
-            maybe = index.lookup(x[q] - centre, codes) <= index.radius + error + 1e-4
-            some = np.flatnonzero(maybe.any(0))
-            p = points[some]
-            hit = maybe[:, some] & (x[q] @ x[p].T >= cosine) & (place[q][:, None] != place[p][None])
-            links[place[q]] += hit @ copies[p]
-            row, column = np.nonzero(hit)
+        for i in range(0, len(queries), 64):
+            q = queries[i : i + 64]
+            part = np.flatnonzero(index.probes(x[q])[1].any(0)[lists[points]])
+            maybe = index.lookup(x[q], codes[part], lists[points[part]]) >= least[part, None]
+            some = np.flatnonzero(maybe.any(1))
+            p = points[part[some]]
+            # Two vectors of one region meet both ways round; the lesser key's search counts.
+            once = ~own[q] | (place[q] < place[p][:, None])
+            row, column = np.nonzero(maybe[some] & once & (x[p] @ x[q].T >= cosine))
+            one, other = p[row], q[column]
+            np.add.at(links, place[one], copies[other])
+            np.add.at(links, place[other], copies[one])
             # A spanning forest of these links says all about components.
-            root = forest(place[q][row], place[p][column], len(known))
-            moved = np.flatnonzero(root != np.arange(len(known)))
-            a.append(moved)
-            b.append(root[moved])
+            ends, at = np.unique(np.concatenate([place[one], place[other]]), return_inverse=True)
+            root = forest(at[: len(one)], at[len(one) :], len(ends))
+            moved = np.flatnonzero(root != np.arange(len(ends)))
+            a.append(ends[moved])
+            b.append(ends[root[moved]])
         root = forest(np.concatenate(a), np.concatenate(b), len(known))
-        some = (links > 0) | (root != np.arange(len(known)))
+        some = links > 0
         if some.any():
             yield pa.RecordBatch.from_arrays(
                 [pa.array(known[some], pa.binary()), pa.array(known[root[some]], pa.binary()), pa.array(links[some])],
@@ -234,24 +272,37 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE, sample: int = SAMPL
         some = classes.filter(length == n).select("key", "embedding").orderBy("key").limit(sample).toArrow()
         fitted[n] = Quantiser.fit(_unit(_matrix(some["embedding"].combine_chunks())), int(min(number / LIST, LISTS)), cosine)
     shared = spark.sparkContext.broadcast(fitted)
+    groups = ["label", "size"]
+    rows_of = F.greatest(F.least(F.lit(BLOCK), F.floor(F.lit(CELLS) / F.col("size"))), F.lit(1))
+    blocks_of = lambda n: F.ceil(n / rows_of)
+    sized = classes.select("key", "label", "embedding", length.cast("bigint").alias("size"))
+    regions = stored(sized.groupBy(groups).count().select(*groups, blocks_of(F.col("count")).alias("regions")), "regions")
     dealt = stored(
-        classes.select("key", "label", "embedding")
+        sized.join(regions, groups).select("key", "label", "embedding", "regions")
         .mapInArrow(
             lambda it: _dealt(it, shared.value, cosine),
-            f"key binary, label {kinds['label']}, size bigint, list bigint, query boolean",
+            f"key binary, label {kinds['label']}, size bigint, region bigint, query boolean, own boolean",
         ),
         "searches",
     )
-    blocks = dealt.groupBy("label", "size", "list").agg(F.ceil(F.count_if(~F.col("query")) / BLOCK).alias("blocks")).filter("blocks > 0")
+    groups.append("region")
+    number = F.count_if("query")
+    blocks = stored(
+        dealt.groupBy(groups).agg(F.count("*").alias("all"), number.alias("queries"))
+        .select(*groups, blocks_of(F.col("all") - F.col("queries")).alias("points"), blocks_of(F.col("queries")).alias("queries"))
+        .filter("points > 0"),
+        "blocks",
+    )
     # Points of block i meet queries of block j in task (i, j).
-    own = F.pmod(F.xxhash64("key"), F.col("blocks"))
+    hashed = F.xxhash64("key")
+    other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.when(F.col("query"), F.col("points")).otherwise(F.col("queries")) - 1))
     tasks = (
-        dealt.join(blocks, ["label", "size", "list"])
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
-        .withColumn("i", F.when(F.col("query"), F.col("other")).otherwise(F.col("own")))
-        .withColumn("j", F.when(F.col("query"), F.col("own")).otherwise(F.col("other")))
-        .select("key", "list", "query", F.xxhash64("label", "size", "list", "i", "j").alias("task"))
+        dealt.join(blocks, groups)
+        .withColumn("block", F.pmod(hashed, F.when(F.col("query"), F.col("queries")).otherwise(F.col("points"))))
+        .withColumn("other", other)
+        .withColumn("i", F.when(F.col("query"), F.col("other")).otherwise(F.col("block")))
+        .withColumn("j", F.when(F.col("query"), F.col("block")).otherwise(F.col("other")))
+        .select("key", "query", "own", F.xxhash64(*groups, "i", "j").alias("task"))
         .join(classes.select("key", "embedding", "copies"), "key")
     )
     found = stored(

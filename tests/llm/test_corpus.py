@@ -287,6 +287,35 @@ def test_vectors_of_every_length_are_compared(spark):
     assert link_vectors(frame.limit(0)).count() == 0
 
 
+def test_vectors_travel_to_regions_and_not_to_lists(spark, monkeypatch):
+    from patitas.llm import similar_vectors
+
+    r = np.random.default_rng(8)
+    x = np.repeat(r.normal(size=(1500, 12)), 2, 0) + r.normal(size=(3000, 12)) * 0.1
+    moved = spark.sparkContext.accumulator(0)
+    original = similar_vectors._searched
+
+    def counting(batches, fitted, cosine):
+        def counted():
+            for b in batches:
+                moved.add(b.num_rows)
+                yield b
+
+        return original(counted(), fitted, cosine)
+
+    monkeypatch.setattr(similar_vectors, "_searched", counting)
+    monkeypatch.setattr(similar_vectors, "LIST", 50)
+    rows = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>, label int")
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    want = ((unit @ unit.T >= 0.93).sum(1) - 1).tolist()
+    # One region holds all vectors: each travels once as a point and once as a query.
+    assert [g.n_links for g in similar_vectors.link_vectors(rows).orderBy("vec_id").collect()] == want
+    assert moved.value == 2 * len(x)
+    # Smaller regions and blocks find the same.
+    monkeypatch.setattr(similar_vectors, "BLOCK", 400)
+    assert [g.n_links for g in similar_vectors.link_vectors(rows).orderBy("vec_id").collect()] == want
+
+
 def test_components_are_named_by_their_smallest_id(spark):
     from patitas.llm.similar_vectors import link_vectors
 
