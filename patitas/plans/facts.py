@@ -148,18 +148,28 @@ def maintain_fact(
     meta = {} if must_rebuild(loads, store.meta) else store.meta
     stamps = sorted(s for s in loads if s > meta.get("applied_through", ""))
     step = max_runs_per_commit or len(stamps) or 1
-    while stamps:
-        first, last = stamps[0], stamps[:step][-1]
-        # The batch feeds several steps (first-run split, marks, winners, the
-        # write); keeping it once avoids recomputing its lineage (staging and
-        # dimension lookups) for each. Lost blocks are recomputed, not lost.
-        batch = runs.filter(
-            (F.col("_run") >= F.lit(first).cast(run_type)) & (F.col("_run") <= F.lit(last).cast(run_type))
-        ).persist(StorageLevel.MEMORY_AND_DISK)
+    if stamps:
+        between = lambda first, last: (F.col("_run") >= F.lit(first).cast(run_type)) & (F.col("_run") <= F.lit(last).cast(run_type))
+        # Pending runs feed every commit and its steps (first-run split, marks,
+        # winners, the write); keeping them once avoids recomputing their lineage
+        # (staging and dimension lookups) for each. Several commits each read their
+        # share from files; for a single one, lost blocks are recomputed, not lost.
+        pending = runs.filter(between(stamps[0], stamps[-1]))
+        kept = None
+        if step < len(stamps):
+            kept = store.write_part(pending)
+            pending = store.read_paths([kept], runs.schema)
+        else:
+            pending.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            last = _commit_batch(store, batch, key, mark, prefer, last, loads, meta)
+            while stamps:
+                last = stamps[:step][-1]
+                last = _commit_batch(store, pending.filter(between(stamps[0], last)), key, mark, prefer, last, loads, meta)
+                meta, stamps = store.meta, [s for s in stamps if s > last]
         finally:
-            batch.unpersist()
-        meta, stamps = store.meta, [s for s in stamps if s > last]
+            if kept:
+                store.drop_superseded([kept])
+            else:
+                pending.unpersist()
     out = store.read()
     return out if out is not None else runs.drop("_run").limit(0)

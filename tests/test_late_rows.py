@@ -57,6 +57,26 @@ def test_lookback_does_not_depend_on_commits(spark, scratch, per_commit):
     assert rows(got) == [("a", day(10)), ("b", day(14)), ("c", day(10))]
 
 
+def test_pending_runs_are_computed_once_for_all_commits(spark, scratch):
+    made = [(k, day(n), day(n, 2)) for n, k in enumerate("abcde", 1)]
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for b in batches:
+            computed.add(b.num_rows)
+            yield b
+
+    runs = spark.createDataFrame(made, RUNS).mapInArrow(counting, RUNS)
+    loads = {run.isoformat(sep=" "): 1 for _, _, run in made}
+    store = VersionedTable(spark, os.path.join(scratch, "f"))
+    got = facts.maintain_fact(store, runs, "k", HighWaterMark("t"), max_runs_per_commit=2, loads=loads)
+    assert rows(got) == [(k, t) for k, t, _ in made] and computed.value == len(made)
+    # Only published parts stay, the kept runs don't.
+    assert {name for name, _ in store.list_files(f"{store.root}/data")} >= {p.split("/")[0] for p in store.parts()}
+    assert not any(is_file for name, _ in store.list_files(f"{store.root}/data")
+                   for file, is_file in store.list_files(f"{store.root}/data/{name}") if file.endswith(".parquet"))
+
+
 def test_merging_parts_leaves_merged_ones_alone(spark, scratch, monkeypatch):
     monkeypatch.setattr(changelog, "MERGE_PARTS", 2)
     log = changelog.Changelog(VersionedTable(spark, os.path.join(scratch, "c")), changelog.summed(["k"], "n"))
