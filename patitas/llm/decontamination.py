@@ -1,8 +1,9 @@
 """Finds benchmark items inside training texts, edited and paraphrased copies included.
 
-1. The n-grams of ``SEED`` words of an item are counted in the documents. Its rarest are
-   its seeds: so many that a copy with changed or missing words, if it still reaches the
-   score, keeps one at least. An item of fewer words has one seed, all its words.
+1. The n-grams of ``SEED`` words of an item are counted in the documents, where one more
+   word may stand within each. Its rarest are its seeds: so many that every copy which
+   reaches the score keeps one at least, whatever words were changed, left out or added.
+   Items too short for that guarantee are sought by their word pairs.
 2. Seeds join passages of documents to items. A pair goes on if it shares a rare seed, or
    as many n-grams as such a copy keeps; common phrases alone don't make a pair.
 3. Smith-Waterman local alignment over words scores each pair; a pair counts as
@@ -13,7 +14,8 @@ without spaces, each character is a word. The pass over the documents looks n-gr
 up in a Bloom filter of fixed size, so only real matches, and few others, leave the
 tasks.
 
-Edge cases: null and empty texts match nothing; repeated items and documents are
+Edge cases: null and empty texts match nothing; a single word matches only an item that
+has no other, whatever the score; repeated items and documents are
 reported once per distinct pair of ids.
 """
 
@@ -62,17 +64,47 @@ def _grams(words: Words, hashes: np.ndarray, sizes: Sequence[int]) -> tuple[np.n
     return at[order], np.concatenate(grams)[order], size[order]
 
 
-def _items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_added(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First word and hash of all n-grams of ``SEED`` words with one more word somewhere within."""
+    at = gram_starts(words, SEED + 1)
+    found = []
+    for added in range(1, SEED):
+        kept = [hashes[at + j] for j in range(SEED + 1) if j != added]
+        found.append(gram_hashes(np.stack(kept, 1).ravel(), SEED)[::SEED])
+    return np.tile(at, SEED - 1), np.concatenate(found)
+
+
+def gram_rule(n_words: np.ndarray, score: float) -> tuple[np.ndarray, np.ndarray]:
+    """Size of the n-grams that items of ``n_words`` words are sought by, and how many of them a copy with ``score`` may lack.
+
+    A changed or missing word costs a copy two points and ``SEED`` n-grams at most. An added
+    word, or one cut off at an end, costs one point and one n-gram.
+    """
+    points = np.floor((1 - score) * n_words + 1e-9).astype(np.int64)
+    lost = points * SEED // 2
+    long = n_words - SEED + 1 > lost
+    pairs = np.clip(points, 0, np.maximum(n_words - 2, 0))
+    return np.where(long, SEED, np.minimum(n_words, 2)), np.where(long, lost, pairs)
+
+
+def _items(batches: Iterator[pa.RecordBatch], score: float) -> Iterator[pa.RecordBatch]:
     """Word codes and n-grams of every item."""
     for b in slices(batches):
         words, hashes = _words(b.column("text"))
         at, grams, size = _grams(words, hashes, range(1, SEED + 1))
-        own = size == np.minimum(words.counts, SEED)[np.searchsorted(words.first, at, side="right") - 1]
+        wanted, lost = gram_rule(words.counts, score)
+        own = size == wanted[np.searchsorted(words.first, at, side="right") - 1]
         at, grams = at[own], grams[own]
         first = np.searchsorted(at, words.first)
         yield pa.RecordBatch.from_arrays(
-            [b.column("item_id"), _lists(hashes.astype(np.uint32).view(np.int32), words.first), _lists(grams.view(np.int64), first)],
-            names=["item_id", "words", "grams"],
+            [
+                b.column("item_id"),
+                _lists(hashes.astype(np.uint32).view(np.int32), words.first),
+                _lists(grams.view(np.int64), first),
+                pa.array(wanted),
+                pa.array(lost),
+            ],
+            names=["item_id", "words", "grams", "size", "lost"],
         )
 
 
@@ -91,6 +123,11 @@ def bloom_filter(grams: DataFrame) -> bytes:
 def _hits(words: Words, hashes: np.ndarray, bits: np.ndarray, sizes: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
     """First word and hash of the documents' n-grams that may be in the filter."""
     at, grams, _ = _grams(words, hashes, sizes)
+    if SEED in sizes:
+        more, wider = _with_added(words, hashes)
+        at, grams = np.concatenate((at, more)), np.concatenate((grams, wider))
+        order = np.argsort(at, kind="stable")
+        at, grams = at[order], grams[order]
     both = np.ones(len(grams), bool)
     for part in _bits(grams):
         both &= (bits[part >> np.uint64(3)] >> (part & np.uint64(7)).astype(np.uint8)) & 1 > 0
@@ -176,12 +213,14 @@ def _score(batches: Iterator[pa.RecordBatch], cells: int = 1 << 19) -> Iterator[
 def contaminated(docs: DataFrame, benchmark: DataFrame, score: float = SCORE) -> DataFrame:
     """Pairs of a document and a benchmark item it contains: ``doc_id``, ``digest`` of the text, ``item_id``, ``score``."""
     items = stored(
-        benchmark.select("item_id", "text").mapInArrow(_items, "item_id bigint, words array<int>, grams array<bigint>"),
+        benchmark.select("item_id", "text").mapInArrow(
+            lambda it: _items(it, score), "item_id bigint, words array<int>, grams array<bigint>, size bigint, lost bigint"
+        ),
         "items",
     )
     # Equal items have equal n-grams, so seeds go by the words and not by the id.
-    grams = stored(items.select("words", F.explode("grams").alias("gram")).distinct(), "grams")
-    sizes = [r.n for r in items.select(F.least(F.size("words"), F.lit(SEED)).alias("n")).filter("n > 0").distinct().collect()]
+    grams = stored(items.select("words", "lost", F.explode("grams").alias("gram")).distinct(), "grams")
+    sizes = [r.n for r in items.select(F.col("size").alias("n")).filter("n > 0").distinct().collect()]
     reach = 2 * (items.agg(F.max(F.size("words"))).first()[0] or 0)
     packed = bloom_filter(grams)
     texts = docs.select("doc_id", "text", F.unhex(F.md5("text")).alias("digest"))
@@ -193,12 +232,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, score: float = SCORE) ->
         "passages",
     )
     found = passages.select("digest", "place", F.explode(F.array_distinct("grams")).alias("gram"))
-    # An edit costs two points and breaks three n-grams at most, so this many may be lost.
-    lost = F.floor((1 - score) / 2 * F.size("words") * SEED)
     rank = F.row_number().over(Window.partitionBy("words").orderBy(F.coalesce("passages", F.lit(0)), "gram"))
     seeds = stored(
         grams.join(found.groupBy("gram").agg(F.count("*").alias("passages")), "gram")
-        .withColumn("rank", rank).filter(F.col("rank") <= lost + 1),
+        .withColumn("rank", rank).filter(F.col("rank") <= F.col("lost") + 1),
         "seeds",
     )
     pairs = found.join(seeds, "gram").groupBy("digest", "place", "words").agg(F.min("passages").alias("rarest"))
@@ -209,8 +246,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, score: float = SCORE) ->
     low = F.greatest(F.array_min("ends") - width, F.lit(0))
     matches = (
         passages.join(pairs, ["digest", "place"])
-        .join(items.select("item_id", "words", F.col("grams").alias("item_grams")).distinct(), "words")
-        .filter((F.col("rarest") <= RARE) | (shared >= F.size(F.array_distinct("item_grams")) - lost))
+        .join(items.select("item_id", "words", "lost", F.col("grams").alias("item_grams")).distinct(), "words")
+        .filter((F.col("rarest") <= RARE) | (shared >= F.size(F.array_distinct("item_grams")) - F.col("lost")))
         .withColumn("ends", ends)
         .select("doc_id", "digest", F.slice("passage", low + 1, F.array_max("ends") + width - low).alias("passage"), "item_id", "words")
     )

@@ -25,12 +25,11 @@ def edited(draw, item, share, kinds):
 def test_edited_copies_are_found_as_by_aligning_everything(spark, documents):
     draw = random.Random(4)
     items = [words(draw, n) for n in (8, 16, 40, 40, 120)]
-    texts, sources = [], []
-    for i, item in enumerate(items):
+    texts = []
+    for item in items:
         for share in (0.0, 0.1, 0.2, 0.25):
             for kinds in (["change"], ["drop"], ["change", "drop"], ["add"], ["change", "drop", "add"]):
                 texts.append([*words(draw, 30), *edited(draw, item, share, kinds), *words(draw, 30)])
-                sources.append((i, kinds))
     codes = {w: k for k, w in enumerate({w for t in [*items, *texts] for w in t})}
     code = lambda t: np.array([codes[w] for w in t], np.int32)
     expected = {
@@ -39,10 +38,21 @@ def test_edited_copies_are_found_as_by_aligning_everything(spark, documents):
     }
     benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], ITEM)
     got = {(r.doc_id, r.item_id) for r in contaminated(documents([" ".join(t) for t in texts]), benchmark).collect()}
-    missed = expected - got
-    assert got <= expected and len(expected) > 70
-    assert not [d for d, i in missed if "add" not in sources[d][1]]
-    assert len(missed) <= 0.05 * len(expected)
+    assert got == expected and len(expected) > 70
+
+
+def test_copies_with_words_added_everywhere_are_found(spark, documents):
+    draw = random.Random(6)
+    items = [words(draw, n) for n in (4, 5, 6, 7, 9, 10, 12, 15, 24, 60)]
+    texts = []
+    for item in items:
+        spread = [w for i, word in enumerate(item) for w in ([word, *words(draw, 1)] if i % 2 and i < len(item) - 1 else [word])]
+        texts.append(" ".join([*words(draw, 9), *spread, *words(draw, 9)]))
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], ITEM)
+    # Each item also occurs unchanged, so that the n-grams which the added words broke are the rare ones.
+    docs = documents([*texts, *(" ".join(t) for t in items)])
+    got = {(r.doc_id, r.item_id) for r in contaminated(docs, benchmark).collect()}
+    assert got == {(d, i) for i in range(len(items)) for d in (i, i + len(items))}
 
 
 def test_common_phrases_alone_are_not_aligned(spark, documents, monkeypatch):
