@@ -128,11 +128,18 @@ def pieces_of_files(spark: SparkSession, paths: list[str], size: int = PIECE) ->
     return lines.mapInArrow(cut, PIECES)
 
 
+def _each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One piece at a time: its records take many times its size as Python values, and a batch may hold any number of pieces."""
+    for b in batches:
+        for i in range(b.num_rows):
+            yield b.slice(i, 1)
+
+
 def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How each piece ends if it starts between records (``plain``) or within quotes (``quoted``), and if it then stays one record."""
     names = ["file_path", "block", "at", "header", "plain", "quoted", "stays"]
     types = [pa.string(), pa.int64(), pa.int64(), pa.string(), pa.bool_(), pa.bool_(), pa.bool_()]
-    for b in batches:
+    for b in _each(batches):
         rows = []
         for *key, text in zip(*(c.to_pylist() for c in b.columns)):
             _, plain = _ends("\n" + text)
@@ -166,7 +173,7 @@ def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["file_path", "names", "record", "fields", "part_of", "block", "at", "closed"]
     texts = pa.list_(pa.string())
     types = [pa.string(), texts, pa.string(), texts, pa.int64(), pa.int64(), pa.int64(), pa.bool_()]
-    for b in batches:
+    for b in _each(batches):
         rows = []
         for path, head, block, at, within, reached, text in zip(*(c.to_pylist() for c in b.columns)):
             columns = [(name or "").strip("\ufeff \t").lower() for name in fields(head or "")]

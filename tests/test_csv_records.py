@@ -97,3 +97,25 @@ def test_a_large_file_is_read_by_many_tasks(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", limit)
     assert list(found(rows).values()) == [expected(text)]
     assert all(r.NOTE == r.fields[1] for r in rows if r.problem is None) and not any(r.other for r in rows)
+
+
+def test_memory_does_not_grow_with_the_pieces_of_a_batch():
+    import tracemalloc
+
+    import pyarrow as pa
+
+    from patitas.sources import csv_records as c
+
+    text = "a,b,c,d\n" * 20_000
+    names = ["file_path", "head", "block", "at", "within", "reached", "text"]
+
+    def peak(pieces):
+        batch = pa.RecordBatch.from_pylist([dict(zip(names, ("f", "w,x,y,z", 0, i, False, 0, text))) for i in range(pieces)])
+        tracemalloc.start()
+        rows = sum(b.num_rows for b in c._split(iter([batch])))
+        top = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert rows >= pieces * 20_000
+        return top
+
+    assert peak(8) < 1.5 * peak(1)
