@@ -29,3 +29,13 @@ def test_rare_words_of_few_labelled_documents_are_learned(documents, corpus, mon
     scores = [model.scores(*toxicity.buckets(b.column("text"))) for b in new.select("text").toArrow().to_batches()]
     said = [bool(s >= toxicity.CUT) for part in scores for s in part]
     assert said == [True, True, False, False]
+
+
+def test_the_corpus_pipeline_learns_from_all_labels_too(spark, documents, corpus, scratch):
+    import corpus_pipeline
+
+    docs, labels = corpus
+    labels.write.parquet(f"{scratch}/labels.parquet")
+    new = documents(["sun sea zorgon hill", "sea tree vile sun", "sun sea hill road", None], range(20_000, 20_004))
+    kept = corpus_pipeline.toxicity(spark, docs.unionByName(new), scratch).filter("doc_id >= 20000")
+    assert sorted(r.doc_id for r in kept.collect()) == [20_002, 20_003]
