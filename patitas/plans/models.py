@@ -60,12 +60,10 @@ def animal_features(stays: DataFrame, animals: DataFrame) -> DataFrame:
 
 
 def _pipeline(categories: list[str], numbers: list[str], learner) -> Pipeline:
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=c + "_ix", handleInvalid="keep", stringOrderType="alphabetAsc")
-        for c in categories
-    ]
-    assembler = VectorAssembler(inputCols=[c + "_ix" for c in categories] + numbers, outputCol="features", handleInvalid="keep")
-    return Pipeline(stages=[*indexers, assembler, learner])
+    indexed = [c + "_ix" for c in categories]
+    indexer = StringIndexer(inputCols=categories, outputCols=indexed, handleInvalid="keep", stringOrderType="alphabetAsc")
+    assembler = VectorAssembler(inputCols=indexed + numbers, outputCol="features", handleInvalid="keep")
+    return Pipeline(stages=[indexer, assembler, learner])
 
 
 def _fill_categories(df: DataFrame, categories: list[str]) -> DataFrame:
@@ -74,6 +72,13 @@ def _fill_categories(df: DataFrame, categories: list[str]) -> DataFrame:
     return df.withColumns({c: bucket(c) for c in categories})
 
 
+def _written(examples: DataFrame, store_root: str) -> DataFrame:
+    """``examples`` as stored: fitting reads them a dozen times, and each would repeat the joins and windows behind them."""
+    table = VersionedTable(examples.sparkSession, f"{store_root}/examples")
+    table.overwrite(examples)
+    return table.read()
+
+
 def _save(store_root: str, model: PipelineModel, metrics: dict, spark) -> None:
     model.write().overwrite().save(f"{store_root}/model")
     VersionedTable(spark, f"{store_root}/metrics").overwrite(
@@ -111,7 +116,8 @@ def stagnation_risk(stays: DataFrame, animals: DataFrame, as_of: dt.date, store_
                     seed: int = 7) -> tuple[DataFrame, dict]:
     """Risk that a stay lasts longer than ``days``, for recent open stays."""
     spark = stays.sparkSession
-    data = _fill_categories(animal_features(stays, animals), ANIMAL_CATEGORIES)
+    data = _fill_categories(animal_features(stays, animals), RISK_CATEGORIES)
+    data = _written(data.select("intake_key", "animal_id", "intake_at", "exit_at", "stay_days", *RISK_CATEGORIES, *RISK_NUMBERS), store_root)
     intake_age = F.datediff(F.lit(as_of), F.to_date("intake_at"))
     long_stay = F.when(F.col("exit_at").isNull(), F.lit(True)).otherwise(F.col("stay_days") > days)
     examples = data.filter(intake_age >= days).withColumn("label", long_stay.cast("double"))
