@@ -89,7 +89,8 @@ def _save(store_root: str, model: PipelineModel, metrics: dict, spark) -> None:
 def adoption_time(stays: DataFrame, animals: DataFrame, store_root: str, seed: int = 7) -> tuple[DataFrame, dict]:
     """Days to adoption learnt from adopted stays, predicted for open stays."""
     spark = stays.sparkSession
-    data = _fill_categories(animal_features(stays, animals), ANIMAL_CATEGORIES)
+    data = _fill_categories(animal_features(stays, animals), WAIT_CATEGORIES)
+    data = _written(data.select("intake_key", "animal_id", "exit_at", "adopted", "stay_days", *WAIT_CATEGORIES, *WAIT_NUMBERS), store_root)
     examples = data.filter(F.col("adopted") & F.col("stay_days").isNotNull()).withColumn(
         "label", F.log1p(F.col("stay_days").cast("double"))
     )

@@ -49,3 +49,8 @@ def animals(spark):
 def test_stagnation_risk(counted, stays, animals, scratch):
     out, _ = models.stagnation_risk(stays, animals, dt.date(2025, 5, 1), scratch)
     assert out.count() > 0 and counted[1].value == 120
+
+
+def test_adoption_time(counted, stays, animals, scratch):
+    out, _ = models.adoption_time(stays, animals, scratch)
+    assert out.count() == 30 and counted[1].value == 120
