@@ -178,6 +178,7 @@ def donor_lapse(current: DataFrame, users: DataFrame, cutoff: dt.date, end: dt.d
         .withColumn("age_years", F.coalesce("age_years", F.lit(-1.0)))
     )
     examples = _fill_categories(examples, DONOR_CATEGORIES)
+    examples = _written(examples.select("usuario_key", "label", *DONOR_CATEGORIES, *DONOR_NUMBERS), store_root)
     train = examples.filter(~held_out("usuario_key"))
     test = examples.filter(held_out("usuario_key"))
     learner = RandomForestClassifier(labelCol="label", numTrees=80, maxDepth=6, maxBins=BINS, minInstancesPerNode=5, seed=seed)

@@ -54,3 +54,19 @@ def test_stagnation_risk(counted, stays, animals, scratch):
 def test_adoption_time(counted, stays, animals, scratch):
     out, _ = models.adoption_time(stays, animals, scratch)
     assert out.count() == 30 and counted[1].value == 120
+
+
+def test_donor_lapse(spark, counted, scratch):
+    build, seen = counted
+    day = lambda i: dt.date(2025, 1, 1) + dt.timedelta(days=i)
+    gifts = [(f"u{i % 60}", day(i if i % 60 < 30 else i % 100), 5.0 + i % 7, "card" if i % 3 else "cash", "c1") for i in range(240)]
+    current = build(gifts, "usuario_key string, donation_date date, donation_amount double, payment_method string, campaign_id string")
+    people = [(f"u{i}", "F", "socio", "web", "Lugo", True, dt.date(1980, 1, 1)) for i in range(60)]
+    users = spark.createDataFrame(
+        people,
+        "dim_usuario_key string, genero_usuario string, tipo_usuario string, canal_captacion string, provincia string, "
+        "es_socio boolean, fecha_nacimiento date",
+    )
+    out, _ = models.donor_lapse(current, users, day(120), day(240), scratch)
+    # Habits before the cutoff, the main way to pay and gifts after it are three readings.
+    assert out.count() == 60 and seen.value <= 3 * 240
