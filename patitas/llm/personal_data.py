@@ -176,10 +176,11 @@ def _pairs(batches: Iterator[pa.RecordBatch], known: Sieve, side: str) -> Iterat
         yield pa.RecordBatch.from_arrays([*map(pa.array, _counted(terms.context[hit], terms.value[hit]))], names=["context", "value", "n"])
 
 
-def _occurrences(batches: Iterator[pa.RecordBatch], known: Sieve) -> Iterator[pa.RecordBatch]:
+def _occurrences(batches: Iterator[pa.RecordBatch], known: Sieve, side: str) -> Iterator[pa.RecordBatch]:
+    """How often words, or contexts with a word behind them, occur that may be known."""
     for b in slices(batches):
-        value = Terms(b.column("text")).value
-        yield pa.RecordBatch.from_arrays([*map(pa.array, _counted(value[known.may_hold(value)]))], names=["value", "n"])
+        keys = getattr(Terms(b.column("text")), side)
+        yield pa.RecordBatch.from_arrays([*map(pa.array, _counted(keys[known.may_hold(keys)]))], names=[side, "n"])
 
 
 def _places(batches: Iterator[pa.RecordBatch], known: Sieve) -> Iterator[pa.RecordBatch]:
@@ -239,16 +240,19 @@ def learned_values(texts: DataFrame, terms: DataFrame, confidence: float = CONFI
     for turn in range(ROUNDS):
         if new.isEmpty():
             break
-        behind = scan(_pairs, Sieve(new, "context"), pair, "context").join(new.select("context"), "context")
-        behind = stored(behind.groupBy("context", "value").agg(F.sum("n").alias("n")), "context-values")
-        # Common word pairs stand before anything, a few seeds included, and tell nothing.
-        telling = behind.groupBy("context").agg(F.sum("n").alias("size")).join(new, "context").filter(F.col("known") >= SHARE * F.col("size"))
-        behind = behind.join(telling.select("context"), "context")
+        # Common word pairs stand before anything, a few seeds included, and tell nothing. They are
+        # told by their number alone, before what stands behind them is read.
+        sizes = scan(_occurrences, Sieve(new, "context"), "context bigint, n bigint", "context").groupBy("context").agg(F.sum("n").alias("size"))
+        telling = stored(sizes.join(new, "context").filter(F.col("known") >= SHARE * F.col("size")).select("context"), "telling-contexts")
+        if telling.isEmpty():
+            break
+        behind = scan(_pairs, Sieve(telling, "context"), pair, "context").groupBy("context", "value").agg(F.sum("n").alias("n"))
+        behind = behind.join(telling, "context")
         edges = stored(behind if edges is None else behind.unionByName(edges), "telling-values")
         candidates = stored(edges.select("value").distinct().join(seeds_.select(F.col("word").alias("value")), "value", "left_anti"), "candidates")
         if candidates.isEmpty():
             break
-        totals = scan(_occurrences, Sieve(candidates, "value"), "value bigint, n bigint").groupBy("value").agg(F.sum("n").alias("n"))
+        totals = scan(_occurrences, Sieve(candidates, "value"), "value bigint, n bigint", "value").groupBy("value").agg(F.sum("n").alias("n"))
         scores = score_values(edges, contexts, totals.join(candidates, "value"))
         accepted = stored(scores.filter(F.col("score") >= confidence), "accepted-values")
         if accepted.isEmpty() or turn == ROUNDS - 1:

@@ -186,6 +186,26 @@ def test_accepted_identifiers_prove_further_contexts(documents):
     assert masked.filter("doc_id = 448").first().text == "é the badge of [EMAIL]."
 
 
+def test_values_behind_common_word_pairs_are_not_read(documents, monkeypatch):
+    from patitas.llm import personal_data
+
+    # Made-up phone numbers, behind a telling pair of words and behind one that stands before anything.
+    texts = [f"please call +1 269 555 {1000 + i}" for i in range(30)] + ["please call ZX-99812"]
+    texts += [f"is at +1 269 555 {1000 + i}" for i in range(10)] + [f"is at place{i}" for i in range(500)]
+    behind = []
+
+    def counted(df, name, real=personal_data.stored):
+        table = real(df, name)
+        if "value" in table.columns and "context" in table.columns:
+            behind.append(table.count())
+        return table
+
+    monkeypatch.setattr(personal_data, "stored", counted)
+    added = {r.doc_id: r.added for r in personal_data.find_personal_data(documents(texts)).collect() if r.added}
+    assert {k: [(s.start, s.end, s.kind) for s in v] for k, v in added.items()} == {30: [(12, 20, "phone")]}
+    assert behind and max(behind) <= 31
+
+
 def test_near_duplicate_filter_keeps_any_column(spark, documents):
     from patitas.llm.near_duplicates import drop_near_duplicates
 
