@@ -39,3 +39,25 @@ def test_the_corpus_pipeline_learns_from_all_labels_too(spark, documents, corpus
     new = documents(["sun sea zorgon hill", "sea tree vile sun", "sun sea hill road", None], range(20_000, 20_004))
     kept = corpus_pipeline.toxicity(spark, docs.unionByName(new), scratch).filter("doc_id >= 20000")
     assert sorted(r.doc_id for r in kept.collect()) == [20_002, 20_003]
+
+
+def test_the_corpus_pipeline_leaves_no_labelled_document_out(spark, documents, corpus, scratch):
+    """Made-up words that only documents of the held-out third hold, or of one fifth of the hashes, are learned."""
+    import corpus_pipeline
+
+    docs, labels = corpus
+    fifth = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
+    word = F.when(held_out(), "morvax").when(fifth, "quibbel").otherwise("vile")
+    docs = docs.withColumn("text", F.when(F.col("doc_id") % 2 == 1, F.concat_ws(" ", F.lit("sun sea"), word, F.lit("hill"))).otherwise(F.col("text")))
+    labels.write.parquet(f"{scratch}/labels.parquet")
+    new = documents(["sun morvax hill", "sea quibbel sun", "sun sea hill road"], range(20_000, 20_003))
+    kept = corpus_pipeline.toxicity(spark, docs.unionByName(new), scratch).filter("doc_id >= 20000")
+    assert [r.doc_id for r in kept.collect()] == [20_002]
+
+
+def test_cuts_are_calibrated_on_every_labelled_document(corpus, monkeypatch):
+    judged = []
+    best_cut = toxicity.best_cut
+    monkeypatch.setattr(toxicity, "best_cut", lambda level, rows, toxic: judged.append(rows.sum()) or best_cut(level, rows, toxic))
+    toxicity.train(*corpus)
+    assert judged[0] == 16_000
