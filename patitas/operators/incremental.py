@@ -156,17 +156,22 @@ def latest_winners(kept: DataFrame, key: str, run_col: str, prefer: Sequence = (
     )
 
 
-def upsert(base: DataFrame, winners: DataFrame, key: str) -> DataFrame:
+def upsert(base: DataFrame, winners: DataFrame, key: str, keys: DataFrame | None = None) -> DataFrame:
     """``base`` with every row of a winner's key replaced by the winner (as
-    many copies as the key had) and new keys inserted once."""
+    many copies as the key had) and new keys inserted once.
+
+    ``keys`` may give the winners' keys from where they are cheaper to read; they may repeat.
+    """
     cols = base.columns
-    stored_copies = base.groupBy(key).agg(F.count(F.lit(1)).alias("_copies"))
+    stored_copies = bounded_broadcast(base.groupBy(key).agg(F.count(F.lit(1)).alias("_copies")))
     replaced = (
         winners.join(stored_copies, key, "left")
         .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.coalesce("_copies", F.lit(1)).cast("int"))))
         .select(*cols)
     )
-    untouched = base.join(winners.select(key), key, "left_anti")
+    # Keys that ``base`` doesn't hold are dropped before they are shuffled, if it is small.
+    replacing = (winners if keys is None else keys).select(key).join(stored_copies, key, "left_semi")
+    untouched = base.join(replacing, key, "left_anti")
     return untouched.unionByName(replaced)
 
 
@@ -210,5 +215,5 @@ def catch_up(
         # A stored target without any event value has a NULL mark, which no
         # row passes, so no later run changes it.
         return base
-    winners = latest_winners(kept_rows(later, base_mark, mark, run_col), key, run_col, prefer)
-    return upsert(base, winners, key)
+    kept = kept_rows(later, base_mark, mark, run_col)
+    return upsert(base, latest_winners(kept, key, run_col, prefer), key, kept)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,14 +63,15 @@ def _commit_batch(
         applied = {run: n for run, n in loads.items() if run <= last_run}
         return {"applied_through": last_run, "loads": {**meta.get("loads", {}), **applied}}
 
-    def winners_of(later: DataFrame, base: DataFrame) -> DataFrame:
+    def winners_of(later: DataFrame, base: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The row that each key ends with, and all rows that passed the mark."""
         nonlocal last_run
         kept = kept_rows(later, base_mark, mark, "_run")
         fall = first_fall(base, later, base_mark, key, mark, "_run", prefer) if mark.lookback else None
         if fall is not None:
             last_run = fall.isoformat(sep=" ")
             kept = kept.filter(F.col("_run") <= F.lit(last_run).cast(later.schema["_run"].dataType))
-        return latest_winners(kept, key, "_run", prefer)
+        return latest_winners(kept, key, "_run", prefer), kept
 
     if schema is not None:
         guard_schema(schema, batch.drop("_run").schema)
@@ -80,7 +80,8 @@ def _commit_batch(
         if base_mark is None:
             new_rows = base
         else:
-            new_rows = upsert(base, winners_of(later, base), key)
+            winners, kept = winners_of(later, base)
+            new_rows = upsert(base, winners, key, kept)
         touched = set()
     else:
         marks = [v for v in maxima.values() if v is not None]
@@ -91,7 +92,7 @@ def _commit_batch(
             return last_run
         base_mark = max(marks)
         stored = store.read()
-        winners = winners_of(batch, stored)
+        winners, kept = winners_of(batch, stored)
         # Months to rewrite: those of the winners and those where a replaced key is stored now.
         index = KeyIndex(store, key)
         if not index.exists():
@@ -103,7 +104,7 @@ def _commit_batch(
         if base is None:
             new_rows = None
         else:
-            new_rows = upsert(base.select(*cols), winners, key)
+            new_rows = upsert(base.select(*cols), winners, key, kept)
     kept_months = {m: p for m, p in months.items() if m not in touched}
     kept_max = {m: v for m, v in maxima.items() if m not in touched}
     if new_rows is not None:
@@ -151,25 +152,17 @@ def maintain_fact(
     if stamps:
         between = lambda first, last: (F.col("_run") >= F.lit(first).cast(run_type)) & (F.col("_run") <= F.lit(last).cast(run_type))
         # Pending runs feed every commit and its steps (first-run split, marks,
-        # winners, the write); keeping them once avoids recomputing their lineage
-        # (staging and dimension lookups) for each. Several commits each read their
-        # share from files; for a single one, lost blocks are recomputed, not lost.
-        pending = runs.filter(between(stamps[0], stamps[-1]))
-        kept = None
-        if step < len(stamps):
-            kept = store.write_part(pending)
-            pending = store.read_paths([kept], runs.schema)
-        else:
-            pending.persist(StorageLevel.MEMORY_AND_DISK)
+        # winners, the write); storing them once avoids recomputing their lineage
+        # (staging and dimension lookups) for each. Files let each step read only its
+        # columns and leave the memory to the sorts, which would spill beside cached rows.
+        kept = store.write_part(runs.filter(between(stamps[0], stamps[-1])))
+        pending = store.read_paths([kept], runs.schema)
         try:
             while stamps:
                 last = stamps[:step][-1]
                 last = _commit_batch(store, pending.filter(between(stamps[0], last)), key, mark, prefer, last, loads, meta)
                 meta, stamps = store.meta, [s for s in stamps if s > last]
         finally:
-            if kept:
-                store.drop_superseded([kept])
-            else:
-                pending.unpersist()
+            store.drop_superseded([kept])
     out = store.read()
     return out if out is not None else runs.drop("_run").limit(0)
