@@ -62,3 +62,11 @@ def test_pending_runs_are_not_held_in_memory(spark, scratch, monkeypatch):
     runs = spark.createDataFrame([("a", dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 2))], "key string, at timestamp_ntz, _run timestamp_ntz")
     stored = facts.maintain_fact(VersionedTable(spark, scratch), runs, "key", HighWaterMark("at"))
     assert stored.count() == 1 and held == [False]
+
+
+def test_movement_keys_are_made_after_the_lookups(spark, large_tables):
+    animals = spark.createDataFrame([("A1", "animal")], "natural_animal_id string, dim_animal_key string")
+    keyed = _keyed(spark, _movements(spark), animals)
+    assert keyed.select("dim_animal_key", "dim_usuario_key", "dim_sede_key").first() == ("animal", "user", "site")
+    plan = keyed._jdf.queryExecution().optimizedPlan().toString()
+    assert "movimiento_key" not in plan[plan.index("Join") :]
