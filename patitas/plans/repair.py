@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patitas.functions import text
+from patitas.functions.keys import surrogate_key
 from patitas.operators.history import VALID_FROM
 from patitas.operators.lookups import lookup
 from patitas.operators.store import VersionedTable
@@ -39,7 +40,9 @@ def animal_keys_by_load(history: DataFrame) -> DataFrame:
 
 def keyed_as_built(runs: DataFrame, keys: DataFrame) -> DataFrame:
     """``runs`` of movements with the animal keys that the dimension held at each load (``_run``)."""
-    known = lookup(runs, keys, "animal_id", "natural_animal_id", {"_keys": "keys"})
+    # The hashed key of a movement is made again from its id rather than shuffled.
+    known = lookup(runs.drop("movimiento_key"), keys, "animal_id", "natural_animal_id", {"_keys": "keys"})
+    known = known.withColumn("movimiento_key", surrogate_key("natural_movimiento_id"))
     then = F.filter("_keys", lambda k: k["since"] <= F.col("_run"))
     key = F.when(F.size(then) > 0, F.element_at(then, -1)["key"])
     return known.withColumn("dim_animal_key", F.coalesce(key, F.lit(UNKNOWN_ANIMAL_KEY))).select(*runs.columns)

@@ -70,3 +70,11 @@ def test_movement_keys_are_made_after_the_lookups(spark, large_tables):
     assert keyed.select("dim_animal_key", "dim_usuario_key", "dim_sede_key").first() == ("animal", "user", "site")
     plan = keyed._jdf.queryExecution().optimizedPlan().toString()
     assert "movimiento_key" not in plan[plan.index("Join") :]
+
+
+def test_repair_looks_animals_up_once(spark, large_tables):
+    keys = spark.sql("select 'A1' natural_animal_id, array(struct(timestamp_ntz'2026-01-01' since, 'then' key)) keys")
+    runs = keyed_as_built(_keyed(spark, _movements(spark), None), keys)
+    assert [r.dim_animal_key for r in runs.collect()] == ["then"]
+    plan = runs._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join LeftOuter") == 3 and "movimiento_key" not in plan[plan.index("Join") :]
