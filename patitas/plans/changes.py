@@ -23,7 +23,7 @@ from patitas.operators.store import VersionedTable
 from patitas.plans.warehouse import Warehouse
 from patitas.sources.raw import LOADED_AT, Tables
 
-#: Published tables, each with the column that names its rows.
+#: Published tables, each with the column that names its rows; dimensions come before the facts that look them up.
 STAR_KEYS = {
     "dim_users": "dim_usuario_key",
     "dim_animals": "dim_animal_key",
@@ -50,10 +50,6 @@ class EarlierTables(Tables):
         return rows.filter(F.col(LOADED_AT) < F.lit(self.until.isoformat(sep=" ")).cast("timestamp_ntz"))
 
 
-def star_schema(warehouse: Warehouse) -> dict[str, DataFrame]:
-    return {name: getattr(warehouse, name) for name in STAR_KEYS}
-
-
 class PublishedStar:
     """The star schema as dashboards show it, and the changes that led to it."""
 
@@ -67,6 +63,20 @@ class PublishedStar:
     def changes(self, name: str) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.base}/changes/{name}")
 
+    def store(self, warehouse: Warehouse) -> None:
+        """Replace every table by its state in ``warehouse``, whose facts then look up the stored dimensions."""
+        for name in STAR_KEYS:
+            self.table(name).overwrite(getattr(warehouse, name))
+            setattr(warehouse, name, self.table(name).read())
+
+    def publish_warehouse(self, warehouse: Warehouse) -> DataFrame:
+        """Publish the star schema of ``warehouse``, whose facts look up the dimensions just published."""
+        summaries = []
+        for name in STAR_KEYS:
+            summaries.append(self.publish({name: getattr(warehouse, name)}))
+            setattr(warehouse, name, self.table(name).read())
+        return reduce(DataFrame.unionByName, summaries)
+
     def publish(self, build: dict[str, DataFrame]) -> DataFrame:
         """Bring every table to its new build; one row per key that changed.
 

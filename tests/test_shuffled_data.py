@@ -78,3 +78,10 @@ def test_repair_looks_animals_up_once(spark, large_tables):
     assert [r.dim_animal_key for r in runs.collect()] == ["then"]
     plan = runs._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Join LeftOuter") == 3 and "movimiento_key" not in plan[plan.index("Join") :]
+
+
+def test_facts_look_up_the_published_dimensions(spark, small, scratch):
+    warehouse = Warehouse(spark, small)
+    PublishedStar(spark, scratch).store(warehouse)
+    read = warehouse.donation_runs().inputFiles()
+    assert not [f for f in read if "adopters" in f] and [f for f in read if "/tables/dim_users/" in f]
