@@ -80,6 +80,13 @@ def test_repair_looks_animals_up_once(spark, large_tables):
     assert plan.count("Join LeftOuter") == 3 and "movimiento_key" not in plan[plan.index("Join") :]
 
 
+def test_blocks_are_dealt_without_a_shuffle_of_their_own(spark, large_tables):
+    people = spark.createDataFrame([("1", "ana", "x"), ("2", "ana", "x"), ("3", "eva", "y")], "id string, name string, town string")
+    pairs = likely_pairs(people, [Field("name"), Field("town")], [[people.name, people.town]])
+    assert [(r.u, r.v) for r in pairs.collect()] == [("1", "2")]
+    assert "SortMergeJoin" not in _plan(pairs)
+
+
 def test_facts_look_up_the_published_dimensions(spark, small, scratch):
     warehouse = Warehouse(spark, small)
     PublishedStar(spark, scratch).store(warehouse)
