@@ -92,3 +92,10 @@ def test_facts_look_up_the_published_dimensions(spark, small, scratch):
     PublishedStar(spark, scratch).store(warehouse)
     read = warehouse.donation_runs().inputFiles()
     assert not [f for f in read if "adopters" in f] and [f for f in read if "/tables/dim_users/" in f]
+
+
+def test_stored_keys_are_compressed(spark, scratch):
+    table = VersionedTable(spark, scratch)
+    table.overwrite(spark.range(5000).select(surrogate_key("id").alias("key")))
+    files = table.read().inputFiles()
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
